@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +27,16 @@ def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     return ~column(left).eqNullSafe(column(right))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
+    return reduce(operator.or_, conditions)
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))
+
+
+def sum_where(condition: Column, value: ColumnOrName) -> Column:
+    """Aggregate: the sum of the value over the rows that meet the condition, 0 if none does."""
+    return or_zero(F.sum(F.when(condition, column(value))))

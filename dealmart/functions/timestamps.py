@@ -37,11 +37,10 @@ def read_timestamp(text: ColumnOrName) -> Column:
     text = F.trim(text)
     offset = F.regexp_extract(text, rf"{_OFFSET}\z", 0)
     offset = F.when(offset == "", "00:00").otherwise(offset).cast("interval hour to minute")
-    from_epoch = F.lit("1970-01-01").cast("timestamp_ntz") + text.try_cast("bigint").cast("interval second")
     return (
         F.when(_fits(text, _ISO_PLAIN), text.try_cast("timestamp_ntz"))
         .when(_fits(text, _ISO_DETAILED), F.substring(text, 1, 19).try_cast("timestamp_ntz") - offset)
-        .when(_fits(text, _EPOCH), from_epoch)
+        .when(_fits(text, _EPOCH), from_unix_seconds(text.try_cast("bigint")))
         .otherwise(_year_first(text).try_cast("timestamp_ntz"))
     )
 
@@ -58,6 +57,11 @@ def timestamp_format(text: ColumnOrName, parsed: ColumnOrName) -> Column:
     )
 
 
+def from_unix_seconds(seconds: Column) -> Column:
+    """The UTC time so many seconds after the start of 1970."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + seconds.cast("interval second")
+
+
 def month_number(abbreviation: Column) -> Column:
     """1 to 12 for an English three-letter month in any case; 0, which no date has, for other text."""
     return F.find_in_set(F.lower(abbreviation), F.lit(",".join(MONTHS)))

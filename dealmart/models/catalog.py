@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealmart.models import dimensions, facts, staging
 from dealmart.models.deal_log import WON_STAGE, DealLog
 from dealmart.sources.schemas import RAW_TABLES, read_extract
+from dealmart.sources.scratch import materialize
 from dealmart.sources.warehouse import Warehouse
 
 
@@ -78,6 +79,10 @@ class Catalog:
             self._frames[name] = self.build(name) if name in MODELS and name not in self._stored else self._read(name)
         return self._frames[name]
 
+    def written(self, name: str) -> DataFrame:
+        """A scan of a table, for reading it repeatedly. If it is not stored, it is materialized first."""
+        return self[name] if name in self._stored else materialize(self[name])
+
     def build(self, name: str) -> DataFrame:
         """Derive a model from its inputs, even if a copy of it is stored."""
         model = MODELS[name]

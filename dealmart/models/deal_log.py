@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.functions.columns import ColumnOrName, column
+from dealmart.functions.columns import ColumnOrName, any_of, column
 from dealmart.functions.text import read_integer
 from dealmart.functions.timestamps import read_timestamp
 from dealmart.operators.hot_keys import HotKeys
@@ -78,9 +78,7 @@ class DealLog:
 
     def readable(self, *event_columns: str) -> DataFrame:
         """Only the changes that set one of the given event columns, and only those event columns."""
-        is_set = F.lit(False)
-        for name in event_columns:
-            is_set |= F.isnotnull(name)
+        is_set = any_of(F.isnotnull(name) for name in event_columns)
         return self.events.where(is_set).select("deal_id", "valid_from", "field_key", *event_columns)
 
     def timeline(self, *event_columns: str) -> Timeline:

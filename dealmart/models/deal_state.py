@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions.calendar import days_between, moment, seconds_between
-from dealmart.functions.columns import differs, flag
+from dealmart.functions.columns import any_of, differs, flag
 from dealmart.models.deal_log import STATE_EVENTS, DealLog
 from dealmart.models.dimensions import stage_names
 from dealmart.models.user_profiles import profile_intervals
 from dealmart.operators.hot_keys import HotKeys
 from dealmart.operators.joins import lookup_join
 from dealmart.operators.point_in_time import carry_forward, point_in_time_join
-from dealmart.operators.timeline import following, latest_before, position, running_count
+from dealmart.operators.timeline import Measure, Timeline, following, latest_before, overall, position, running_count
 
 OUTCOME_COLUMNS = (
     "deal_id",
@@ -33,29 +33,53 @@ OUTCOME_COLUMNS = (
 )
 
 
-def deal_transitions(log: DealLog) -> DataFrame:
+def deal_transitions(log: DealLog) -> Timeline:
     """Every change with its ``version_no`` and ``valid_to``, and the deal's state after and before it.
 
     The state before is in the ``previous_`` columns, all null on a deal's first version.
     """
     before = {f"previous_{name}": latest_before(event) for name, event in STATE_EVENTS.items()}
-    versions = log.timeline().measure(version_no=position(), valid_to=following("valid_from"), **before).rows()
+    versions = log.timeline().measure(version_no=position(), valid_to=following("valid_from"), **before)
     after = {name: F.coalesce(event, f"previous_{name}") for name, event in STATE_EVENTS.items()}
     previous_status = F.when(F.col("version_no") > 1, log.status("previous_stage_id", "previous_lost_reason_id"))
-    return versions.withColumns(after).withColumns({"status": log.status(), "previous_status": previous_status})
+    return versions.with_columns(**after).with_columns(status=log.status(), previous_status=previous_status)
+
+
+def transitions_with_outcome(log: DealLog, **measures: Measure) -> DataFrame:
+    """The ``deal_transitions`` with the status in which their deal ended up as ``outcome``, and any other measures."""
+    final_stage = overall(F.max, F.when(F.isnull("valid_to"), F.col("stage_id")))
+    versions = deal_transitions(log).measure(
+        final_stage_id=final_stage, any_reason_id=overall(F.max, "lost_reason_id"), **measures
+    )
+    return versions.rows().withColumn("outcome", log.status("final_stage_id", "any_reason_id"))
 
 
 def deal_state_history(log: DealLog) -> DataFrame:
     """The deal history with creation time, stage, owner, lost reason and status on every version."""
     is_current = flag(F.isnull("valid_to")).alias("is_current")
-    return deal_transitions(log).select(
+    return deal_transitions(log).rows().select(
         "deal_id", "version_no", "valid_from", "valid_to", is_current, *STATE_EVENTS, "status"
     )
 
 
+def open_deal_movements(log: DealLog, *state: str) -> DataFrame:
+    """Bookings against the stock of open deals: ``valid_from``, the named ``state`` columns and a ``sign``.
+
+    A change books its deal out (-1) under the state it had and in (+1) under the state it gets, each only
+    if the deal is open then. The sum of ``sign`` up to a moment is the stock at that moment.
+    """
+    moved = any_of(differs(name, f"previous_{name}") for name in (*state, "status"))
+    sides = [
+        F.struct(F.lit(sign).alias("sign"), *[F.col(prefix + name).alias(name) for name in (*state, "status")])
+        for sign, prefix in ((-1, "previous_"), (1, ""))
+    ]
+    bookings = deal_transitions(log).rows().where(moved).select("valid_from", F.inline(F.array(*sides)))
+    return bookings.where(F.col("status") == "open").drop("status")
+
+
 def deal_owner_timeline(log: DealLog, users: DataFrame) -> DataFrame:
     """Every step of every deal with the responsible user's profile of that time."""
-    steps = deal_transitions(log).select("deal_id", "version_no", "valid_from", "stage_id", "owner_id")
+    steps = deal_transitions(log).rows().select("deal_id", "version_no", "valid_from", "stage_id", "owner_id")
     profiles = profile_intervals(
         users, "owner_id", owner_name="user_name", owner_email="email", owner_valid_from="valid_from"
     )
@@ -71,6 +95,7 @@ def deal_summaries(log: DealLog) -> DataFrame:
     at_closing = {"closed_at": "valid_from", "closing_stage_id": "stage_id", "closing_owner_id": "owner_id"}
     deals = (
         deal_transitions(log)
+        .rows()
         .groupBy("deal_id")
         .agg(
             *[F.max_by(name, "version_no").alias(name) for name in STATE_EVENTS],
@@ -181,10 +206,7 @@ def deal_snapshot_diff(log: DealLog, old_at: datetime, new_at: datetime) -> Data
 
 def old_and_new_differ(*names: str) -> Column:
     """Whether any ``old_<name>`` column differs from its ``new_<name>`` column."""
-    changed = F.lit(False)
-    for name in names:
-        changed |= differs(f"old_{name}", f"new_{name}")
-    return changed
+    return any_of(differs(f"old_{name}", f"new_{name}") for name in names)
 
 
 def with_deal_state(facts: DataFrame, log: DealLog, at: str) -> DataFrame:
@@ -192,13 +214,22 @@ def with_deal_state(facts: DataFrame, log: DealLog, at: str) -> DataFrame:
 
     All three are null if the deal had no version then.
     """
-    updates = log.events.select(
-        "deal_id",
-        "valid_from",
-        F.lit(True).alias("has_version"),
-        *[F.col(STATE_EVENTS[name]).alias(name) for name in ("stage_id", "owner_id", "lost_reason_id")],
+    updates = log.events.select("deal_id", "valid_from", *state_updates("deal"))
+    filled = carry_forward(facts, updates, "deal_id", at, hot=HotKeys(["deal_id"], facts, log.deal_ids)).rows()
+    return filled.select(
+        *facts.columns,
+        F.col("deal_stage_id").alias("stage_id"),
+        F.col("deal_owner_id").alias("owner_id"),
+        carried_status(log, "deal").alias("status"),
     )
-    hot_deals = HotKeys(["deal_id"], facts, log.deal_ids)
-    filled = carry_forward(facts, updates, "deal_id", at, hot=hot_deals).rows()
-    status = F.when(F.col("has_version"), log.status())
-    return filled.select(*facts.columns, "stage_id", "owner_id", status.alias("status"))
+
+
+def state_updates(prefix: str) -> list[Column]:
+    """The columns of a change that, carried forward, give a version's start, stage, owner and lost reason."""
+    sources = {"valid_from": "valid_from", **STATE_EVENTS}
+    return [F.col(source).alias(f"{prefix}_{name}") for name, source in sources.items() if name != "created_at"]
+
+
+def carried_status(log: DealLog, prefix: str) -> Column:
+    """The status that carried ``state_updates`` amount to; null before the deal's first version."""
+    return F.when(F.isnotnull(f"{prefix}_valid_from"), log.status(f"{prefix}_stage_id", f"{prefix}_lost_reason_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions.calendar import dawn_of_time
-from dealmart.functions.columns import ColumnOrName, column, differs, flag
+from dealmart.functions.columns import ColumnOrName, any_of, column, differs, flag
 from dealmart.functions.keys import surrogate_key
 from dealmart.operators.timeline import Timeline, following, overall, position, previous
 
@@ -58,10 +58,8 @@ def collapse_runs(versions: Timeline, values: Sequence[str]) -> Timeline:
     """
     before = {f"run_before_{name}": previous(name) for name in values}
     numbered = versions.measure(run_start=position(), run_limit=overall(F.sum, F.lit(1)), **before)
-    starts_run = F.col("run_start") == 1
-    for name, earlier in zip(values, before):
-        starts_run |= differs(name, earlier)
-    runs = numbered.where(starts_run).measure(
+    changed = any_of(differs(name, earlier) for name, earlier in zip(values, before))
+    runs = numbered.where((F.col("run_start") == 1) | changed).measure(
         run_no=position(), run_end=following("run_start"), valid_to=following("valid_from")
     )
     return runs.with_columns(run_rows=F.coalesce("run_end", F.col("run_limit") + 1) - F.col("run_start"))

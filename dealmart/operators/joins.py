@@ -45,6 +45,12 @@ def salted_join(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def narrow_to(rows: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """Ahead of a shuffle, drop the rows whose key is not in ``partner``, if that takes no shuffle itself."""
+    wanted = partner.select(key).distinct()
+    return rows.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else rows
+
+
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The rows of ``child`` whose non-null ``column`` is on no row of ``parent``."""
     known = parent.select(F.col(parent_column).alias(column)).distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from dealmart.functions.columns import or_zero
 from dealmart.functions.text import empty_to_null
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -27,6 +28,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(struct))))
 
 
+def totals_by_name(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One row per frame, also an empty one: its key as column ``name``, and the sum of each of its columns."""
+    rows = stack(frame.withColumn(name, F.lit(key)) for key, frame in frames.items())
+    every_name = literal_rows(rows.sparkSession, [(key,) for key in frames], f"{name} string")
+    sums = [or_zero(F.sum(column)).alias(column) for column in rows.columns if column != name]
+    return stack([rows, every_name]).groupBy(name).agg(*sums)
+
+
 def require_values(rows: DataFrame, *columns: str) -> DataFrame:
     """Drop the rows with a null in any of ``columns``, for columns that are costly to compute.
 

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class FileInfo(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
 class Location:
     """A file or folder, local or on shared storage."""
 
@@ -24,6 +31,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def files(self) -> list[FileInfo]:
+        """This file, or the entries of this folder, in name order."""
+        statuses = self._file_system.listStatus(self._path)
+        return sorted(FileInfo(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in statuses)
+
     def last_match(self) -> Location | None:
         """Treat this path as a glob pattern and return its last match in name order."""
         matches = self._file_system.globStatus(self._path)
@@ -47,9 +59,16 @@ class Location:
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(f"another writer has created {self._path.toString()}")
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A new folder with a unique name under ``parent``, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/dealmart-{uuid4().hex}"
+        super().__init__(spark, self.path)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

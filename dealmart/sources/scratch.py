@@ -3,40 +3,55 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmart.sources.files import Location
+from dealmart.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make an empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/dealmart-{uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    """Make an empty folder under ``spark.checkpoint.dir``. It lasts as long as the application or scope."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. For steps that store all they keep."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, write them to scratch space and return a scan of what was written.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, write them to scratch space and return a scan of them, in ``spark`` if given.
 
     Unlike a cache this cuts the lineage and survives the loss of executors, and later readers can
     still prune columns.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:
-    if configured := spark.conf.get(CHECKPOINT_DIR, None):
+    if configured := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
         return configured
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="dealmart-"))
-    return context.getCheckpointDir()
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    return tempfile.gettempdir()

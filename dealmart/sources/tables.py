@@ -9,7 +9,7 @@ Readers follow the newest such file. A table has one writer at a time, and nothi
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -58,54 +58,61 @@ class Table:
         self.path = path
         self.filed_by = filed_by
 
-    def exists(self) -> bool:
-        return self._current().number > 0
+    def version(self) -> Version:
+        """The newest version; its number is 0 if the table has never been stored."""
+        newest = Location(self.spark, f"{self.path}/versions/*.json").last_match()
+        return Version(**json.loads(newest.read_text())) if newest else Version()
 
-    def marks(self) -> Marks:
-        return self._current().marks
+    def exists(self) -> bool:
+        return self.version().number > 0
 
     def months(self) -> set[int]:
         """The months that hold rows."""
-        return {self._month_of(folder) for folder in self._current().folders}
+        return {self._month_of(folder) for folder in self.version().folders}
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The rows as of now, or only those of some months. Later writes do not affect the result."""
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        folders = [folder for folder in version.folders if months is None or self._month_of(folder) in months]
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
+        return self._scan(lambda folder: months is None or self._month_of(folder) in months)
+
+    def read_after(self, number: int) -> DataFrame:
+        """The rows that were written after the version with this number."""
+        older = set(json.loads(self._version_file(number).read_text())["folders"]) if number else set()
+        return self._scan(lambda folder: folder not in older)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._store(rows, self._current(), [], marks)
+        self._store(rows, self.version(), [], marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add ``rows`` to the content."""
-        current = self._current()
+        current = self.version()
         self._store(rows, current, current.folders, marks)
 
     def replace_months(self, months: Collection[int], rows: DataFrame, marks: Marks | None = None) -> None:
         """Drop what ``months`` hold and add ``rows``, which may belong to any month."""
-        current = self._current()
+        current = self.version()
         kept = [folder for folder in current.folders if self._month_of(folder) not in months]
         self._store(rows, current, kept, marks)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, to be cleared once no job reads or writes them."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
+        used = {folder.partition("/")[0] for folder in self.version().folders}
         written = Location(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
     def publish(self, version: Version) -> None:
         """Make a version whose folders are complete visible to readers."""
-        location = Location(self.spark, f"{self.path}/versions/{version.number:012d}.json")
-        location.publish_text(json.dumps(asdict(version)))
+        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
 
-    def _current(self) -> Version:
-        newest = Location(self.spark, f"{self.path}/versions/*.json").last_match()
-        return Version(**json.loads(newest.read_text())) if newest else Version()
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/versions/{number:012d}.json")
+
+    def _scan(self, wanted: Callable[[str], bool]) -> DataFrame:
+        version = self.version()
+        if not version.number:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        paths = [f"{self.path}/data/{folder}" for folder in version.folders if wanted(folder)]
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def _store(self, rows: DataFrame, current: Version, kept: list[str], marks: Marks | None) -> None:
         if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(current.schema)):
