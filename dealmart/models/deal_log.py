@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions.columns import ColumnOrName, any_of, column
-from dealmart.functions.text import read_integer
+from dealmart.functions.text import empty_to_null, read_integer
 from dealmart.functions.timestamps import read_timestamp
 from dealmart.operators.hot_keys import HotKeys
 from dealmart.operators.reshape import require_values, sparse_pivot
@@ -24,6 +24,7 @@ EVENT_READERS = {
     "user_id_event": ("user_id", read_integer),
     "lost_reason_id_event": ("lost_reason", partial(read_integer, data_type="int")),
 }
+CUSTOM_READERS = {"amount_event": ("deal_value", read_integer), "channel_event": ("channel", empty_to_null)}
 EVENT_COLUMNS = tuple(EVENT_READERS)
 LOG_COLUMNS = ("deal_id", "field_key", *EVENT_COLUMNS, "valid_from")
 
@@ -59,13 +60,16 @@ class DealLog:
     won_stage: int = WON_STAGE
 
     @classmethod
-    def from_changes(cls, stg_deal_changes: DataFrame, won_stage: int = WON_STAGE) -> DealLog:
-        events = sparse_pivot(placed_changes(stg_deal_changes), "field_key", "change_value", EVENT_READERS)
-        events = events.withColumnRenamed("change_time", "valid_from").select(*LOG_COLUMNS)
+    def from_changes(cls, stg_deal_changes: DataFrame, won_stage: int = WON_STAGE, custom: bool = False) -> DealLog:
+        """Type the staged changes. With ``custom`` the events also have the columns of ``CUSTOM_READERS``."""
+        extra = CUSTOM_READERS if custom else {}
+        events = sparse_pivot(placed_changes(stg_deal_changes), "field_key", "change_value", EVENT_READERS | extra)
+        events = events.withColumnRenamed("change_time", "valid_from").select(*LOG_COLUMNS, *extra)
         return cls(events, stg_deal_changes, won_stage)
 
     @classmethod
     def from_history(cls, dim_deal_history: DataFrame, won_stage: int = WON_STAGE) -> DealLog:
+        """Read the changes back from a stored history, or from any other table with ``LOG_COLUMNS``."""
         return cls(dim_deal_history.select(*LOG_COLUMNS), dim_deal_history, won_stage)
 
     @cached_property

@@ -114,21 +114,21 @@ def deal_fact_rows(
 
     The flags describe the row's own event, not the state of the deal.
     """
-    lookups = {
-        "field_key": fields.select("field_key", F.col("id").alias("field_id")),
-        "stage_id_event": stages.select(F.col("stage_id").alias("stage_id_event"), "stage_id"),
-        "lost_reason_id_event": lost_reasons.select(F.col("reason_id").alias("lost_reason_id_event"), "reason_id"),
-    }
-    for key, lookup in lookups.items():
-        counted = lookup_join(counted, lookup, [key])
+    lookups = (
+        fields.select("field_key", "id").toDF("field_key", "found_field"),
+        stages.select("stage_id", "stage_id").toDF("stage_id_event", "found_stage"),
+        lost_reasons.select("reason_id", "reason_id").toDF("lost_reason_id_event", "found_reason"),
+    )
+    for lookup in lookups:
+        counted = lookup_join(counted, lookup, lookup.columns[:1])
     return counted.select(
         surrogate_key("deal_id", "valid_from").alias("deal_snapshot_sk"),
         "deal_id",
-        F.coalesce("field_id", F.lit("")).alias("field_id"),
+        F.coalesce("found_field", F.lit("")).alias("field_id"),
         surrogate_key("user_id_event", "user_valid_from").alias("user_snapshot_sk"),
         "user_id_event",
-        or_zero("stage_id").alias("stage_id"),
-        or_zero("reason_id").alias("lost_reason_id"),
+        or_zero("found_stage").alias("stage_id"),
+        or_zero("found_reason").alias("lost_reason_id"),
         days_between("created_at", "valid_from").alias("day_in_pipeline"),
         F.col("stage_events").alias("changed_staged_count"),
         F.col("owner_events").alias("changed_users_count"),

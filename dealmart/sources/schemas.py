@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 
@@ -61,6 +65,12 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
 
 
+def load_periods(cutoffs: Sequence[date]) -> list[Column]:
+    """Conditions on ``load_date`` that cut an extract into the rows before, between and from ascending cutoffs."""
+    before = [F.lit(False), *[F.col("load_date") < cutoff for cutoff in cutoffs], F.lit(True)]
+    return [~before_start & before_end for before_start, before_end in pairwise(before)]
+
+
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Scan ``<folder>/export_lines.parquet``: delivered CSV files, one row per line."""
     return spark.read.schema(LINES_SCHEMA).parquet(f"{folder}/export_lines.parquet")
