@@ -7,6 +7,8 @@ clocks. Nothing here depends on the session's time zone, locale or parser policy
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,14 +29,15 @@ _DAY_FIRST = rf"\d\d?/\d\d?/{_YEAR}(?: {_CLOCK})?"
 _DAY_FIRST_NAMED = rf"\d\d? [A-Za-z]{{3}} {_YEAR}(?: {_CLOCK})?"
 
 
-def read_timestamp(text: ColumnOrName) -> Column:
+@cache
+def read_timestamp(text_column: str) -> Column:
     """The UTC time that the text spells, or null.
 
     Accepted, with any outer spaces: ``2024-03-09``, ``2024-03-09T14:05:33.25+02:00`` (a space may
     replace the T; fraction and zone are optional), Unix seconds, ``20240309``, ``20240309140533``,
     ``9/3/2024`` and ``9 Mar 2024``, the last two with an optional clock.
     """
-    text = F.trim(text)
+    text = F.trim(text_column)
     offset = F.regexp_extract(text, rf"{_OFFSET}\z", 0)
     offset = F.when(offset == "", "00:00").otherwise(offset).cast("interval hour to minute")
     return (

@@ -44,7 +44,7 @@ def segment_users(mixes: DataFrame, segments: int) -> DataFrame:
     """Cluster ``activity_mixes`` by k-means: each user's ``segment`` from 1, and squared ``distance`` to its mean."""
     spark = mixes.sparkSession
     users = materialize(mixes).withColumn("features", array_to_vector("mix"))
-    if users.isEmpty():
+    if users.select("mix").distinct().limit(2).count() < 2:
         return users.select("user_id", "activities", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
     # With no tolerance a fit goes on until no user changes segment.
     starts = [KMeans(k=segments, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS) for seed in range(_STARTS)]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from dealmart.functions.columns import or_zero, sum_where
 from dealmart.operators.hot_keys import HotKeys
-from dealmart.operators.joins import fits_broadcast, salted_join
+from dealmart.operators.joins import salted_join
 from dealmart.operators.reshape import literal_rows, stack
+from dealmart.operators.sizing import fits_broadcast
 from dealmart.sources.scratch import materialize
 
 # Steps between two writes: enough to amortize the write, few enough to keep the plan small.

@@ -9,6 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.operators.sizing import estimated_bytes
 from dealmart.session import hot_key_min_rows
 
 # The smallest key that could be hot shows up about this often in the sample.
@@ -48,8 +49,11 @@ class HotKeys:
     def _loads(self) -> dict[int, float]:
         """For the fingerprint of each hot key, its rows as a multiple of what one task should get."""
         spark = self._key_rows.sparkSession
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         min_rows = hot_key_min_rows(spark)
+        # Keys that take less than a byte per row of the smallest hot key are not worth a job.
+        if estimated_bytes(self._key_rows) < min_rows:
+            return {}
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / min_rows)
         largest = dict(
             self._key_rows.sample(fraction, seed=0)

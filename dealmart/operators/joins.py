@@ -4,17 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from dealmart.functions.columns import or_zero
 from dealmart.operators.hot_keys import HotKeys
-from dealmart.session import broadcast_max_bytes
+from dealmart.operators.sizing import fits_broadcast
 
 _SALT = "join_salt"
-_ROW_OVERHEAD_BYTES = 32
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -55,19 +51,3 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
     """The rows of ``child`` whose non-null ``column`` is on no row of ``parent``."""
     known = parent.select(F.col(parent_column).alias(column)).distinct()
     return salted_join(child.where(F.isnotnull(column)), known, [column], "left_anti").select(*child.columns)
-
-
-def fits_broadcast(side: DataFrame) -> bool:
-    """Measure a join side, and say whether every executor can hold a copy of it."""
-    size = side.agg(or_zero(F.sum(row_bytes(side)))).first()[0]
-    return size < broadcast_max_bytes(side.sparkSession)
-
-
-def row_bytes(rows: DataFrame) -> Column:
-    """About how much memory each row takes in a broadcast table."""
-    variable = [
-        or_zero(F.octet_length(F.col(field.name).cast("string")))
-        for field in rows.schema
-        if isinstance(field.dataType, _VARIABLE_WIDTH)
-    ]
-    return sum(variable, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.schema)).cast("bigint"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dealmart.functions.columns import or_zero
 from dealmart.operators.history import has_length, in_force
 from dealmart.operators.hot_keys import HotKeys
-from dealmart.operators.joins import row_bytes
+from dealmart.operators.sizing import row_bytes
 from dealmart.operators.timeline import Timeline, latest
 from dealmart.session import broadcast_max_bytes
 from dealmart.sources.scratch import materialize

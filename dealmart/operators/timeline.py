@@ -35,7 +35,7 @@ class Measure:
     """A window function, and how to continue it from one slice into the next."""
 
     over_rows: Callable[[WindowSpec], Column]
-    summary: Column
+    summary: Callable[[], Column]
     over_summaries: Callable[[Column, WindowSpec], Column]
     with_inherited: Callable[[Column, Column, WindowSpec], Column]
 
@@ -50,7 +50,7 @@ def running_sum(value: ColumnOrName) -> Measure:
     value = or_zero(value)
     return Measure(
         over_rows=lambda window: F.sum(value).over(window.rowsBetween(*_SO_FAR)),
-        summary=F.sum(value),
+        summary=lambda: F.sum(value),
         over_summaries=lambda total, window: F.sum(total).over(window.rowsBetween(*_BEFORE)),
         with_inherited=lambda own, inherited, _: own + or_zero(inherited),
     )
@@ -75,7 +75,7 @@ def greatest_before(value: ColumnOrName) -> Measure:
     """The greatest value on any earlier row."""
     return Measure(
         over_rows=lambda window: F.max(value).over(window.rowsBetween(*_BEFORE)),
-        summary=F.max(value),
+        summary=lambda: F.max(value),
         over_summaries=lambda greatest, window: F.max(greatest).over(window.rowsBetween(*_BEFORE)),
         with_inherited=lambda own, inherited, _: F.greatest(own, inherited),
     )
@@ -95,7 +95,7 @@ def overall(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrName) ->
     """``F.sum``, ``F.min`` or ``F.max`` of the value over all rows of the key."""
     return Measure(
         over_rows=lambda window: aggregate(value).over(window.rowsBetween(*_THROUGHOUT)),
-        summary=aggregate(value),
+        summary=lambda: aggregate(value),
         over_summaries=lambda part, window: aggregate(part).over(window.rowsBetween(*_THROUGHOUT)),
         with_inherited=lambda own, inherited, _: F.coalesce(inherited, own),
     )
@@ -104,7 +104,7 @@ def overall(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrName) ->
 def _last_known(value: ColumnOrName, frame: tuple[int, int]) -> Measure:
     return Measure(
         over_rows=lambda window: F.last(value, ignorenulls=True).over(window.rowsBetween(*frame)),
-        summary=F.max_by(value, F.when(F.isnotnull(value), F.col(_PLACE))),
+        summary=lambda: F.max_by(value, F.when(F.isnotnull(value), F.col(_PLACE))),
         over_summaries=lambda known, window: F.last(known, ignorenulls=True).over(window.rowsBetween(*_BEFORE)),
         with_inherited=lambda own, inherited, _: F.coalesce(own, inherited),
     )
@@ -117,7 +117,7 @@ def _neighbour(value: ColumnOrName, shift: Callable[..., Column], at_edge: Calla
 
     return Measure(
         over_rows=lambda window: shift(value).over(window),
-        summary=at_edge(value, _PLACE),
+        summary=lambda: at_edge(value, _PLACE),
         over_summaries=lambda edge, window: shift(edge).over(window),
         with_inherited=with_inherited,
     )
@@ -193,7 +193,7 @@ class Timeline:
         summaries = (
             self.frame.where(F.isnotnull(_SLICE))
             .groupBy(*self.keys, _SLICE)
-            .agg(*[measure.summary.alias(f"summary_{name}") for name, measure in measures.items()])
+            .agg(*[measure.summary().alias(f"summary_{name}") for name, measure in measures.items()])
         )
         window = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return summaries.select(

@@ -34,6 +34,10 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             # Recording the Python call site of every column expression slows down plan building.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The library ships no session artifacts, and isolating them compiles generated code repeatedly.
+            "spark.sql.artifact.isolation.enabled": "false",
+            # A build or a stream's batch generates more classes than the default cache of 100 can reuse.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             **(settings or {}),
         }
     )
