@@ -1,0 +1,69 @@
+"""The steady state of values that flow along weighted links, by block Jacobi iteration."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dealmart.concurrency import for_each
+from dealmart.operators.joins import lookup_join
+from dealmart.operators.reshape import stack
+from dealmart.sources.scratch import materialize
+
+# About how many nodes and links one task holds in memory.
+_BLOCK_ROWS = 2_000_000
+
+
+def settle_flows(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """Add the least ``value`` per integer ``node`` that equals its ``base`` plus all that flows into it.
+
+    A ``(source, target, share)`` link brings its target that share of its source's value. Bases and
+    shares must not be negative. Nodes are hashed into blocks of bounded size. In each pass a join sums
+    the flows between blocks, and a task per block settles those inside it, until no value grows by
+    more than the fraction ``tolerance``.
+    """
+    nodes, links = for_each(nodes.sparkSession, materialize, [nodes, links.select("source", "target", "share")])
+    blocks = 1 + stack([nodes, links]).count() // _BLOCK_ROWS
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(node).cast("bigint")), blocks).alias("block")
+
+    is_inner = block_of("source") == block_of("target")
+    inner = links.where(is_inner).groupBy(block_of("target"))
+
+    def settle_blocks(fed: DataFrame) -> DataFrame:
+        return materialize(fed.groupBy(block_of("node")).cogroup(inner).applyInArrow(_block_solver(), fed.schema))
+
+    settled = settle_blocks(nodes.withColumn("value", F.col("base").cast("double")))
+    while blocks > 1:
+        sent = lookup_join(links.where(~is_inner), settled.select(F.col("node").alias("source"), "value"), ["source"])
+        inflows = sent.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("value")).alias("inflow"))
+        fed = settled.join(inflows, "node", "left").withColumns(
+            {"before": F.col("value"), "value": F.col("base") + F.coalesce("inflow", F.lit(0.0))}
+        )
+        settled = settle_blocks(fed.drop("inflow"))
+        if settled.where(F.col("value") - F.col("before") > tolerance * F.col("value")).isEmpty():
+            break
+    return settled.select(*nodes.columns, "value")
+
+
+def _block_solver() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function is a closure so that Spark ships it whole, and executors need not import this package."""
+
+    def solve(nodes: pa.Table, links: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node")
+        ids, values = nodes["node"].to_numpy(), nodes["value"].to_numpy()
+        sources, targets, shares = (links[name].to_numpy() for name in ("source", "target", "share"))
+        known = np.isin(sources, ids) & np.isin(targets, ids)
+        sources, targets, shares = ids.searchsorted(sources[known]), ids.searchsorted(targets[known]), shares[known]
+        wave = values
+        while (wave > np.finfo(float).eps * values).any():
+            wave = np.bincount(targets, shares * wave[sources], minlength=len(ids))
+            values = values + wave
+        return nodes.set_column(nodes.column_names.index("value"), "value", pa.array(values, pa.float64()))
+
+    return solve

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from dealmart.functions.columns import or_zero, sum_where
+from dealmart.functions.columns import sum_where
+from dealmart.operators.flows import settle_flows
 from dealmart.operators.hot_keys import HotKeys
 from dealmart.operators.joins import salted_join
-from dealmart.operators.reshape import literal_rows, stack
-from dealmart.operators.sizing import fits_broadcast
+from dealmart.operators.reshape import literal_rows
 from dealmart.sources.scratch import materialize
 
-# Steps between two writes: enough to amortize the write, few enough to keep the plan small.
-_STEPS_PER_PASS = 6
 # Up to these sizes a Markov chain is a small summary, and is solved exactly as a dense system.
 _MAX_DENSE_MOVES = 100_000
 _MAX_DENSE_STATES = 2_000
@@ -52,42 +48,28 @@ def _only_stars(edges: DataFrame) -> bool:
     return nodes.where(F.col("points_down") & (F.col("degree") > 1)).isEmpty()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of ``(source, target, weight)`` edges: ``node``, ``received``, ``given`` and ``score``.
 
-    A node that gives nothing spreads its score over all nodes. Scores sum to 1. The passes stop when
-    one of them changes no score by more than the fraction ``tolerance``.
+    A node that gives nothing spreads its score over all nodes. That only adds to what every node gets
+    alike, so any constant can stand for it as long as the scores are scaled to a sum of 1 in the end.
     """
     edges = materialize(edges)
     ends = edges.unpivot("weight", ["source", "target"], "end", "node")
-    nodes = materialize(
-        ends.groupBy("node").agg(
-            sum_where(F.col("end") == "target", "weight").alias("received"),
-            sum_where(F.col("end") == "source", "weight").alias("given"),
-            F.lit(1.0).alias("value"),
-            F.lit(0.0).alias("value_before"),
-        )
+    nodes = ends.groupBy("node").agg(
+        sum_where(F.col("end") == "target", "weight").alias("received"),
+        sum_where(F.col("end") == "source", "weight").alias("given"),
+        F.lit(1.0).alias("base"),
     )
-    join = _join_for(edges, nodes)
-    share = damping * F.col("weight") / F.col("given")
-    links = materialize(join(edges, nodes.select("node", "given")).select("source", "target", share.alias("share")))
-    value = F.col("value")
-    while True:
-        count, total, idle, change = nodes.agg(
-            F.count("*"),
-            F.sum(value),
-            sum_where(F.col("given") == 0, value),
-            F.max(F.abs(value - F.col("value_before")) / value),
-        ).first()
-        if count == 0 or change <= tolerance:
-            return nodes.select("node", "received", "given", (value / total).alias("score"))
-        # What all nodes get alike is held fixed during a pass. That leaves the solution as it is.
-        spread = ((1 - damping) * total + damping * idle) / count
-        nodes = _propagate(links, nodes.withColumn("base", F.lit(spread)), join)
-
-
-def absorption_chances(moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    """The ``chance`` of ever reaching a goal from each integer ``state`` that has ``(state, next_state, share)`` moves.
+    senders = edges.groupBy("source").agg(F.sum("weight").alias("given"))
+    links = salted_join(edges, senders, ["source"]).withColumn("share", damping * F.col("weight") / F.col("given"))
+    solved = settle_flows(nodes, links)
+    total = solved.agg(F.sum("value")).scalar()
+    return solved.select("node", "received", "given", (F.col("value") / total).alias("score"))
+
+
+def absorption_chances(moves: DataFrame) -> DataFrame:
+    """The ``chance`` of ever reaching a goal from each integer ``state`` of ``(state, next_state, share)`` moves.
 
     A null ``next_state`` is the goal. What a state's shares leave short of 1 is lost for good.
     """
@@ -96,15 +78,9 @@ def absorption_chances(moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     if len(listed) <= _MAX_DENSE_MOVES and len(states) <= _MAX_DENSE_STATES:
         solved = zip(states, _solve_chain(states, listed).tolist())
         return literal_rows(moves.sparkSession, solved, f"state {dict(moves.dtypes)['state']}, chance double")
-    onward = moves.where(F.isnotnull("next_state"))
-    links = materialize(onward.select(F.col("next_state").alias("source"), F.col("state").alias("target"), "share"))
-    at_once = sum_where(F.isnull("next_state"), "share")
-    nodes = materialize(moves.groupBy(F.col("state").alias("node")).agg(at_once.alias("base"), at_once.alias("value")))
-    join = _join_for(links, nodes)
-    while True:
-        nodes = _propagate(links, nodes, join)
-        if nodes.where(F.col("value") - F.col("value_before") > tolerance).isEmpty():
-            return nodes.select(F.col("node").alias("state"), F.col("value").alias("chance"))
+    nodes = moves.groupBy(F.col("state").alias("node")).agg(sum_where(F.isnull("next_state"), "share").alias("base"))
+    links = moves.dropna().select(F.col("next_state").alias("source"), F.col("state").alias("target"), "share")
+    return settle_flows(nodes, links).select(F.col("node").alias("state"), F.col("value").alias("chance"))
 
 
 def _solve_chain(states: list[int], moves: list[Row]) -> np.ndarray:
@@ -123,23 +99,3 @@ def _solve_chain(states: list[int], moves: list[Row]) -> np.ndarray:
     system = np.eye(has_route.sum()) - onward[np.ix_(has_route, has_route)]
     chances[has_route] = np.linalg.solve(system, at_once[has_route])
     return chances.clip(0, 1)
-
-
-def _join_for(links: DataFrame, nodes: DataFrame) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Decide once how links get the columns of their source node, since every step joins the same sizes."""
-    if fits_broadcast(nodes):
-        return lambda rows, side: rows.join(F.broadcast(side.withColumnRenamed("node", "source")), "source")
-    hot = HotKeys(["source"], links)
-    return lambda rows, side: salted_join(rows, side.withColumnRenamed("node", "source"), ["source"], "inner", hot)
-
-
-def _propagate(links: DataFrame, nodes: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """One pass of steps that set each ``value`` to the node's ``base`` plus the shares its links bring."""
-    bases = nodes.withColumns({"value_before": F.col("value"), "value": F.col("base")})
-    carried = [F.max(name).alias(name) for name in bases.columns if name not in ("node", "value")]
-    for _ in range(_STEPS_PER_PASS):
-        brought = join(links, nodes.select("node", "value")).select(
-            F.col("target").alias("node"), (F.col("share") * F.col("value")).alias("value")
-        )
-        nodes = stack([bases, brought]).groupBy("node").agg(or_zero(F.sum("value")).alias("value"), *carried)
-    return materialize(nodes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,11 +16,16 @@ from dealmart.quality import queries as quality
 from dealmart.reports import queries as reports
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module."""
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines."""
     return {
         name: function
-        for module in (plans, models, quality, incremental, reports, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of every package."""
+    modules = (plans, models, quality, incremental, reports, learning)
+    return {name: query for module in modules for name, query in queries_of(module).items()}

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from dealmart.definitions import definition
-from dealmart.operators import graph
+from dealmart.operators import flows, graph
 from dealmart.reports.queries import handoff_network_rank, stage_win_probability
 from tests.comparison import run_sql
 from tests.helpers import frame
@@ -53,9 +53,11 @@ def test_handoff_rank_solves_its_equation(spark, small_dir):
     assert_ranks(handoff_network_rank(spark, small_dir), edges)
 
 
-def test_page_rank_with_a_hot_sender_and_dead_ends(strained):
+@pytest.mark.parametrize("block_rows", [1000, 30], ids=["one block", "several blocks"])
+def test_page_rank_with_a_hot_sender_and_dead_ends(strained, block_rows):
     edges = [(0, target, target) for target in range(1, 60)] + [(1, 2, 3), (2, 3, 1), (2, 0, 1), (70, 0, 5)]
-    assert_ranks(graph.page_rank(frame(strained, edges, "source bigint, target bigint, weight bigint")), edges)
+    with mock.patch.object(flows, "_BLOCK_ROWS", block_rows):
+        assert_ranks(graph.page_rank(frame(strained, edges, "source bigint, target bigint, weight bigint")), edges)
 
 
 @pytest.mark.parametrize("dense_limit", [1000, 0], ids=["dense", "distributed"])
