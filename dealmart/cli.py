@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--csv", help="folder of the six exports to load first; a stopped run on them is resumed")
     sub.add_argument("--run-id", help="name of the run; a new one forces a rebuild from unchanged exports")
     sub.add_argument("--gate", action="store_true", help="skip models built on failed assertions, and fail the run")
+    sub.add_argument("--strict", action="store_true", help="stop if any id or time is unreadable")
     sub.add_argument("--user-history", action="store_true", help="let a user have several saved profiles")
     sub.add_argument("--won-stage", type=int, default=WON_STAGE)
 
@@ -78,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Rebuild the staging tables, dimensions and facts from the raw layer."""
     assertions = USER_HISTORY_ASSERTIONS if arguments.user_history else STAGING_ASSERTIONS
-    options = build.BuildOptions(arguments.gate, assertions, arguments.won_stage)
+    options = build.BuildOptions(arguments.gate, arguments.strict, assertions, arguments.won_stage)
     if arguments.csv:
         result = build.daily_build(spark, arguments.csv, arguments.warehouse, options, arguments.run_id)
     else:

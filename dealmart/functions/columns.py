@@ -17,6 +17,15 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: ColumnOrName) -> Column:
+    """The same value, in a form that filters cannot be pushed into. At most one fits in a projection.
+
+    Spark pushes a filter below the projection that parses a column, and so parses it twice. Exploding
+    a one-element array stops that, while filters on other columns still reach the scan.
+    """
+    return F.explode(F.array(value))
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds and 0 elsewhere, also where it is null, so that it can be summed."""
     return F.when(condition, 1).otherwise(0)

@@ -1,8 +1,8 @@
 """Changing a stored table by the batch: once only, and rewriting only the months that can be affected.
 
 New rows at some time can alter only what their key holds from that time on: its *tail*. Tables are
-filed by month so that everything before the batch's earliest time is neither read nor rewritten,
-and within the rest only the tails are computed again, however long a key's history is.
+filed by month, so nothing before a batch's earliest time is even read. Only the tails are computed
+again, however long a key's history is, and only the months that hold them are rewritten.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.concurrency import together
+from dealmart.functions.calendar import dawn_of_time
 from dealmart.functions.columns import ColumnOrName
 from dealmart.operators.joins import lookup_join
 from dealmart.operators.reshape import stack
@@ -50,9 +52,9 @@ def months_from(table: Table, rows: DataFrame, time: ColumnOrName) -> set[int]:
     return {month for month in table.months() if first is not None and month >= first}
 
 
-def months_holding(table: Table, stored_rows: DataFrame) -> set[int]:
-    """The months in which the table files these rows of its own."""
-    return {month for (month,) in stored_rows.select(month_key(table.filed_by)).distinct().collect()}
+def months_holding(table: Table, rows: DataFrame) -> set[int]:
+    """The months under which the table files these rows. The calendar bounds their number."""
+    return {month for (month,) in rows.select(month_key(table.filed_by)).distinct().collect()}
 
 
 def in_tail(table: Table) -> Column:
@@ -60,6 +62,25 @@ def in_tail(table: Table) -> Column:
     return F.isnotnull("since") & (F.isnull(table.filed_by) | (F.col(table.filed_by) >= F.col("since")))
 
 
+def revise(
+    table: Table,
+    months: set[int],
+    mark: Callable[[DataFrame], DataFrame],
+    rebuild: Callable[[DataFrame], DataFrame],
+    batch: Batch,
+    arrivals: DataFrame | None = None,
+) -> None:
+    """Replace the stale rows of a table, all of which lie in ``months``, by what ``rebuild`` makes of them.
+
+    ``mark`` adds the non-null column ``stale``. It also sees the ``arrivals``, and must mark them all.
+    """
+    searched = table.read(months) if arrivals is None else stack([table.read(months), arrivals])
+    stale = materialize(mark(searched).where("stale"))
+    rebuilt, touched = together(table.spark, lambda: rebuild(stale), lambda: months & months_holding(table, stale))
+    kept = mark(table.read(touched)).where(~F.col("stale")).select(*rebuilt.columns)
+    table.replace_months(touched, rebuilt.union(kept), batch.marks)
+
+
 def merge_tails(
     table: Table,
     arrivals: DataFrame,
@@ -70,18 +91,20 @@ def merge_tails(
 ) -> None:
     """Replace the tails that ``arrivals`` touch; ``since`` tells from which time on an arrival matters.
 
-    ``rebuild`` gets the stored tails, with their ``since``, stacked on the arrivals and returns the new tails.
+    ``rebuild`` gets the stored tails and the arrivals, with their key's ``since``, and returns the new tails.
     The arrivals are read several times, so they should be a scan.
     """
     if batch.is_in(table):
         return
     if not table.exists():
-        table.replace(rebuild(arrivals), batch.marks)
+        table.replace(rebuild(arrivals.withColumn("since", dawn_of_time())), batch.marks)
         return
-    months = months_from(table, arrivals, since)
-    recent = lookup_join(table.read(months), earliest_by_key(arrivals, key, since), [key])
-    rebuilt = rebuild(materialize(stack([arrivals, recent.where(in_tail(table))])))
-    table.replace_months(months, rebuilt.unionByName(recent.where(~in_tail(table)).drop("since")), batch.marks)
+    tail_starts = earliest_by_key(arrivals, key, since)
+
+    def mark(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, tail_starts, [key]).withColumn("stale", in_tail(table))
+
+    revise(table, months_from(table, arrivals, since), mark, rebuild, batch, arrivals)
 
 
 def upsert(

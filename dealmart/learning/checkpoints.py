@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealmart.functions.calendar import days_between, moment, seconds_between, span
 from dealmart.functions.columns import differs
 from dealmart.models.deal_log import DealLog
-from dealmart.models.deal_state import deal_transitions, newest_event
+from dealmart.models.deal_state import deal_transitions
 from dealmart.operators.joins import salted_join
 from dealmart.operators.timeline import overall
 from dealmart.sources.scratch import materialize
@@ -28,8 +28,9 @@ def deal_checkpoints(
     """
     deals = materialize(_from_changes(log, learn_before, age))
     due_by_then = F.col("activity_timestamp") <= F.col("checkpoint_at")
+    planned = activities.select("deal_id", "is_done", "activity_timestamp")
     work = (
-        salted_join(activities, deals.select("deal_id", "checkpoint_at"), ["deal_id"], "inner")
+        salted_join(planned, deals.select("deal_id", "checkpoint_at"), ["deal_id"], "inner")
         .groupBy("deal_id")
         .agg(
             F.count_if(due_by_then & (F.col("is_done") == 1)).alias("done_activities"),
@@ -56,12 +57,10 @@ def _from_changes(log: DealLog, learn_before: datetime, age: timedelta) -> DataF
         status.alias("status"),
         F.when(status != "open", days_between("checkpoint_at", closed_at)).alias("days_to_close"),
         F.max_by("status", F.when(known, version_no)).alias("status_then"),
-        F.max_by("stage_id", F.when(known, version_no)).alias("stage_id"),
+        *[F.max_by(name, F.when(known, version_no)).alias(name) for name in ("stage_id", "amount", "channel")],
         F.count_if(known & F.isnotnull("stage_id_event")).alias("stage_events"),
         F.count_if(known & F.isnotnull("user_id_event")).alias("owner_events"),
         seconds_between(F.coalesce(stage_set_at, F.min(time)), "checkpoint_at").alias("seconds_unmoved"),
-        newest_event("amount_event", known)["value"].alias("amount"),
-        newest_event("channel_event", known)["value"].alias("channel"),
     )
     progress = F.when(F.col("stage_id").between(1, log.won_stage), F.col("stage_id") / log.won_stage)
     return deals.where(F.col("status_then") == "open").withColumn("progress", progress).drop("status_then")

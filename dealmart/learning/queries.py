@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dealmart.learning import deal_predictions, volume_forecast, working_styles
 from dealmart.learning.checkpoints import deal_checkpoints
 from dealmart.models.catalog import Catalog
-from dealmart.models.deal_log import DealLog
 
 LEARN_BEFORE = datetime(2024, 1, 1)
 
 
 def _checkpoints(spark: SparkSession, folder: str, learn_before: datetime) -> DataFrame:
     crm = Catalog.open(spark, folder)
-    log = DealLog.from_changes(crm["stg_deal_changes"], custom=True)
-    return deal_checkpoints(log, crm["stg_activities"], learn_before)
+    return deal_checkpoints(crm.custom_log, crm["stg_activities"], learn_before)
 
 
 def deal_win_model(spark: SparkSession, folder: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:

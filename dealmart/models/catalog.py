@@ -83,15 +83,21 @@ class Catalog:
         """A scan of a table, for reading it repeatedly. If it is not stored, it is materialized first."""
         return self[name] if name in self._stored else materialize(self[name])
 
-    def build(self, name: str) -> DataFrame:
-        """Derive a model from its inputs, even if a copy of it is stored."""
+    def build(self, name: str, **options) -> DataFrame:
+        """Derive a model from its inputs, even if a copy of it is stored. ``options`` go to its function."""
         model = MODELS[name]
-        return model.build(*[self._log(table) if table in _LOG_TABLES else self[table] for table in model.inputs])
+        inputs = [self._log(table) if table in _LOG_TABLES else self[table] for table in model.inputs]
+        return model.build(*inputs, **options)
 
     @cached_property
     def deal_log(self) -> DealLog:
         return self._log("dim_deal_history")
 
+    @cached_property
+    def custom_log(self) -> DealLog:
+        """The log with amounts and channels too, which only the staged changes have."""
+        return DealLog.from_changes(self["stg_deal_changes"], self._won_stage, custom=True)
+
     def _log(self, table: str) -> DealLog:
         """The history holds the same changes as the staged log, so it is read if stored but never derived."""
         if table == "dim_deal_history" and table in self._stored:

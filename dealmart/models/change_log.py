@@ -58,8 +58,7 @@ def current_attributes(stg_deal_changes: DataFrame, stg_fields: DataFrame) -> Da
             F.count(key).alias("fields_edited"),
         )
     )
-    channels = _option_labels(stg_fields).where(key == "channel").drop("field_key").toDF("channel", "channel_label")
-    return lookup_join(deals, channels, ["channel"]).select(
+    return lookup_join(deals, channel_labels(stg_fields), ["channel"]).select(
         "deal_id",
         "channel",
         "channel_label",
@@ -70,6 +69,12 @@ def current_attributes(stg_deal_changes: DataFrame, stg_fields: DataFrame) -> Da
     )
 
 
+def channel_labels(stg_fields: DataFrame) -> DataFrame:
+    """The ``channel_label`` of each ``channel`` option."""
+    channels = _option_labels(stg_fields).where(F.col("field_key") == "channel")
+    return channels.select("option_id", "option_label").toDF("channel", "channel_label")
+
+
 def _field_timeline(stg_deal_changes: DataFrame) -> Timeline:
     """The changes of each field of each deal, ordered by time and then by value as text."""
     changes = placed_changes(stg_deal_changes).where(F.isnotnull("field_key"))

@@ -35,11 +35,12 @@ STATE_EVENTS = {
     "owner_id": "user_id_event",
     "lost_reason_id": "lost_reason_id_event",
 }
+CUSTOM_STATE_EVENTS = {"amount": "amount_event", "channel": "channel_event"}
 
 
 def placed_changes(stg_deal_changes: DataFrame) -> DataFrame:
     """The staged changes that can be placed in a history: those with a deal and a time."""
-    return require_values(stg_deal_changes, "deal_id", "change_time")
+    return require_values(stg_deal_changes.where(F.isnotnull("deal_id")), "change_time")
 
 
 def deal_status(stage_id: ColumnOrName, lost_reason_id: ColumnOrName, won_stage: int = WON_STAGE) -> Column:
@@ -76,6 +77,23 @@ class DealLog:
     def hot_deals(self) -> HotKeys:
         return HotKeys(["deal_id"], self.deal_ids)
 
+    @property
+    def state_events(self) -> dict[str, str]:
+        """``STATE_EVENTS``, and the custom ones if this log has them."""
+        every_part = STATE_EVENTS | CUSTOM_STATE_EVENTS
+        return {name: event for name, event in every_part.items() if event in self.events.columns}
+
+    def tracking(self, *state: str) -> DealLog:
+        """A leaner log with only the changes to the status and to the named parts of the state.
+
+        It does not tell when a deal was first or last changed, and lacks deals that have no such change.
+        """
+        readers = EVENT_READERS | CUSTOM_READERS
+        kept = [self.state_events[name] for name in ("stage_id", "lost_reason_id", *state)]
+        unknown = {name: F.lit(None).cast(kind) for name, kind in self.events.dtypes if name in readers.keys() - kept}
+        events = self.events.where(F.col("field_key").isin([readers[name][0] for name in kept]))
+        return replace(self, events=events.withColumns(unknown))
+
     def where(self, condition: Column) -> DealLog:
         """The log as it would be with only some of its changes."""
         return replace(self, events=self.events.where(condition))
@@ -99,5 +117,5 @@ class DealLog:
 
 def version_timeline(events: DataFrame, hot: HotKeys | None = None) -> Timeline:
     """Order rows that have the log's columns, or some of its event columns, as the versions of their deals."""
-    values = [name for name in EVENT_COLUMNS if name in events.columns]
+    values = [name for name in (*EVENT_COLUMNS, *CUSTOM_READERS) if name in events.columns]
     return Timeline.of(events, ["deal_id"], ["valid_from", "field_key", *values], hot)

@@ -38,9 +38,9 @@ def deal_transitions(log: DealLog) -> Timeline:
 
     The state before is in the ``previous_`` columns, all null on a deal's first version.
     """
-    before = {f"previous_{name}": latest_before(event) for name, event in STATE_EVENTS.items()}
+    before = {f"previous_{name}": latest_before(event) for name, event in log.state_events.items()}
     versions = log.timeline().measure(version_no=position(), valid_to=following("valid_from"), **before)
-    after = {name: F.coalesce(event, f"previous_{name}") for name, event in STATE_EVENTS.items()}
+    after = {name: F.coalesce(event, f"previous_{name}") for name, event in log.state_events.items()}
     previous_status = F.when(F.col("version_no") > 1, log.status("previous_stage_id", "previous_lost_reason_id"))
     return versions.with_columns(**after).with_columns(status=log.status(), previous_status=previous_status)
 
@@ -73,7 +73,8 @@ def open_deal_movements(log: DealLog, *state: str) -> DataFrame:
         F.struct(F.lit(sign).alias("sign"), *[F.col(prefix + name).alias(name) for name in (*state, "status")])
         for sign, prefix in ((-1, "previous_"), (1, ""))
     ]
-    bookings = deal_transitions(log).rows().where(moved).select("valid_from", F.inline(F.array(*sides)))
+    changes = deal_transitions(log).rows().where(moved)
+    bookings = changes.select("valid_from", F.inline(F.array(*sides)))
     return bookings.where(F.col("status") == "open").drop("status")
 
 
@@ -156,7 +157,7 @@ def newest_event(event: str, condition: Column | None = None) -> Column:
 
 def latest_state(log: DealLog) -> DataFrame:
     """Each deal's state after its last change, whose time is ``valid_from``. It takes no ordering of the log."""
-    state = [newest_event(event)["value"].alias(name) for name, event in STATE_EVENTS.items()]
+    state = [newest_event(event)["value"].alias(name) for name, event in log.state_events.items()]
     deals = log.events.groupBy("deal_id").agg(F.max("valid_from").alias("valid_from"), *state)
     return deals.withColumn("status", log.status())
 

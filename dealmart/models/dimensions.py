@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dealmart.functions.text import categorize, read_integer
 from dealmart.models.deal_log import DealLog
 from dealmart.operators.history import scd2
+from dealmart.operators.reshape import require_values
 from dealmart.operators.timeline import Timeline
 
 # Reporting categories, and the exact labels of the lost reasons in each.
@@ -57,7 +58,7 @@ def dim_lost_reasons(stg_fields: DataFrame, categories: Mapping[str, Sequence[st
 def timed_profiles(stg_users: DataFrame) -> DataFrame:
     """The staged profiles that can be placed in a history, with ``PROFILE_COLUMNS``."""
     profiles = stg_users.withColumnRenamed("modified_at", "valid_from").select(*PROFILE_COLUMNS)
-    return profiles.where(F.isnotnull("valid_from"))
+    return require_values(profiles, "valid_from")
 
 
 def user_versions(profiles: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """The two facts of the star schema.
 
 A fact is linked to the one user version in force at its time, and a user's first version also
-covers the time before it. A link that finds nothing has key 0, or empty text for ``field_id``.
+covers the time before it. With ``current_always`` the current version matches at any time instead,
+so a fact inside a closed version gets two rows. A link that finds nothing has key 0, or empty text
+for ``field_id``.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from dealmart.functions.calendar import days_between
 from dealmart.functions.columns import flag, or_zero
 from dealmart.functions.keys import surrogate_key
 from dealmart.models.deal_log import WON_STAGE, DealLog, version_timeline
-from dealmart.models.user_profiles import profile_intervals
+from dealmart.models.user_profiles import match_then_and_now, profile_intervals
 from dealmart.operators.hot_keys import HotKeys
 from dealmart.operators.joins import lookup_join
 from dealmart.operators.point_in_time import carry_forward, point_in_time_join
@@ -24,14 +26,21 @@ from dealmart.sources.scratch import materialize
 ACTIVITY_TIEBREAK = ("activity_id", "deal_id", "activity_type_id", "is_done")
 
 
-def fact_activities(activities: DataFrame, users: DataFrame, log: DealLog, activity_types: DataFrame) -> DataFrame:
+def fact_activities(
+    activities: DataFrame, users: DataFrame, log: DealLog, activity_types: DataFrame, current_always: bool = False
+) -> DataFrame:
     """Every activity with its type, the deal and user versions in force, and its user's running counts.
 
     The activities are shuffled twice: by deal to find the deal version, and by user for all the rest.
     """
     linked = link_deal_versions(link_activity_types(activities, activity_types), log)
-    hot_users = HotKeys(["user_id"], activities, users)
-    by_user = link_user_versions(materialize(linked) if hot_users.found else linked, users, hot_users)
+    if current_always:
+        matched = match_then_and_now(materialize(linked), users, "user_id", "activity_timestamp")
+        order = ["activity_timestamp", *ACTIVITY_TIEBREAK, "user_valid_from"]
+        by_user = Timeline.of(matched, ["user_id"], order, HotKeys(["user_id"], activities))
+    else:
+        hot_users = HotKeys(["user_id"], activities, users)
+        by_user = link_user_versions(materialize(linked) if hot_users.found else linked, users, hot_users)
     return activity_fact_rows(count_activities(by_user))
 
 
@@ -85,10 +94,19 @@ def activity_fact_rows(counted: DataFrame) -> DataFrame:
 
 
 def fact_deals(
-    log: DealLog, fields: DataFrame, users: DataFrame, stages: DataFrame, lost_reasons: DataFrame
+    log: DealLog,
+    fields: DataFrame,
+    users: DataFrame,
+    stages: DataFrame,
+    lost_reasons: DataFrame,
+    current_always: bool = False,
 ) -> DataFrame:
     """Every deal change with the deal's age and running counts, the event's flags and dimension keys."""
-    counted = count_deal_events(version_timeline(link_owner_versions(log.events, users), log.hot_deals))
+    if current_always:
+        once_each = materialize(count_deal_events(log.timeline()))
+        counted = match_then_and_now(once_each, users, "user_id_event", "valid_from")
+    else:
+        counted = count_deal_events(version_timeline(link_owner_versions(log.events, users), log.hot_deals))
     return deal_fact_rows(counted, fields, stages, lost_reasons, log.won_stage)
 
 

@@ -90,6 +90,16 @@ def fact_deals(spark: SparkSession, folder: str, warehouse_dir: str | None = Non
     return _rebuild("fact_deals", spark, folder, warehouse_dir)
 
 
+def fact_activities_current_always(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity fact with every activity also under its user's current profile; both rows are counted."""
+    return Catalog.open(spark, folder).build("fact_activities", current_always=True)
+
+
+def fact_deals_current_always(spark: SparkSession, folder: str) -> DataFrame:
+    """The deal fact with every owner change also under the owner's current profile."""
+    return Catalog.open(spark, folder).build("fact_deals", current_always=True)
+
+
 def activity_user_match_literal(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity under its user's profile of today and, if that was another, the profile of its time."""
     crm = Catalog.open(spark, folder)

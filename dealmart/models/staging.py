@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.functions.columns import computed_once
 from dealmart.functions.text import is_blank, normalized, read_integer, text_flag
 from dealmart.functions.timestamps import read_timestamp
 from dealmart.operators.reshape import flatten_json_objects, require_values
@@ -14,20 +15,20 @@ SOURCE_SYSTEM = "crm_system"
 
 def stg_users(raw_users: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """Saved user profiles that have a readable id and a name."""
-    profiles = raw_users.where(~is_blank("name")).select(
-        read_integer("id").alias("user_id"),
+    named = raw_users.where(~is_blank("name")).withColumn("user_id", read_integer("id"))
+    return require_values(named, "user_id").select(
+        "user_id",
         F.trim("name").alias("user_name"),
         normalized("email").alias("email"),
         read_timestamp("modified").alias("modified_at"),
         F.lit(source_system).alias("source_system"),
     )
-    return require_values(profiles, "user_id")
 
 
 def stg_activities(raw_activity: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """Activities that have a readable id, timed by when they are due. The id is not a key."""
-    activities = raw_activity.select(
-        read_integer("activity_id").alias("activity_id"),
+    return require_values(raw_activity.withColumn("activity_id", read_integer("activity_id")), "activity_id").select(
+        "activity_id",
         read_integer("deal_id").alias("deal_id"),
         read_integer("assigned_to_user").alias("user_id"),
         normalized("type").alias("activity_type_label"),
@@ -35,7 +36,6 @@ def stg_activities(raw_activity: DataFrame, source_system: str = SOURCE_SYSTEM)
         read_timestamp("due_to").alias("activity_timestamp"),
         F.lit(source_system).alias("source_system"),
     )
-    return require_values(activities, "activity_id")
 
 
 def stg_activity_types(raw_activity_types: DataFrame) -> DataFrame:
@@ -50,8 +50,9 @@ def stg_activity_types(raw_activity_types: DataFrame) -> DataFrame:
 
 def stg_deal_changes(raw_deal_changes: DataFrame) -> DataFrame:
     """The whole audit log. Keys are not trimmed, so a padded key is a different, unknown field."""
-    return raw_deal_changes.select(
-        read_integer("deal_id").alias("deal_id"),
+    # The id is read first, so that a reader of some deals parses nothing else of the others.
+    return raw_deal_changes.withColumn("deal_id", computed_once(read_integer("deal_id"))).select(
+        "deal_id",
         read_timestamp("change_time").alias("change_time"),
         F.lower("changed_field_key").alias("field_key"),
         F.trim("new_value").alias("change_value"),

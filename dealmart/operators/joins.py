@@ -34,10 +34,11 @@ def salted_join(
     hot = hot or HotKeys(keys, rows)
     if not hot.found:
         return rows.join(side, list(keys), how)
-    salts = F.when(hot.is_hot(), hot.slices).otherwise(1)
-    # Unlike a random number, the input partition is the same when a lost task runs again.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    copied = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Unlike a random salt this is the same when a lost task runs again. The partition spreads identical rows.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), hot.slices)
+    last_salt = F.when(hot.is_hot(), hot.slices - 1).otherwise(0)
+    salted = rows.withColumn(_SALT, F.when(hot.is_hot(), salt).otherwise(0))
+    copied = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 

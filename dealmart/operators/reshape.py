@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from dealmart.functions.columns import or_zero
+from dealmart.functions.columns import computed_once, or_zero
 from dealmart.functions.text import empty_to_null
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -37,13 +37,9 @@ def totals_by_name(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
 
 
 def require_values(rows: DataFrame, *columns: str) -> DataFrame:
-    """Drop the rows with a null in any of ``columns``, for columns that are costly to compute.
-
-    Spark pushes a plain filter below the projection that parses a column, and so parses it twice.
-    Exploding a one-element array yields the same value, but a filter cannot pass it.
-    """
+    """Drop the rows with a null in any of ``columns``, without computing those columns twice."""
     for name in columns:
-        rows = rows.withColumn(name, F.explode(F.array(name))).where(F.isnotnull(name))
+        rows = rows.withColumn(name, computed_once(name)).where(F.isnotnull(name))
     return rows
 
 

@@ -40,13 +40,13 @@ def repeated_keys(tables: Catalog) -> DataFrame:
 
 def orphan_activities(activities: DataFrame, stg_users: DataFrame, stg_deal_changes: DataFrame) -> DataFrame:
     """The activities whose user or deal is ``missing`` or ``unknown``, with the state of both links."""
-    judged = activities.select("activity_id", "user_id", "deal_id", "activity_timestamp")
+    checked = activities.select("activity_id", "user_id", "deal_id", "activity_timestamp")
     for link, key, parent in (("user_link", "user_id", stg_users), ("deal_link", "deal_id", stg_deal_changes)):
         known = parent.select(key).distinct().withColumn("known", F.lit(True))
         state = F.when(F.isnull(key), "missing").when(F.isnull("known"), "unknown").otherwise("ok")
-        joined = salted_join(judged, known, [key], hot=HotKeys([key], activities))
-        judged = joined.select(*judged.columns, state.alias(link))
-    return judged.where((F.col("user_link") != "ok") | (F.col("deal_link") != "ok"))
+        joined = salted_join(checked, known, [key], hot=HotKeys([key], activities))
+        checked = joined.select(*checked.columns, state.alias(link))
+    return checked.where((F.col("user_link") != "ok") | (F.col("deal_link") != "ok"))
 
 
 def link_coverage(tables: Catalog) -> DataFrame:

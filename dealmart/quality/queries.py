@@ -14,7 +14,7 @@ from dealmart.functions.calendar import moment
 from dealmart.models import staging
 from dealmart.models.catalog import Catalog
 from dealmart.models.deal_log import DealLog
-from dealmart.operators.reshape import stack
+from dealmart.operators.reshape import require_values, stack
 from dealmart.quality import assertions, history_audits, links, profiles, quarantine
 from dealmart.sources.warehouse import Warehouse
 
@@ -90,7 +90,8 @@ def late_change_restatement(spark: SparkSession, folder: str, reported_on: date
     """The activities in a past report whose deal context was changed by audit rows that came after it."""
     crm = Catalog.open(spark, folder)
     loaded, report_time = F.col("load_date") <= reported_on, moment(reported_on)
-    reported = staging.stg_activities(crm["raw_activity"].where(loaded)).where(F.col("activity_timestamp") < report_time)
+    timed = require_values(staging.stg_activities(crm["raw_activity"].where(loaded)), "activity_timestamp")
+    reported = timed.where(F.col("activity_timestamp") < report_time)
     known, late = (
         DealLog.from_changes(staging.stg_deal_changes(crm["raw_deal_changes"].where(arrival)))
         for arrival in (loaded, ~loaded)

@@ -9,7 +9,8 @@ FROM (
     UNION ALL SELECT 'stg_stages', 'stage_id', 'not_null', NULL FROM stg_stages WHERE stage_id IS NULL
     UNION ALL SELECT 'stg_users', 'user_id', 'not_null', NULL FROM stg_users WHERE user_id IS NULL
     UNION ALL SELECT 'stg_users', 'email', 'not_null', NULL FROM stg_users WHERE email IS NULL
-    UNION ALL SELECT 'stg_activity_types', 'activity_type_id', 'unique', activity_type_id::VARCHAR FROM stg_activity_types
+    UNION ALL SELECT 'stg_activity_types', 'activity_type_id', 'unique', activity_type_id::VARCHAR
+        FROM stg_activity_types
         GROUP BY activity_type_id HAVING count(activity_type_id) > 1
     UNION ALL SELECT 'stg_stages', 'stage_id', 'unique', stage_id::VARCHAR FROM stg_stages
         GROUP BY stage_id HAVING count(stage_id) > 1

@@ -11,9 +11,11 @@ WITH uses(link, no_value, known, has_version) AS (
     UNION ALL
     SELECT 'change_field', field_key IS NULL, field_key IN (SELECT field_key FROM dim_fields), true FROM deal_events
     UNION ALL
-    SELECT 'change_owner', user_id_event IS NULL, user_id_event IN (SELECT user_id FROM user_versions), true FROM deal_events
+    SELECT 'change_owner', user_id_event IS NULL, user_id_event IN (SELECT user_id FROM user_versions), true
+    FROM deal_events
     UNION ALL
-    SELECT 'change_stage', stage_id_event IS NULL, stage_id_event IN (SELECT stage_id FROM dim_stages), true FROM deal_events
+    SELECT 'change_stage', stage_id_event IS NULL, stage_id_event IN (SELECT stage_id FROM dim_stages), true
+    FROM deal_events
     UNION ALL
     SELECT 'change_reason', lost_reason_id_event IS NULL,
         lost_reason_id_event IN (SELECT reason_id FROM dim_lost_reasons), true

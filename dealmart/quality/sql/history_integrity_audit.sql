@@ -11,7 +11,8 @@ WITH versions AS (
 SELECT dimension, count(DISTINCT entity) AS entities, count(entity) AS versions,
     count(*) FILTER (is_current = 1) AS current_versions,
     count(*) FILTER (valid_to = valid_from) AS zero_length_versions,
-    count(DISTINCT (entity, valid_from)) FILTER (tied > 1) AS shared_keys, coalesce(max(entity_rows), 0) AS max_versions,
+    count(DISTINCT (entity, valid_from)) FILTER (tied > 1) AS shared_keys,
+        coalesce(max(entity_rows), 0) AS max_versions,
     count(*) FILTER (valid_to <> valid_from AND valid_to IS DISTINCT FROM next_start) AS broken_intervals
 FROM unnest(['dim_users', 'dim_deal_history']) dimensions(dimension)
 LEFT JOIN (versions JOIN starts USING (dimension, entity, valid_from)) USING (dimension)

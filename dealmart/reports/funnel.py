@@ -14,7 +14,7 @@ from dealmart.models.deal_state import open_deal_movements
 from dealmart.models.dimensions import stage_names
 from dealmart.operators.joins import lookup_join
 from dealmart.operators.ordering import top_per_group
-from dealmart.operators.reshape import stack
+from dealmart.operators.reshape import require_values
 
 
 def monthly_funnel(log: DealLog, activities: DataFrame, stages: DataFrame, activity_types: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def monthly_funnel(log: DealLog, activities: DataFrame, stages: DataFrame, activ
     work = lookup_join(done, types, ["activity_type_label"], "inner").select(
         month_of("activity_timestamp").alias("month"), activity, "step_id", "deal_id"
     )
-    steps = moves.union(work.where(F.isnotnull("month")))
+    steps = moves.union(require_values(work, "month"))
     counts = steps.groupBy("month", "step_kind", "step_id").agg(F.count_distinct("deal_id").alias("deals"))
     type_names = types.groupBy(activity, "step_id").agg(F.min("activity_name").alias("step_name"))
     names = type_names.union(stage_names(stages).select(stage, "stage_id", "stage_name"))

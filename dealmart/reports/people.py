@@ -67,7 +67,7 @@ def handoffs(log: DealLog) -> DataFrame:
     """Per ordered pair of owners, how often a deal passed from one to the other and how those deals ended."""
     pair = (F.col("previous_owner_id").alias("from_owner_id"), F.col("owner_id").alias("to_owner_id"))
     return (
-        transitions_with_outcome(log)
+        transitions_with_outcome(log.tracking("owner_id"))
         .where(F.col("previous_owner_id") != F.col("owner_id"))
         .groupBy("deal_id", "outcome", *pair)
         .agg(F.count("*").alias("handoffs"), F.max("valid_from").alias("last_at"))
@@ -90,7 +90,7 @@ def handoff_rank(pairs: DataFrame) -> DataFrame:
 
 def peak_workload(log: DealLog) -> DataFrame:
     """The most open deals that each owner ever held at once, when that first was, and the load at the end."""
-    movements = open_deal_movements(log, "owner_id").where(F.isnotnull("owner_id"))
+    movements = open_deal_movements(log.tracking("owner_id"), "owner_id").where(F.isnotnull("owner_id"))
     # Netting each second first keeps a deal given up and another received in it from overlapping.
     net = materialize(movements.groupBy("owner_id", "valid_from").agg(F.sum("sign").alias("gained")))
     loads = Timeline.of(net, ["owner_id"], ["valid_from"]).measure(load=running_sum("gained")).rows()
@@ -108,7 +108,7 @@ def win_credit(log: DealLog) -> DataFrame:
     held = F.when(is_held, seconds_between("valid_from", "valid_to"))
     own, whole = F.col("own_seconds"), F.col("deal_seconds")
     return (
-        transitions_with_outcome(log, deal_seconds=overall(F.sum, held))
+        transitions_with_outcome(log.tracking("owner_id"), deal_seconds=overall(F.sum, held))
         .where((F.col("outcome") == "won") & (held > 0))
         .groupBy("deal_id", "owner_id", "deal_seconds")
         .agg(F.sum(held).alias("own_seconds"))

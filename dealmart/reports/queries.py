@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dealmart.models.catalog import Catalog
 from dealmart.models.deal_state import deal_outcomes, deal_stage_stays, deal_summaries
 from dealmart.operators.reshape import stack
-from dealmart.reports import activities, deals, estimates, funnel, people, stages
+from dealmart.reports import activities, deals, estimates, funnel, people, stages, value
 from dealmart.sources.warehouse import Warehouse
 
 # The moment that reports on the present take as now, unless they are given another.
@@ -37,7 +37,7 @@ def top_stage_paths(spark: SparkSession, folder: str, limit: int = 20) -> DataFr
 def lost_reason_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Why and in which stage deals are lost, from the single reason up to the grand total."""
     crm = Catalog.open(spark, folder)
-    return funnel.loss_rollup(deal_summaries(crm.deal_log), crm["dim_lost_reasons"])
+    return funnel.loss_rollup(deal_summaries(crm.deal_log.tracking("created_at")), crm["dim_lost_reasons"])
 
 
 def open_deals_daily(
@@ -74,7 +74,7 @@ def deal_cohort_outcomes(
     spark: SparkSession, folder: str, horizons: Sequence[int] = (30, 60, 90, 180, 365)
 ) -> DataFrame:
     """How quickly each month's new deals were won or lost."""
-    return deals.cohort_outcomes(deal_outcomes(Catalog.open(spark, folder).deal_log), horizons)
+    return deals.cohort_outcomes(deal_outcomes(Catalog.open(spark, folder).deal_log.tracking("created_at")), horizons)
 
 
 def deal_close_survival(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +88,29 @@ def deal_effort_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
     return deals.effort_by_outcome(deal_outcomes(crm.deal_log), crm["stg_activities"])
 
 
+def deal_value_changes(
+    spark: SparkSession, folder: str, old_at: datetime = datetime(2024, 12, 11), new_at: datetime = REPORT_TIME
+) -> DataFrame:
+    """What each repriced deal was worth at an earlier moment, and what it is worth at a later one."""
+    return value.value_changes(Catalog.open(spark, folder).custom_log, old_at, new_at)
+
+
+def open_value_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """How the value of all open deals got from its level at the start of each month to that at its end."""
+    return value.monthly_waterfall(Catalog.open(spark, folder).custom_log)
+
+
+def expected_value_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue to expect from each owner's open deals, weighting each by its stage's chance of a win."""
+    return value.expected_value(Catalog.open(spark, folder).custom_log, stage_win_probability(spark, folder))
+
+
+def channel_results(spark: SparkSession, folder: str) -> DataFrame:
+    """How many deals each lead channel brings, how often they are won and what those wins are worth."""
+    crm = Catalog.open(spark, folder)
+    return value.channel_results(crm.custom_log, crm["stg_fields"])
+
+
 def rep_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each salesperson's activity next to the results of the deals they own."""
     crm = Catalog.open(spark, folder)
@@ -97,7 +120,7 @@ def rep_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def rep_monthly_leaderboard(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """Each month's top salespeople by deals won, with their count of the month before."""
     crm = Catalog.open(spark, folder)
-    return people.monthly_leaderboard(deal_summaries(crm.deal_log), crm["dim_users"], limit)
+    return people.monthly_leaderboard(deal_summaries(crm.deal_log.tracking("owner_id")), crm["dim_users"], limit)
 
 
 def owner_handoffs(spark: SparkSession, folder: str) -> DataFrame:

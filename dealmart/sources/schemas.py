@@ -67,7 +67,8 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_periods(cutoffs: Sequence[date]) -> list[Column]:
     """Conditions on ``load_date`` that cut an extract into the rows before, between and from ascending cutoffs."""
-    before = [F.lit(False), *[F.col("load_date") < cutoff for cutoff in cutoffs], F.lit(True)]
+    day = F.col("load_date")
+    before = [F.lit(False), *[day.isNull() | (day < cutoff) for cutoff in cutoffs], F.lit(True)]
     return [~before_start & before_end for before_start, before_end in pairwise(before)]
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from dealmart.definitions import definition
 from dealmart.operators import flows, graph
-from dealmart.reports.queries import handoff_network_rank, stage_win_probability
+from dealmart.reports.queries import expected_value_by_owner, handoff_network_rank, stage_win_probability
 from tests.comparison import run_sql
 from tests.helpers import frame
 
@@ -88,6 +88,18 @@ def test_win_probability_is_the_limit_of_ever_more_moves(request, spark, data):
     assert {stage: row for stage, *row in stage_win_probability(spark, folder).collect()} == expected
 
 
+def test_expected_value_weights_each_open_deal_by_its_stage(spark, awkward_dir):
+    chances = dict(stage_win_probability(spark, awkward_dir).select("stage_id", "win_probability").collect())
+    owners = {}
+    for deal in run_sql(definition("valued_deals"), awkward_dir).to_pylist():
+        if deal["status"] == "open":
+            amount = deal["amount"] or 0
+            row = [1, deal["amount"] is not None, amount, amount * chances.get(deal["stage_id"], 0)]
+            owners.setdefault(deal["owner_id"], []).append(row)
+    expected = {owner: pytest.approx([*map(sum, zip(*rows))]) for owner, rows in owners.items()}
+    assert {owner: row for owner, *row in expected_value_by_owner(spark, awkward_dir).collect()} == expected
+
+
 @pytest.mark.parametrize("query", [handoff_network_rank, stage_win_probability])
 def test_no_changes_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -14,7 +14,6 @@ from dealmart.learning import queries
 from dealmart.learning.checkpoints import deal_checkpoints
 from dealmart.learning.deal_predictions import predict_close_times, predict_wins
 from dealmart.models.catalog import Catalog
-from dealmart.models.deal_log import DealLog
 from tests.comparison import run_sql, tuples
 from tests.helpers import at
 from tests.made_up import HANDMADE, write_extracts
@@ -58,8 +57,7 @@ def test_close_time_model_beats_the_median(spark, medium_dir, held_out):
 
 def predictions(spark, folder):
     crm = Catalog.open(spark, folder)
-    log = DealLog.from_changes(crm["stg_deal_changes"], custom=True)
-    checkpoints = deal_checkpoints(log, crm["stg_activities"], at("2024-01-01"))
+    checkpoints = deal_checkpoints(crm.custom_log, crm["stg_activities"], at("2024-01-01"))
     return [[row[-1] for row in tuples(predict(checkpoints))] for predict in (predict_wins, predict_close_times)]
 
 

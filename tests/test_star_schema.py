@@ -84,6 +84,15 @@ def test_activity_fact(crm, named):
     ]
 
 
+def test_the_current_profile_can_match_at_any_time(crm, named):
+    activities = crm.build("fact_activities", current_always=True).where("user_id = 1")
+    shown = activities.select("user_total_activity_count", "activity_id", "user_snapshot_sk")
+    assert sorted(named(shown)) == [(1, 1, "U1"), (2, 1, "U2"), (3, 2, "U1"), (4, 2, "U2"), (5, 2, "U2")]
+    changes = crm.build("fact_deals", current_always=True).where("user_id_event IS NOT NULL")
+    shown = changes.select("deal_snapshot_sk", "user_snapshot_sk", "changed_users_count")
+    assert sorted(named(shown)) == [("D2", "U1", 1), ("D2", "U2", 1), ("D4", "U3", 2)]
+
+
 def test_outcomes_follow_the_chosen_won_stage(spark, handmade_dir, crm):
     def outcomes(catalog):
         return tuples(deal_outcomes(catalog.deal_log).select("deal_id", "status", "closed_at"))
