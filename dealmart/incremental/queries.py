@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealmart.concurrency import together
 from dealmart.incremental import deal_ledger, facts, histories

@@ -23,7 +23,7 @@ _PATTERN_PRIOR = 200
 def forecast_volume(activities: DataFrame, activity_types: DataFrame, start: date, days: int) -> DataFrame:
     """For each known type used before ``start`` and each of ``days`` days from then, the expected activities.
 
-    ``forecast`` is learned only from the time before ``start``. For judging it, ``actual`` is what came and
+    ``forecast`` is learned only from the time before ``start``. For comparison, ``actual`` is what came and
     ``baseline`` the plain daily mean of the last four weeks.
     """
     offset, rows = F.col("offset"), F.col("count")

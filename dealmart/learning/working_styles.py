@@ -36,7 +36,8 @@ def activity_mixes(activities: DataFrame, activity_types: DataFrame, min_activit
         .agg(F.sum("count").alias("activities"), by_place.alias("counts"))
         .where(F.col("activities") >= min_activities)
     )
-    mix = F.transform(F.sequence(F.lit(1), "places"), lambda place: or_zero(F.col("counts")[place]) / F.col("activities"))
+    every_place = F.sequence(F.lit(1), "places")
+    mix = F.transform(every_place, lambda place: or_zero(F.col("counts")[place]) / F.col("activities"))
     return users.select("user_id", "activities", mix.alias("mix"))
 
 

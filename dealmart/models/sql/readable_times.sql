@@ -2,7 +2,8 @@
 WITH shaped AS (
     SELECT text,
         CASE
-            WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:[0-5]\d)?)?') THEN 'iso'
+            WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:[0-5]\d)?)?')
+                THEN 'iso'
             WHEN regexp_full_match(text, '\d{9,10}') THEN 'epoch'
             WHEN regexp_full_match(text, '\d{8}|\d{14}') THEN 'compact'
             WHEN regexp_full_match(text, '\d\d?(/\d\d?/| [A-Za-z]{3} )\d{4}( \d\d:\d\d:\d\d)?') THEN 'day_first'

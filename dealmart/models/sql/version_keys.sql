@@ -2,7 +2,8 @@
 -- microseconds with that result as the seed. The five large numbers are the primes of the published algorithm.
 WITH RECURSIVE hashing(id, valid_from, words, hash) AS (
     SELECT id, valid_from, [id, epoch_us(valid_from)], 42::UHUGEINT
-    FROM (SELECT user_id, modified_at FROM stg_users UNION SELECT deal_id, change_time FROM stg_deal_changes) v(id, valid_from)
+    FROM (SELECT user_id, modified_at FROM stg_users UNION SELECT deal_id, change_time
+        FROM stg_deal_changes) v(id, valid_from)
     WHERE id IS NOT NULL AND valid_from IS NOT NULL
     UNION ALL
     SELECT id, valid_from, words[2:], xor(f, f >> 32)

@@ -61,7 +61,10 @@ def compact_users(users: DataFrame) -> DataFrame:
     compared = runs.measure(old_name=previous("user_name"), old_email=previous("email")).rows()
     new_name, new_email = differs("user_name", "old_name"), differs("email", "old_email")
     changed = (
-        F.when(F.col("run_no") == 1, "first").when(new_name & new_email, "both").when(new_name, "name").otherwise("email")
+        F.when(F.col("run_no") == 1, "first")
+        .when(new_name & new_email, "both")
+        .when(new_name, "name")
+        .otherwise("email")
     )
     return compared.select(
         "user_id",

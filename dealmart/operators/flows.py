@@ -41,7 +41,8 @@ def settle_flows(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -
     settled = settle_blocks(nodes.withColumn("value", F.col("base").cast("double")))
     while blocks > 1:
         sent = lookup_join(links.where(~is_inner), settled.select(F.col("node").alias("source"), "value"), ["source"])
-        inflows = sent.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("value")).alias("inflow"))
+        inflow = F.sum(F.col("share") * F.col("value")).alias("inflow")
+        inflows = sent.groupBy(F.col("target").alias("node")).agg(inflow)
         fed = settled.join(inflows, "node", "left").withColumns(
             {"before": F.col("value"), "value": F.col("base") + F.coalesce("inflow", F.lit(0.0))}
         )

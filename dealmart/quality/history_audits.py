@@ -47,14 +47,15 @@ def log_anomalies(log: DealLog) -> DataFrame:
     """One row per deal and plausibility rule that its changes break, with the number of ``findings``."""
     time = F.col("valid_from")
     # Version order puts the values that one field got in one second side by side, ascending.
-    contradicts = (time == F.col("time_before")) & any_of(F.col(name) != F.col(f"{name}_before") for name in EVENT_COLUMNS)
-    conflict = F.when(contradicts, F.struct(time, "field_key"))
+    another_value = any_of(F.col(name) != F.col(f"{name}_before") for name in EVENT_COLUMNS)
+    conflict = F.when((time == F.col("time_before")) & another_value, F.struct(time, "field_key"))
     changes = log.timeline().measure(
         first_created_at=overall(F.min, "add_time_event"),
         first_lost_at=overall(F.min, F.when(F.isnotnull("lost_reason_id_event"), time)),
         time_before=previous(time),
         **{f"{name}_before": previous(name) for name in EVENT_COLUMNS},
     )
+    # Two distinct counts would triple the rows, so these are first reduced to the few that differ.
     deals = (
         changes.rows()
         .groupBy("deal_id", "add_time_event", conflict.alias("conflict"))

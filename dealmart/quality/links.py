@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.functions.columns import flag, sum_where
 from dealmart.models.catalog import Catalog
 from dealmart.operators.hot_keys import HotKeys
 from dealmart.operators.joins import salted_join
-from dealmart.operators.reshape import literal_rows, stack
+from dealmart.operators.reshape import stack
 
 # The column that is meant to identify a row of each staging model.
 ID_COLUMNS = {
@@ -49,66 +49,61 @@ def orphan_activities(activities: DataFrame, stg_users: DataFrame, stg_deal_chan
     return checked.where((F.col("user_link") != "ok") | (F.col("deal_link") != "ok"))
 
 
+class _Link(NamedTuple):
+    """The column that a link matches by, and what else a row with a known value needs to find a version."""
+
+    column: str
+    has_version: Column | bool = True
+
+
 def link_coverage(tables: Catalog) -> DataFrame:
     """For each link from a fact to a dimension, how many source rows find their partner and why others do not."""
-    activities, changes = tables["stg_activities"], tables.deal_log.events
-    activity_links = {"activity_user": "user_id", "activity_type": "activity_type_label"}
-    change_links = {
-        "change_field": "field_key",
-        "change_owner": "user_id_event",
-        "change_stage": "stage_id_event",
-        "change_reason": "lost_reason_id_event",
+    changes = tables.deal_log.events
+    activities = tables["stg_activities"].select("deal_id", "user_id", "activity_type_label", "activity_timestamp")
+    deals = changes.groupBy("deal_id").agg(F.min("valid_from").alias("deal_id_known"))
+    activities = salted_join(activities, deals, ["deal_id"])
+    activities = _mark_known(activities, "user_id", tables["dim_users"], "user_id")
+    activities = _mark_known(activities, "activity_type_label", tables["dim_activity_types"], "activity_type_key")
+    changes = _mark_known(changes, "field_key", tables["dim_fields"], "field_key")
+    changes = _mark_known(changes, "user_id_event", tables["dim_users"], "user_id")
+    changes = _mark_known(changes, "stage_id_event", tables["dim_stages"], "stage_id")
+    changes = _mark_known(changes, "lost_reason_id_event", tables["dim_lost_reasons"], "reason_id")
+    # Versions leave no gaps. A deal has one from the time it is first known, and a known user at any time.
+    activity_links = {
+        "activity_deal": _Link("deal_id", F.col("activity_timestamp") >= F.col("deal_id_known")),
+        "activity_user": _Link("user_id", F.isnotnull("activity_timestamp")),
+        "activity_type": _Link("activity_type_label"),
     }
-    partners = {
-        "activity_user": tables["dim_users"].select("user_id"),
-        "activity_type": tables["dim_activity_types"].select("activity_type_key"),
-        "change_field": tables["dim_fields"].select("field_key"),
-        "change_owner": tables["dim_users"].select("user_id"),
-        "change_stage": tables["dim_stages"].select("stage_id"),
-        "change_reason": tables["dim_lost_reasons"].select("reason_id"),
+    change_links = {
+        "change_field": _Link("field_key"),
+        "change_owner": _Link("user_id_event"),
+        "change_stage": _Link("stage_id_event"),
+        "change_reason": _Link("lost_reason_id_event"),
     }
-    # A known user has a version at any time, so that link fails only for want of a time.
-    untimed = (F.col("link") == "activity_user") & F.isnull("activity_timestamp")
-    uses = stack([_link_values(activities, activity_links, ~untimed), _link_values(changes, change_links, F.lit(True))])
-    known = stack(
-        ids.select(F.lit(link).alias("link"), ids[0].cast("string").alias("value"), F.lit(True).alias("known"))
-        for link, ids in partners.items()
-    )
-    # Uses and partners meet in one aggregation per value, which no skew can upset.
-    by_value = (
-        stack([uses, known])
-        .groupBy("link", "value")
-        .agg(F.count("timely").alias("rows"), F.count_if("timely").alias("timely_rows"), F.max("known").alias("known"))
-    )
-    every_link = literal_rows(uses.sparkSession, [(link, 0) for link in ("activity_deal", *partners)], "link string, rows bigint")
-    is_known, has_value = F.isnotnull("known") & F.isnotnull("value"), F.isnotnull("value")
-    counts = (
-        stack([by_value, _activity_deal_links(activities, changes), every_link])
-        .groupBy("link")
-        .agg(
-            F.sum("rows").alias("source_rows"),
-            sum_where(~has_value, "rows").alias("no_value"),
-            sum_where(has_value & ~is_known, "rows").alias("unknown_value"),
-            sum_where(is_known, F.col("rows") - F.col("timely_rows")).alias("no_version"),
-            sum_where(is_known, "timely_rows").alias("linked"),
-        )
-    )
-    return counts.withColumn("linked_share", F.try_divide("linked", F.col("source_rows") - F.col("no_value")))
+    return _coverage(activities, activity_links).union(_coverage(changes, change_links))
 
 
-def _link_values(rows: DataFrame, links: Mapping[str, str], timely: Column) -> DataFrame:
-    """One row per source row and link: its ``value`` as text, and whether its time lets it find a version."""
-    pairs = [F.struct(F.lit(link).alias("link"), F.col(name).cast("string").alias("value")) for link, name in links.items()]
-    return rows.select("*", F.inline(F.array(*pairs))).select("link", "value", timely.alias("timely"))
+def _mark_known(rows: DataFrame, column: str, dimension: DataFrame, dimension_column: str) -> DataFrame:
+    """Add ``<column>_known``, which is null unless the dimension has the value."""
+    values = dimension.select(F.col(dimension_column).alias(column), F.lit(True).alias(f"{column}_known"))
+    return lookup_join(rows, values.distinct(), [column])
 
 
-def _activity_deal_links(activities: DataFrame, changes: DataFrame) -> DataFrame:
-    """A deal's versions have no gaps, so an activity finds one exactly if it is due at or after the first."""
-    deals = changes.groupBy("deal_id").agg(F.min("valid_from").alias("first_change_at"))
-    return salted_join(activities.select("deal_id", "activity_timestamp"), deals, ["deal_id"]).select(
-        F.lit("activity_deal").alias("link"),
-        F.col("deal_id").cast("string").alias("value"),
-        F.lit(1).alias("rows"),
-        flag(F.col("activity_timestamp") >= F.col("first_change_at")).alias("timely_rows"),
-        F.when(F.isnotnull("first_change_at"), True).alias("known"),
-    )
+def _coverage(rows: DataFrame, links: Mapping[str, _Link]) -> DataFrame:
+    """Count all links of one source in a single pass."""
+
+    def counts(name: str, link: _Link) -> Column:
+        all_rows, with_value, known = F.count("*"), F.count(link.column), F.count(f"{link.column}_known")
+        linked = F.count_if(F.isnotnull(f"{link.column}_known") & link.has_version)
+        return F.struct(
+            F.lit(name).alias("link"),
+            all_rows.alias("source_rows"),
+            (all_rows - with_value).alias("no_value"),
+            (with_value - known).alias("unknown_value"),
+            (known - linked).alias("no_version"),
+            linked.alias("linked"),
+            F.try_divide(linked, with_value).alias("linked_share"),
+        )
+
+    every_link = F.array(*[counts(name, link) for name, link in links.items()])
+    return rows.agg(every_link.alias("links")).select(F.inline("links"))

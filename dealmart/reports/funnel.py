@@ -101,18 +101,19 @@ def loss_rollup(summaries: DataFrame, lost_reasons: DataFrame) -> DataFrame:
     cells = lost.groupBy("reason_id", "stage_id").agg(
         F.count("*").alias("deals"), F.count("days").alias("dated_deals"), F.sum("days").alias("days")
     )
+    levels = ("reason_category", "reason_id", "stage_id")
     groups = (
         lookup_join(cells, categories, ["reason_id"])
         .fillna({"reason_category": "Unknown"})
-        .rollup("reason_category", "reason_id", "stage_id")
+        .rollup(*levels)
         .agg(
-            (3 - F.bit_count(F.grouping_id())).alias("level"),
+            (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
             F.sum("deals").alias("deals"),
             F.try_divide(F.sum("days"), F.sum("dated_deals")).alias("mean_days"),
         )
     )
     share = F.col("deals") / F.sum("deals").over(Window.partitionBy("level"))
-    return groups.select("level", "reason_category", "reason_id", "stage_id", "deals", share.alias("share"), "mean_days")
+    return groups.select("level", *levels, "deals", share.alias("share"), "mean_days")
 
 
 def open_stock(log: DealLog, first_day: date, last_day: date) -> DataFrame:

@@ -129,7 +129,7 @@ def owner_handoffs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def handoff_network_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Whom the team depends on, judged by where handed-over deals end up."""
+    """Whom the team depends on, going by where handed-over deals end up."""
     return people.handoff_rank(owner_handoffs(spark, folder))
 
 

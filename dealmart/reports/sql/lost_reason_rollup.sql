@@ -1,5 +1,6 @@
 WITH lost AS (
-    SELECT o.lost_reason_id AS reason_id, coalesce(z.stage_id, 0) AS stage_id, o.closed_at::DATE - o.created_at::DATE AS days,
+    SELECT o.lost_reason_id AS reason_id, coalesce(z.stage_id, 0) AS stage_id,
+        o.closed_at::DATE - o.created_at::DATE AS days,
         coalesce((SELECT min(reason_category) FROM dim_lost_reasons r WHERE r.reason_id = o.lost_reason_id), 'Unknown')
             AS reason_category
     FROM deal_outcomes o JOIN closing_versions z USING (deal_id)

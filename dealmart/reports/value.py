@@ -68,7 +68,7 @@ def monthly_waterfall(log: DealLog) -> DataFrame:
 
 
 def expected_value(log: DealLog, stage_chances: DataFrame) -> DataFrame:
-    """Per owner, null for none, the value of their open deals, plain and weighted by each stage's ``win_probability``."""
+    """Per owner, null for none, the value of their open deals, plain and weighted by ``win_probability``."""
     deals = latest_state(log.tracking("owner_id", "amount")).where(F.col("status") == "open")
     by_stage = deals.groupBy("owner_id", "stage_id").agg(
         F.count("*").alias("deals"), F.count("amount").alias("priced"), F.sum(_exact("amount")).alias("value")

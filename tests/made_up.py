@@ -57,7 +57,8 @@ HANDMADE = {
 }
 
 AWKWARD_FILES = {
-    "stages/plain.csv": ["stage_id,stage_name", "007, padded ", '2,"a ""b"", c"', ',""', "", "3", "4,x,y", '5,a"b', '6,"cut'],
+    "stages/plain.csv": ["stage_id,stage_name", "007, padded ", '2,"a ""b"", c"', ',""', ""],
+    "stages/damaged.csv": ["stage_id,stage_name", "3", "4,x,y", '5,a"b', '6,"cut'],
     "stages/turned.csv": ['extra,"stage_name",extra,stage_id', "x,nan,y,1", 'x,back\\,y,"2"', 'x,"a"b,y,3', " "],
     "stages/header_only.csv": ["stage_id,stage_name"],
     "stages/twice.csv": ["stage_id,stage_name,stage_id", "1,a,1"],
@@ -90,7 +91,8 @@ def awkward_tables(seed: int = 1) -> Tables:
 
     def time() -> str | None:
         value = chance.choice(anchors) + timedelta(seconds=chance.choice(steps))
-        layouts = ("%Y-%m-%dT%H:%M:%S",) * 6 + ("%Y-%m-%d %H:%M:%S.5-03:30", "%Y%m%d%H%M%S", "%d %b %Y", "%d/%m/%Y %H:%M:%S")
+        layouts = ("%Y-%m-%dT%H:%M:%S",) * 6
+        layouts += ("%Y-%m-%d %H:%M:%S.5-03:30", "%Y%m%d%H%M%S", "%d %b %Y", "%d/%m/%Y %H:%M:%S")
         return spoiled(value.strftime(chance.choice(layouts)))
 
     def loaded(rows: list[tuple]) -> list[tuple]:
@@ -125,14 +127,17 @@ def awkward_tables(seed: int = 1) -> Tables:
     odd_options += ('[{"id": 1, "label": {"b": [1, 2], "a": true}}, 3, null, "{\\"id\\": 5}", [{"id": 6}], {"ID": 7}]',)
     return {
         "raw_activity_types": HANDMADE["raw_activity_types"]
-        + [("4", None, " Yes", " Call"), (None, "No id", "yes", "fax"), ("2", "A lunch", None, "DÉJEUNER"), ("x", "", "", None)],
+        + [("4", None, " Yes", " Call"), (None, "No id", "yes", "fax")]
+        + [("2", "A lunch", None, "DÉJEUNER"), ("x", "", "", None)],
         "raw_stages": HANDMADE["raw_stages"] + [("01", "Again"), ("3", "  "), ("10", None), ("2147483648", "Too big")],
         "raw_fields": HANDMADE["raw_fields"]
         + [(None, "channel", None, _options("Web", "")), ("24", "lost_reason", "Again", _options("Went Silent"))]
         + [("7", "title", str(number), text) for number, text in enumerate(odd_options)],
         "raw_users": loaded([profile() for _ in range(130)] + [("1", "Ada", None, "2024-01-01")] * 40),
         "raw_deal_changes": loaded([change() for _ in range(1500)] + [("2", "2024-07-01", "stage_id", "3")] * 400),
-        "raw_activity": loaded([activity() for _ in range(700)] + [("5", "call", None, "1", "True", "2024-07-01")] * 200),
+        "raw_activity": loaded(
+            [activity() for _ in range(700)] + [("5", "call", None, "1", "True", "2024-07-01")] * 200
+        ),
         "export_lines": [
             (name, number, line) for name, lines in AWKWARD_FILES.items() for number, line in enumerate(lines, 1)
         ]

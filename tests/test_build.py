@@ -9,7 +9,6 @@ from dealmart.concurrency import for_each
 from dealmart.definitions import definition
 from dealmart.models.catalog import FACTS, MODELS
 from dealmart.plans import build
-from dealmart.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, tuples
 from tests.helpers import Killed, killed_before_publishing
 from tests.made_up import HANDMADE, write_exports
@@ -50,6 +49,13 @@ def test_no_model_is_built_unless_all_six_loads_succeed(spark, warehouse, tmp_pa
     assert not MODELS.keys() & set(warehouse.names())
 
 
+def test_a_strict_build_stops_at_unreadable_text(spark, warehouse, tmp_path, capsys):
+    folder = write_exports(tmp_path / "csv", {**HANDMADE, "raw_stages": [("1.0", "Lead")]})
+    assert main(["build", warehouse.root, "--csv", folder, "--strict"], spark) == 1
+    assert "raw_stages.stage_id = '1.0'" in capsys.readouterr().err
+    assert not MODELS.keys() & set(warehouse.names())
+
+
 def test_the_gate_keeps_the_last_good_tables_and_fails_the_command(spark, warehouse, tmp_path, capsys):
     def run(*arguments):
         return main(arguments, spark), capsys.readouterr().out

@@ -52,7 +52,11 @@ def test_age_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
 
 def test_heavy_keys_are_all_found_and_counted_exactly(spark, folder):
     changes, activities = rows_of("stg_deal_changes", folder), rows_of("stg_activities", folder)
-    sources = {"change_deal": (changes, "deal_id"), "activity_deal": (activities, "deal_id"), "activity_user": (activities, "user_id")}
+    sources = {
+        "change_deal": (changes, "deal_id"),
+        "activity_deal": (activities, "deal_id"),
+        "activity_user": (activities, "user_id"),
+    }
     expected = []
     for source, (rows, column) in sources.items():
         counts = Counter(row[column] for row in rows if row[column] is not None)

@@ -74,7 +74,8 @@ def test_point_in_time_join_equals_brute_force(any_session, longest_history):
     def label(key, time):
         if key is None or time is None:
             return None
-        return next((v for k, start, end, v in versions if k == key and start <= time and (not end or time < end)), None)
+        holding = (v for k, start, end, v in versions if k == key and start <= time and (not end or time < end))
+        return next(holding, None)
 
     joined = point_in_time_join(frame(any_session, facts, FACTS), frame(any_session, versions, VERSIONS), "key", "time")
     assert_same_rows(joined, frame(any_session, [(*fact, label(*fact)) for fact in facts], f"{FACTS}, label int"))

@@ -79,7 +79,8 @@ def test_nothing_after_the_learning_period_or_a_checkpoint_is_used(spark, tmp_pa
         for field in ("deal_value", "channel", chance.choice(["stage_id", "lost_reason"])):
             happen(future, 214 if deal < 60 else 21.5, field, chance.choice([3, 10]))
     both = {name: past[name] + future[name] for name in past}
-    without, with_future = (predictions(spark, write_extracts(tmp_path_factory.mktemp("deals"), t)) for t in (past, both))
+    without = predictions(spark, write_extracts(tmp_path_factory.mktemp("past"), past))
+    with_future = predictions(spark, write_extracts(tmp_path_factory.mktemp("both"), both))
     assert np.ptp(without, axis=1).all()
     np.testing.assert_allclose(with_future, without, rtol=1e-6)
 
@@ -96,7 +97,8 @@ def test_one_example_teaches_its_duration_but_no_odds(spark, tmp_path):
 
 def known_activities(folder):
     codes = set(run_sql(definition("dim_activity_types"), folder)["activity_type_key"].to_pylist()) - {None}
-    return [row for row in run_sql(definition("stg_activities"), folder).to_pylist() if row["activity_type_label"] in codes]
+    staged = run_sql(definition("stg_activities"), folder).to_pylist()
+    return [row for row in staged if row["activity_type_label"] in codes]
 
 
 def test_segments_are_tight_and_stable(spark, medium_dir):
@@ -139,10 +141,13 @@ def test_the_forecast_beats_the_recent_mean(spark, medium_dir):
 def test_the_forecast_repeats_a_steady_week_whatever_comes_later(spark, tmp_path):
     mondays = [(date(2024, 11, 4) - timedelta(weeks=week)).isoformat() for week in range(1, 9)]
     work = [("1", "call", "1", "1", "True", day) for day in mondays * 3 + ["2024-11-04", "2024-11-05"] * 50]
-    found = tuples(queries.activity_volume_forecast(spark, write_extracts(tmp_path, {**HANDMADE, "raw_activity": work})))
+    folder = write_extracts(tmp_path, {**HANDMADE, "raw_activity": work})
+    found = tuples(queries.activity_volume_forecast(spark, folder))
     assert [row[4] for row in found] == pytest.approx([3, 0, 0, 0, 0, 0, 0] * 4)
 
 
-@pytest.mark.parametrize("query", [queries.deal_win_model, queries.rep_activity_segments, queries.activity_volume_forecast])
+@pytest.mark.parametrize(
+    "query", [queries.deal_win_model, queries.rep_activity_segments, queries.activity_volume_forecast]
+)
 def test_no_data_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -27,7 +27,8 @@ def test_files_in_name_order_hold_one_total_order(spark, tmp_path):
     stored = [key for file in files for key in pq.read_table(file)["key"].to_pylist()]
     assert len(files) > 1
     assert [(key,) for key in stored] == tuples(rows)
-    assert tuples(number_stored_rows(spark.read.parquet(str(tmp_path / "sorted")), "number")) == list(enumerate(stored, 1))
+    numbered = number_stored_rows(spark.read.parquet(str(tmp_path / "sorted")), "number")
+    assert tuples(numbered) == list(enumerate(stored, 1))
 
 
 def test_a_total_order_spreads_equal_rows(spark):
@@ -43,7 +44,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 def test_quantiles_are_exact(any_session):
     chance = random.Random(5)
-    histogram = [(chance.choice([1, 1, 1, 2, 3]), chance.randrange(-50, 500), chance.randrange(1, 9)) for _ in range(300)]
+    keys = chance.choices([1, 1, 1, 2, 3], k=300)
+    histogram = [(key, chance.randrange(-50, 500), chance.randrange(1, 9)) for key in keys]
     histogram += [(1, None, 1000), (4, None, 3), *[(5, value, 1) for value in range(10)]]
     shares = (Fraction(1, 2), Fraction(9, 10))
     expected = []
@@ -70,7 +72,8 @@ def test_sessions_join_at_exactly_the_gap_and_swallow_what_they_span(any_session
 
 def test_counts_over_a_span_equal_brute_force(any_session):
     chance = random.Random(6)
-    anchors, events = ([(chance.choice([1, 1, 1, 2, 3]), second(chance.randrange(600))) for _ in range(250)] for _ in "ae")
+    rows = [(key, second(chance.randrange(600))) for key in chance.choices([1, 1, 1, 2, 3], k=500)]
+    anchors, events = rows[:250], rows[250:]
     within = timedelta(seconds=7)
     expected = []
     for key, time in sorted(set(anchors)):

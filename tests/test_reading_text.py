@@ -29,7 +29,8 @@ def evaluate(spark, values, expression):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_integers_are_signed_ascii_digits_that_fit(spark, ansi):
-    readable = {"7": 7, " 007 ": 7, "+7": 7, "-0": 0, "0" * 30 + "1": 1, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    readable = {"7": 7, " 007 ": 7, "+7": 7, "-0": 0, "0" * 30 + "1": 1}
+    readable |= {str(limit): limit for limit in (2**63 - 1, -(2**63))}
     unreadable = [None, "", " ", "7.0", "1e3", "#7", "nan", "\t7", "7\n", "7 7", "+", "--7", "٧", str(2**63)]
     expected = readable | dict.fromkeys(unreadable)
     with setting(spark, "spark.sql.ansi.enabled", ansi):
@@ -76,7 +77,8 @@ FIXED_FORMATS = {
 NO_FIXED_FORMAT = [
     *["", "nan", "now", "epoch", "2024", "202407", "06:47:10", "2024-3-9", "2024-03-09T14:05", "2024-03-09Z"],
     *["2023-02-29", "0000-01-01", "2024-03-09T24:00:00", "2024-03-09T23:59:60", "2024-03-09t14:05:33"],
-    *["2024-03-09T14:05:33+18:01", "2024-03-09T14:05:33+01:60", "2024-03-09T14:05:33.", "2024-03-09T14:05:33.1234567890"],
+    *["2024-03-09T14:05:33+18:01", "2024-03-09T14:05:33+01:60"],
+    *["2024-03-09T14:05:33.", "2024-03-09T14:05:33.1234567890"],
     *["2024-03-09\n", "\t2024-03-09", "2024-03-09  14:05:33", "20241301", "20240309250000", "17218036300"],
     *["13/13/2024", "0/3/2024", "9/3/24", "9 March 2024", "9 Foo 2024", "9/Mar/2024", "9 3 2024"],
 ]
@@ -86,7 +88,8 @@ def test_times_in_the_fixed_formats(any_session):
     parsed = texts(any_session, [*FIXED_FORMATS, *NO_FIXED_FORMAT]).withColumn("time", read_timestamp("text"))
     rows = parsed.select("text", timestamp_format("text", "time"), "time").collect()
     expected = {text: (name, at(time)) for text, (name, time) in FIXED_FORMATS.items()}
-    assert {text: (name, time) for text, name, time in rows} == expected | dict.fromkeys(NO_FIXED_FORMAT, ("unreadable", None))
+    expected |= dict.fromkeys(NO_FIXED_FORMAT, ("unreadable", None))
+    assert {text: (name, time) for text, name, time in rows} == expected
 
 
 FREE_FORM = {
@@ -114,14 +117,16 @@ FREE_FORM = {
 }
 NO_TIME = [
     *[None, "", "soon", "n/a", "Monday", "09:15:44", "9 March", "13/13/2024", "30 Feb 2024", "0000-00-00 00:00:00"],
-    *["2023-11-05T25:10:00", "9 Mar 2024 13 pm", "9 Mar 2024 14:65", "9 Mar 2024 14:05 IST", "March 2024 14:05", "202413"],
+    *["2023-11-05T25:10:00", "9 Mar 2024 13 pm", "9 Mar 2024 14:65", "9 Mar 2024 14:05 IST"],
+    *["March 2024 14:05", "202413"],
 ]
 
 
 def test_free_form_times(any_session):
     rows = with_free_form_time(texts(any_session, [*FREE_FORM, *NO_TIME]), "text", "time", "precision").collect()
     expected = {text: (at(time), precision) for text, (time, precision) in FREE_FORM.items()}
-    assert {text: (time, precision) for text, time, precision in rows} == expected | dict.fromkeys(NO_TIME, (None, None))
+    expected |= dict.fromkeys(NO_TIME, (None, None))
+    assert {text: (time, precision) for text, time, precision in rows} == expected
 
 
 def test_time_arithmetic_ignores_the_session_zone(any_session):
@@ -145,7 +150,8 @@ def test_json_options(spark):
         '[{"id": "1", "label": "Soir\\u00e9e "}, {"id": "1", "label": ""}]': [("1", "Soirée "), ("1", None)],
         '[{"id": 1, "label": {"b": [1, 2]}}, {"id": null, "Label": "x"}]': [("1", '{"b":[1,2]}'), (None, None)],
         ' [3, null, "{\\"id\\": 5}", [{"id": 6}]] ': nothing * 4,
-        **dict.fromkeys([None, "", "nan", "[]", '{"id": "1"}', '[{"id": "1"', '[{"id": "1"}] x', "[{'id': 1}]"], nothing),
+        **dict.fromkeys([None, "", "nan", "[]", '{"id": "1"}'], nothing),
+        **dict.fromkeys(['[{"id": "1"', '[{"id": "1"}] x', "[{'id': 1}]"], nothing),
     }
     rows = texts(spark, expected).selectExpr("text", "text AS options")
     found = {}
