@@ -33,7 +33,7 @@ def fact_activities(
 
     The activities are shuffled twice: by deal to find the deal version, and by user for all the rest.
     """
-    linked = link_deal_versions(link_activity_types(activities, activity_types), log)
+    linked = link_activity_types(link_deal_versions(activities.drop("source_system"), log), activity_types)
     if current_always:
         matched = match_then_and_now(materialize(linked), users, "user_id", "activity_timestamp")
         order = ["activity_timestamp", *ACTIVITY_TIEBREAK, "user_valid_from"]
@@ -47,14 +47,8 @@ def fact_activities(
 def link_activity_types(activities: DataFrame, activity_types: DataFrame) -> DataFrame:
     """Replace each staged activity's label by its ``activity_type_id``, once for each type with that code."""
     codes = activity_types.select(F.col("activity_type_key").alias("activity_type_label"), "activity_type_id")
-    return lookup_join(activities, codes, ["activity_type_label"]).select(
-        "activity_id",
-        "deal_id",
-        "user_id",
-        or_zero("activity_type_id").alias("activity_type_id"),
-        "is_done",
-        "activity_timestamp",
-    )
+    typed = lookup_join(activities, codes, ["activity_type_label"])
+    return typed.fillna({"activity_type_id": 0}).drop("activity_type_label")
 
 
 def link_deal_versions(activities: DataFrame, log: DealLog) -> DataFrame:

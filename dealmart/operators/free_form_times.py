@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.functions.columns import ColumnOrName, or_zero
+from dealmart.functions.columns import ColumnOrName, computed_once, or_zero
 from dealmart.functions.timestamps import from_unix_seconds, month_number
 
 # Zone abbreviations and their hours east of UTC. Ambiguous ones such as IST are left out.
@@ -60,8 +60,9 @@ def with_free_form_time(rows: DataFrame, text: ColumnOrName, time: str, precisio
     clock = F.struct(*[F.regexp_extract("_tidy", _CLOCK, no).alias(part) for no, part in enumerate(_CLOCK_PARTS, 1)])
     unix_seconds = F.regexp_extract("_tidy", _UNIX_TIME, 1).try_cast("bigint")
     parts = (
-        rows.withColumn("_tidy", F.trim(F.regexp_replace(tidy, r"[\s  ]+", " ")))
-        .withColumns({"_clock": clock, "_date": _date_parts(F.col("_tidy")), "_unix": unix_seconds})
+        rows.withColumn("_tidy", F.trim(F.regexp_replace(tidy, r"[\s\h]+", " ")))
+        .withColumn("_clock", computed_once(clock))
+        .withColumns({"_date": computed_once(_date_parts(F.col("_tidy"))), "_unix": unix_seconds})
         .withColumn(time, F.coalesce(from_unix_seconds(F.col("_unix")), _utc_time(F.col("_date"), F.col("_clock"))))
     )
     finest = (

@@ -16,14 +16,18 @@ from dealmart.session import hot_key_min_rows
 _SAMPLED_ROWS_AT_THRESHOLD = 512
 # Slices are smaller than an average shuffle partition, so that two landing together do no harm.
 _SLICES_PER_PARTITION = 4
+# However few the cores, one task should get neither more of the rows nor more rows than this for one key.
+_MAX_UNSPLIT_SHARE = 1 / 8
+_MAX_UNSPLIT_ROWS = 10_000_000
 
 
 class HotKeys:
-    """The values of ``keys`` that alone outweigh an average shuffle partition of the given frames.
+    """The values of ``keys`` in the given frames that would hold up a stage.
 
-    They are looked for on first use, in a sample of the key columns. There cannot be more of them
-    than shuffle partitions. Operators use them only to choose how rows are spread, so a key that
-    the sample misjudges costs time and never changes a result.
+    Such a key outweighs an average shuffle partition, so there are fewer of them than partitions, and
+    it has more rows than fall to one core. They are looked for on first use, in a sample of the key
+    columns. Operators use them only to choose how rows are spread, so a key that the sample gets
+    wrong costs time and never changes a result.
     """
 
     def __init__(self, keys: Sequence[str], *frames: DataFrame):
@@ -53,9 +57,10 @@ class HotKeys:
         # Keys that take less than a byte per row of the smallest hot key are not worth a job.
         if estimated_bytes(self._key_rows) < min_rows:
             return {}
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
         fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / min_rows)
-        largest = dict(
+        largest = (
             self._key_rows.sample(fraction, seed=0)
             .select(self._fingerprint().alias("key"))
             .rollup("key")
@@ -64,5 +69,8 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(partitions + 1)
         )
-        fair_share = max(min_rows * fraction, largest.pop(None, 0) / partitions)
-        return {key: count / fair_share for key, count in largest.items() if count > fair_share}
+        rows = {key: count / fraction for key, count in largest}
+        total = rows.pop(None, 0)
+        fair_share = max(min_rows, total / partitions)
+        limit = max(fair_share, min(total / cores, total * _MAX_UNSPLIT_SHARE, _MAX_UNSPLIT_ROWS))
+        return {key: count / fair_share for key, count in rows.items() if count > limit}

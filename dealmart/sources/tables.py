@@ -94,6 +94,12 @@ class Table:
         kept = [folder for folder in current.folders if self._month_of(folder) not in months]
         self._store(rows, current, kept, marks)
 
+    def compact(self) -> None:
+        """Rewrite the table into few, large files if many writes have left it in pieces."""
+        folders = self.version().folders
+        if len(folders) > len({folder.partition("/")[2] for folder in folders}):
+            self.replace(self.read() if self.filed_by else self.read().hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, to be cleared once no job reads or writes them."""
         used = {folder.partition("/")[0] for folder in self.version().folders}

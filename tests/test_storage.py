@@ -68,6 +68,18 @@ def test_months_are_read_and_replaced_separately(spark, warehouse):
     assert table.read(set()).collect() == []
 
 
+@pytest.mark.parametrize("filed_by", [None, "time"])
+def test_compaction_keeps_rows_and_marks(spark, warehouse, filed_by):
+    table = warehouse.table("events", filed_by)
+    for number in range(3):
+        table.append(frame(spark, [(number, at("2024-01-01"))], "id int, time timestamp_ntz"), {"batch": number})
+    rows = tuples(table.read())
+    for _ in range(2):
+        table.compact()
+    assert (tuples(table.read()), len(table.read().inputFiles())) == (rows, 1)
+    assert (table.version().number, table.version().marks) == (4, {"batch": 2})
+
+
 def test_tables_are_readable_by_name(spark, warehouse):
     with pytest.raises(FileNotFoundError, match="dim_numbers"):
         warehouse.read("dim_numbers")
