@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from dealmart.models.catalog import MODELS, Catalog
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         return arguments.run(spark or start_session(arguments.master), arguments) or 0
-    except (FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
         print(f"dealmart: {problem}", file=sys.stderr)
         return 1
 

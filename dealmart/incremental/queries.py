@@ -37,13 +37,13 @@ class _Load:
     batch: Batch
 
     def users(self) -> DataFrame:
-        return materialize(staging.stg_users(self.raw["raw_users"].where(self.loaded)))
+        return materialize(staging.stg_users(self.raw.dated("raw_users").where(self.loaded)))
 
     def activities(self) -> DataFrame:
-        return materialize(staging.stg_activities(self.raw["raw_activity"].where(self.loaded)))
+        return materialize(staging.stg_activities(self.raw.dated("raw_activity").where(self.loaded)))
 
     def changes(self) -> DealLog:
-        staged = staging.stg_deal_changes(self.raw["raw_deal_changes"].where(self.loaded))
+        staged = staging.stg_deal_changes(self.raw.dated("raw_deal_changes").where(self.loaded))
         return DealLog.from_history(materialize(DealLog.from_changes(staged).events))
 
 

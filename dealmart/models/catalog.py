@@ -79,6 +79,12 @@ class Catalog:
             self._frames[name] = self.build(name) if name in MODELS and name not in self._stored else self._read(name)
         return self._frames[name]
 
+    def dated(self, name: str) -> DataFrame:
+        """A raw table for a job that needs to know on which ``load_date`` each row came."""
+        if "load_date" not in self[name].columns:
+            raise ValueError(f"{name} has no load_date here; this job needs the dated Parquet extracts")
+        return self[name]
+
     def written(self, name: str) -> DataFrame:
         """A scan of a table, for reading it repeatedly. If it is not stored, it is materialized first."""
         return self[name] if name in self._stored else materialize(self[name])

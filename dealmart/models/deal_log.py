@@ -43,11 +43,6 @@ def placed_changes(stg_deal_changes: DataFrame) -> DataFrame:
     return require_values(stg_deal_changes.where(F.isnotnull("deal_id")), "change_time")
 
 
-def deal_status(stage_id: ColumnOrName, lost_reason_id: ColumnOrName, won_stage: int = WON_STAGE) -> Column:
-    """``lost``, ``won`` or ``open``. A reason is never cleared, so a loss is final; a win can be undone."""
-    return F.when(F.isnotnull(lost_reason_id), "lost").when(column(stage_id) == won_stage, "won").otherwise("open")
-
-
 @dataclass(frozen=True)
 class DealLog:
     """One row per change of a deal in ``events``, with ``LOG_COLUMNS``; at most one event column is set.
@@ -112,7 +107,9 @@ class DealLog:
         return version_timeline(rows, self.hot_deals)
 
     def status(self, stage_id: ColumnOrName = "stage_id", lost_reason_id: ColumnOrName = "lost_reason_id") -> Column:
-        return deal_status(stage_id, lost_reason_id, self.won_stage)
+        """``lost``, ``won`` or ``open``. A reason is never cleared, so a loss is final; a win can be undone."""
+        is_won = column(stage_id) == self.won_stage
+        return F.when(F.isnotnull(lost_reason_id), "lost").when(is_won, "won").otherwise("open")
 
 
 def version_timeline(events: DataFrame, hot: HotKeys | None = None) -> Timeline:

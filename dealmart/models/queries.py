@@ -9,9 +9,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealmart.models import change_log, deal_state, user_profiles
 from dealmart.models.catalog import Catalog
+from dealmart.operators.history import with_recency
 from dealmart.operators.ordering import number_stored_rows, total_order
 from dealmart.sources.warehouse import Warehouse
 
@@ -162,6 +164,11 @@ def deal_stage_stays(spark: SparkSession, folder: str) -> DataFrame:
     return deal_state.deal_stage_stays(Catalog.open(spark, folder).deal_log)
 
 
+def recent_deal_changes(spark: SparkSession, folder: str, limit: int = 3) -> DataFrame:
+    """The last few changes of every deal, numbered from the newest, to show what has just happened to it."""
+    return with_recency(Catalog.open(spark, folder).deal_log.timeline()).where(F.col("recency") <= limit)
+
+
 def change_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
     """The audit log for people: old and new value of each change, with names and labels."""
     crm = Catalog.open(spark, folder)

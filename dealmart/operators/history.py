@@ -26,6 +26,12 @@ def scd2(versions: Timeline, key_column: str) -> DataFrame:
     )
 
 
+def with_recency(versions: Timeline) -> DataFrame:
+    """Number each key's versions newest first as ``recency``, 1 being the current one, without a second sort."""
+    counted = versions.measure(recency=position(), key_versions=overall(F.sum, F.lit(1))).rows()
+    return counted.withColumn("recency", F.col("key_versions") - F.col("recency") + 1).drop("key_versions")
+
+
 def in_force(at: ColumnOrName, valid_from: str = "valid_from", valid_to: str = "valid_to") -> Column:
     """Whether a version holds at the given time. A null end is open."""
     at = column(at)

@@ -16,7 +16,7 @@ from dealmart.session import hot_key_min_rows
 _SAMPLED_ROWS_AT_THRESHOLD = 512
 # Slices are smaller than an average shuffle partition, so that two landing together do no harm.
 _SLICES_PER_PARTITION = 4
-# However few the cores, one task should get neither more of the rows nor more rows than this for one key.
+# Even with very few cores, a key is split beyond this share of all rows or this many rows.
 _MAX_UNSPLIT_SHARE = 1 / 8
 _MAX_UNSPLIT_ROWS = 10_000_000
 

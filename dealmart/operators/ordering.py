@@ -43,8 +43,8 @@ def number_stored_rows(scan: DataFrame, name: str) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies a limit on ``row_number`` in every input partition before the shuffle, so a group's
-    task receives only the leaders of each partition.
+    Spark applies such a limit, up to 1,000 by default, in every input partition before the shuffle. So
+    a group's task receives only the leaders of each partition.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dealmart.functions.columns import or_zero
 from dealmart.operators.history import has_length, in_force
 from dealmart.operators.hot_keys import HotKeys
+from dealmart.operators.reshape import stack
 from dealmart.operators.sizing import row_bytes
 from dealmart.operators.timeline import Timeline, latest
 from dealmart.session import broadcast_max_bytes
@@ -41,12 +42,11 @@ def carry_forward(
     second counts, and of updates tied in time the greatest wins. Facts without a time get nulls. The
     result is the timeline of the facts by ``at`` and ``tiebreak``, so more measures need no shuffle.
     """
-    values = [name for name in updates.columns if name not in (key, "valid_from")]
-    both = facts.withColumn(_IS_FACT, F.lit(True)).unionByName(
-        updates.withColumnRenamed("valid_from", at), allowMissingColumns=True
-    )
-    timeline = Timeline.of(both, [key], [at, _IS_FACT, *values, *tiebreak], hot)
-    return timeline.measure(**{name: latest(name) for name in values}).where(_IS_FACT).drop(_IS_FACT)
+    sent = {name: f"sent_{name}" for name in updates.columns if name not in (key, "valid_from")}
+    both = stack([facts.withColumn(_IS_FACT, F.lit(True)), updates.withColumnsRenamed({"valid_from": at, **sent})])
+    timeline = Timeline.of(both, [key], [at, _IS_FACT, *sent.values(), *tiebreak], hot)
+    filled = timeline.measure(**{name: latest(value) for name, value in sent.items()})
+    return filled.where(_IS_FACT).drop(_IS_FACT, *sent.values())
 
 
 def point_in_time_join(
@@ -68,7 +68,7 @@ def point_in_time_join(
     else:
         facts = materialize(facts) if costly_facts else facts
         keyed = carry_forward(facts.where(F.isnotnull(key)), packed, key, at).rows()
-        joined = keyed.unionByName(facts.where(F.isnull(key)), allowMissingColumns=True)
+        joined = stack([keyed, facts.where(F.isnull(key))])
     return joined.select(*facts.columns, *[F.when(holds, F.col(_VERSION)[name]).alias(name) for name in attributes])
 
 

@@ -90,10 +90,10 @@ def late_change_restatement(spark: SparkSession, folder: str, reported_on: date
     """The activities in a past report whose deal context was changed by audit rows that came after it."""
     crm = Catalog.open(spark, folder)
     loaded, report_time = F.col("load_date") <= reported_on, moment(reported_on)
-    timed = require_values(staging.stg_activities(crm["raw_activity"].where(loaded)), "activity_timestamp")
+    timed = require_values(staging.stg_activities(crm.dated("raw_activity").where(loaded)), "activity_timestamp")
     reported = timed.where(F.col("activity_timestamp") < report_time)
     known, late = (
-        DealLog.from_changes(staging.stg_deal_changes(crm["raw_deal_changes"].where(arrival)))
+        DealLog.from_changes(staging.stg_deal_changes(crm.dated("raw_deal_changes").where(arrival)))
         for arrival in (loaded, ~loaded)
     )
     return history_audits.restated_activities(reported, known, late.where(F.col("valid_from") < report_time))

@@ -69,7 +69,7 @@ def monthly_waterfall(log: DealLog) -> DataFrame:
 
 def expected_value(log: DealLog, stage_chances: DataFrame) -> DataFrame:
     """Per owner, null for none, the value of their open deals, plain and weighted by ``win_probability``."""
-    deals = latest_state(log.tracking("owner_id", "amount")).where(F.col("status") == "open")
+    deals = latest_state(log).where(F.col("status") == "open")
     by_stage = deals.groupBy("owner_id", "stage_id").agg(
         F.count("*").alias("deals"), F.count("amount").alias("priced"), F.sum(_exact("amount")).alias("value")
     )
@@ -90,7 +90,7 @@ def channel_results(log: DealLog, stg_fields: DataFrame) -> DataFrame:
     is_won = F.col("status") == "won"
     won, lost = F.count_if(is_won), F.count_if(F.col("status") == "lost")
     channels = (
-        latest_state(log.tracking("channel", "amount"))
+        latest_state(log)
         .groupBy("channel")
         .agg(
             F.count("*").alias("deals"),

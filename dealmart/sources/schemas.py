@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from dealmart.sources.files import Location
+
 
 @dataclass(frozen=True)
 class RawTable:
@@ -60,9 +62,11 @@ LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan the Parquet extract ``<folder>/<name>.parquet`` of a raw table."""
-    table = RAW_TABLES[name]
+    table, path = RAW_TABLES[name], f"{folder}/{name}.parquet"
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"the extract of {name} is missing: {path}")
     schema = table.schema.add("load_date", DateType()) if table.dated else table.schema
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_periods(cutoffs: Sequence[date]) -> list[Column]:

@@ -125,6 +125,8 @@ def awkward_tables(seed: int = 1) -> Tables:
 
     odd_options = ("", "nan", "[]", '{"id": "1"}', '[{"id": "1"', '[{"id": "1"}] x', "[{'id': '1'}]", '[{"id": "1"}]]')
     odd_options += ('[{"id": 1, "label": {"b": [1, 2], "a": true}}, 3, null, "{\\"id\\": 5}", [{"id": 6}], {"ID": 7}]',)
+    only_values = {"title": "Plain", "add_time": "2024-05-02", "user_id": "2", "lost_reason": "1", "deal_value": "70"}
+    deals_of_one_change = [(str(deal), "2024-05-01", *only) for deal, only in enumerate(only_values.items(), 500)]
     return {
         "raw_activity_types": HANDMADE["raw_activity_types"]
         + [("4", None, " Yes", " Call"), (None, "No id", "yes", "fax")]
@@ -134,7 +136,9 @@ def awkward_tables(seed: int = 1) -> Tables:
         + [(None, "channel", None, _options("Web", "")), ("24", "lost_reason", "Again", _options("Went Silent"))]
         + [("7", "title", str(number), text) for number, text in enumerate(odd_options)],
         "raw_users": loaded([profile() for _ in range(130)] + [("1", "Ada", None, "2024-01-01")] * 40),
-        "raw_deal_changes": loaded([change() for _ in range(1500)] + [("2", "2024-07-01", "stage_id", "3")] * 400),
+        "raw_deal_changes": loaded(
+            [change() for _ in range(1500)] + [("2", "2024-07-01", "stage_id", "3")] * 400 + deals_of_one_change
+        ),
         "raw_activity": loaded(
             [activity() for _ in range(700)] + [("5", "call", None, "1", "True", "2024-07-01")] * 200
         ),

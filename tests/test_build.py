@@ -80,5 +80,10 @@ def test_the_command_line_explains_mistakes(spark, warehouse, handmade_dir, caps
     assert "users.csv" in capsys.readouterr().err
     assert main(["query", "top_stage_paths", handmade_dir, "--set", "top=3"], spark) == 1
     assert "limit" in capsys.readouterr().err
+    assert main(["query", "deal_outcomes", warehouse.root], spark) == 1
+    assert "raw_deal_changes.parquet" in capsys.readouterr().err
+    assert main(["reset", warehouse.root], spark) == 0
+    assert main(["query", "load_lateness_report", warehouse.root], spark) == 1
+    assert "no load_date" in capsys.readouterr().err
     assert main(["list"]) == 0
     assert "monthly_sales_funnel" in capsys.readouterr().out
