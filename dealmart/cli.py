@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -29,6 +30,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in all_queries().items():
             print(f"{name:38}{inspect.getdoc(query).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("dealmart").setLevel(logging.INFO)
     try:
         return arguments.run(spark or start_session(arguments.master), arguments) or 0
     except (AnalysisException, FileNotFoundError, ValueError) as problem:

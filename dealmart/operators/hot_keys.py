@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import cached_property, reduce
@@ -20,6 +21,8 @@ _SLICES_PER_PARTITION = 4
 _MAX_UNSPLIT_SHARE = 1 / 8
 _MAX_UNSPLIT_ROWS = 10_000_000
 
+logger = logging.getLogger(__name__)
+
 
 class HotKeys:
     """The values of ``keys`` in the given frames that would hold up a stage.
@@ -73,4 +76,7 @@ class HotKeys:
         total = rows.pop(None, 0)
         fair_share = max(min_rows, total / partitions)
         limit = max(fair_share, min(total / cores, total * _MAX_UNSPLIT_SHARE, _MAX_UNSPLIT_ROWS))
-        return {key: count / fair_share for key, count in rows.items() if count > limit}
+        loads = {key: count / fair_share for key, count in rows.items() if count > limit}
+        if loads:
+            logger.info("splitting %d hot values of %s", len(loads), ", ".join(self._key_rows.columns))
+        return loads

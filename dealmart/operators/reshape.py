@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from dealmart.functions.columns import computed_once
+from dealmart.functions.columns import any_of, computed_once
 from dealmart.functions.text import empty_to_null
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -29,10 +29,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def require_values(rows: DataFrame, *columns: str) -> DataFrame:
-    """Drop the rows with a null in any of ``columns``, without computing those columns twice."""
-    for name in columns:
-        rows = rows.withColumn(name, computed_once(name)).where(F.isnotnull(name))
-    return rows
+    """Drop the rows with a null in any of ``columns``, without computing those columns twice.
+
+    Later filters on the last column stay above this step. Those on the others still reach the scan.
+    """
+    *others, last = columns
+    value = F.when(~any_of(map(F.isnull, others)), F.col(last)) if others else last
+    return rows.withColumn(last, computed_once(value)).where(F.isnotnull(last))
 
 
 def sparse_pivot(

@@ -24,6 +24,8 @@ from dealmart.sources.scratch import materialize
 # Both are null on the rows of ordinary keys. ``_PLACE`` rises along the order of a slice.
 _SLICE = "timeline_slice"
 _PLACE = "timeline_place"
+_FIRST_PLACE = "timeline_first_place"
+_LAST_PLACE = "timeline_last_place"
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -32,12 +34,16 @@ _THROUGHOUT = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, and how to continue it from one slice into the next."""
+    """A window function, and how to continue it from one slice into the next.
+
+    ``over_rows`` is the function itself. ``summary`` aggregates what a slice passes on, ``over_summaries``
+    turns that into what each slice inherits, and ``with_inherited`` combines a row's own result with it.
+    """
 
     over_rows: Callable[[WindowSpec], Column]
     summary: Callable[[], Column]
     over_summaries: Callable[[Column, WindowSpec], Column]
-    with_inherited: Callable[[Column, Column, WindowSpec], Column]
+    with_inherited: Callable[[Column, Column], Column]
 
 
 def position() -> Measure:
@@ -52,7 +58,7 @@ def running_sum(value: ColumnOrName) -> Measure:
         over_rows=lambda window: F.sum(value).over(window.rowsBetween(*_SO_FAR)),
         summary=lambda: F.sum(value),
         over_summaries=lambda total, window: F.sum(total).over(window.rowsBetween(*_BEFORE)),
-        with_inherited=lambda own, inherited, _: own + or_zero(inherited),
+        with_inherited=lambda own, inherited: own + or_zero(inherited),
     )
 
 
@@ -77,18 +83,18 @@ def greatest_before(value: ColumnOrName) -> Measure:
         over_rows=lambda window: F.max(value).over(window.rowsBetween(*_BEFORE)),
         summary=lambda: F.max(value),
         over_summaries=lambda greatest, window: F.max(greatest).over(window.rowsBetween(*_BEFORE)),
-        with_inherited=lambda own, inherited, _: F.greatest(own, inherited),
+        with_inherited=F.greatest,
     )
 
 
 def previous(value: ColumnOrName) -> Measure:
     """The value on the row before, null on the key's first row."""
-    return _neighbour(value, F.lag, F.max_by)
+    return _neighbour(value, F.lag, F.max_by, _FIRST_PLACE)
 
 
 def following(value: ColumnOrName) -> Measure:
     """The value on the row after, null on the key's last row."""
-    return _neighbour(value, F.lead, F.min_by)
+    return _neighbour(value, F.lead, F.min_by, _LAST_PLACE)
 
 
 def overall(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrName) -> Measure:
@@ -97,7 +103,7 @@ def overall(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrName) ->
         over_rows=lambda window: aggregate(value).over(window.rowsBetween(*_THROUGHOUT)),
         summary=lambda: aggregate(value),
         over_summaries=lambda part, window: aggregate(part).over(window.rowsBetween(*_THROUGHOUT)),
-        with_inherited=lambda own, inherited, _: F.coalesce(inherited, own),
+        with_inherited=lambda own, inherited: F.coalesce(inherited, own),
     )
 
 
@@ -106,20 +112,17 @@ def _last_known(value: ColumnOrName, frame: tuple[int, int]) -> Measure:
         over_rows=lambda window: F.last(value, ignorenulls=True).over(window.rowsBetween(*frame)),
         summary=lambda: F.max_by(value, F.when(F.isnotnull(value), F.col(_PLACE))),
         over_summaries=lambda known, window: F.last(known, ignorenulls=True).over(window.rowsBetween(*_BEFORE)),
-        with_inherited=lambda own, inherited, _: F.coalesce(own, inherited),
+        with_inherited=F.coalesce,
     )
 
 
-def _neighbour(value: ColumnOrName, shift: Callable[..., Column], at_edge: Callable[..., Column]) -> Measure:
-    def with_inherited(own: Column, inherited: Column, window: WindowSpec) -> Column:
-        at_cut = F.isnotnull(_PLACE) & shift(_PLACE).over(window).isNull()
-        return F.when(at_cut, inherited).otherwise(own)
-
+def _neighbour(value: ColumnOrName, shift: Callable, hand_over: Callable, cut: str) -> Measure:
+    """Only the row at a slice's ``cut`` has its neighbour in another slice."""
     return Measure(
         over_rows=lambda window: shift(value).over(window),
-        summary=lambda: at_edge(value, _PLACE),
-        over_summaries=lambda edge, window: shift(edge).over(window),
-        with_inherited=with_inherited,
+        summary=lambda: hand_over(value, _PLACE),
+        over_summaries=lambda handed, window: shift(handed).over(window),
+        with_inherited=lambda own, inherited: F.when(F.col(_PLACE) == F.col(cut), inherited).otherwise(own),
     )
 
 
@@ -163,15 +166,17 @@ class Timeline:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return self.with_columns(**{name: measure.over_rows(window) for name, measure in measures.items()})
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order, _PLACE)
+        own = {f"own_{name}": measure.over_rows(window) for name, measure in measures.items()}
         inherited = self._inheritance(measures)
-        same_slice = [F.col(name).eqNullSafe(F.col(f"heir_{name}")) for name in (*self.keys, _SLICE)]
+        same_key = [F.col(key).eqNullSafe(F.col(f"heir_{key}")) for key in self.keys]
+        same_slice = F.col(_SLICE) == F.col(f"heir_{_SLICE}")
+        # One row per slice and hot key: at most five for each shuffle partition, whatever the data.
+        frame = self.frame.withColumns(own).join(F.broadcast(inherited), [same_slice, *same_key], "left")
         columns = {
-            name: measure.with_inherited(measure.over_rows(window), F.col(f"inherited_{name}"), window)
+            name: measure.with_inherited(F.col(f"own_{name}"), F.col(f"inherited_{name}"))
             for name, measure in measures.items()
         }
-        # One row per slice and hot key: at most five for each shuffle partition, whatever the data.
-        frame = self.frame.join(F.broadcast(inherited), same_slice, "left")
-        return replace(self, frame=frame.withColumns(columns).drop(*inherited.columns))
+        return replace(self, frame=frame.withColumns(columns).drop(*own, *inherited.columns))
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add or replace columns computed from each row alone."""
@@ -193,10 +198,16 @@ class Timeline:
         summaries = (
             self.frame.where(F.isnotnull(_SLICE))
             .groupBy(*self.keys, _SLICE)
-            .agg(*[measure.summary().alias(f"summary_{name}") for name, measure in measures.items()])
+            .agg(
+                F.min(_PLACE).alias(_FIRST_PLACE),
+                F.max(_PLACE).alias(_LAST_PLACE),
+                *[measure.summary().alias(f"summary_{name}") for name, measure in measures.items()],
+            )
         )
         window = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return summaries.select(
+            _FIRST_PLACE,
+            _LAST_PLACE,
             *[F.col(name).alias(f"heir_{name}") for name in (*self.keys, _SLICE)],
             *[
                 measure.over_summaries(F.col(f"summary_{name}"), window).alias(f"inherited_{name}")

@@ -9,6 +9,7 @@ Readers follow the newest such file. A table has one writer at a time, and nothi
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -29,6 +30,8 @@ _MONTH = "month_key"
 
 Marks = Mapping[str, Any]
 
+logger = logging.getLogger(__name__)
+
 
 def month_key(time: ColumnOrName) -> Column:
     """The month in which a table files a time, as a number like 202403."""
@@ -109,6 +112,7 @@ class Table:
     def publish(self, version: Version) -> None:
         """Make a version whose folders are complete visible to readers."""
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
+        logger.info("published version %d of %s", version.number, self.path)
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{number:012d}.json")

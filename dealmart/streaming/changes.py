@@ -106,7 +106,7 @@ def maintain_daily_metrics(
     def publish(all_days: DataFrame, batch: Batch) -> None:
         warehouse.table(DAILY_METRICS).replace(all_days, batch.marks)
 
-    return start_stream(days, warehouse, DAILY_METRICS, publish, every, output_mode="complete")
+    return start_stream(days, warehouse, DAILY_METRICS, publish, every, output_mode="complete", stage=False)
 
 
 def maintain_edit_sessions(
