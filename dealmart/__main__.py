@@ -1,3 +1,5 @@
+"""Runs the command line, as ``python -m dealmart`` or under ``spark-submit``."""
+
 import sys
 
 from dealmart.cli import main

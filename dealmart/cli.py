@@ -21,7 +21,21 @@ from dealmart.queries import all_queries
 from dealmart.session import start_session
 from dealmart.sources.schemas import RAW_TABLES
 from dealmart.sources.warehouse import Warehouse
+from dealmart.streaming import activities, changes
 from dealmart.streaming.files import watch_deliveries
+from dealmart.streaming.runner import watch_extracts
+
+# Each streaming job, and the raw tables whose streams it takes.
+_STREAMS = {
+    "history": (changes.maintain_history, "raw_deal_changes"),
+    "current-state": (changes.maintain_current_state, "raw_deal_changes"),
+    "distinct-changes": (changes.deduplicate, "raw_deal_changes"),
+    "daily-metrics": (changes.maintain_daily_metrics, "raw_deal_changes"),
+    "edit-sessions": (changes.maintain_edit_sessions, "raw_deal_changes"),
+    "enrichment": (activities.enrich_from_warehouse, "raw_activity"),
+    "followups": (activities.maintain_stage_followups, "raw_deal_changes", "raw_activity"),
+}
+_EVERY_HELP = 'keep watching at this interval, such as "5 minutes", instead of stopping once caught up'
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -67,7 +81,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--append", action="store_true", help="add to the stored rows instead of replacing them")
 
     sub = command("ingest", _ingest, "warehouse", "deliveries")
-    sub.add_argument("--every", help='keep watching at this interval, such as "5 minutes"')
+    sub.add_argument("--every", help=_EVERY_HELP)
+
+    sub = command("stream", _stream)
+    sub.add_argument("job", choices=_STREAMS)
+    sub.add_argument("warehouse")
+    sub.add_argument("inbox", help="folder in which Parquet files appear under raw_deal_changes/ and raw_activity/")
+    sub.add_argument("--every", help=_EVERY_HELP)
 
     sub = command("query", _query)
     sub.add_argument("name", choices=all_queries(), metavar="name")
@@ -114,6 +134,13 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     watch_deliveries(arguments.deliveries, Warehouse(spark, arguments.warehouse), arguments.every).awaitTermination()
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Bring a continuously maintained table up to date with the raw rows that have arrived."""
+    start, *names = _STREAMS[arguments.job]
+    arriving = [watch_extracts(spark, f"{arguments.inbox}/{name}", name) for name in names]
+    start(*arriving, Warehouse(spark, arguments.warehouse), arguments.every).awaitTermination()
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     query = all_queries()[arguments.name]

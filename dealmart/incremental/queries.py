@@ -47,10 +47,11 @@ class _Load:
         return DealLog.from_history(materialize(DealLog.from_changes(staged).events))
 
 
-def _merge_loads(raw: Catalog, cutoffs: Sequence[date], merge: Callable[[_Load], Table]) -> DataFrame:
+def _merge_loads(table: Table, raw: Catalog, cutoffs: Sequence[date], merge: Callable[[_Load], None]) -> DataFrame:
     for number, loaded in enumerate(load_periods(cutoffs), 1):
-        with scratch_scope():
-            table = merge(_Load(raw, loaded, Batch(number)))
+        if not Batch(number).is_in(table):
+            with scratch_scope():
+                merge(_Load(raw, loaded, Batch(number)))
     return table.read()
 
 
@@ -58,36 +59,36 @@ def dim_users_incremental_merge(
     spark: SparkSession, folder: str, warehouse_dir: str | None = None, cutoffs: Sequence[date] = PROFILE_CUTOFFS
 ) -> DataFrame:
     """The user history, grown batch by batch, with the last batch that touched each user."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, raw = Warehouse(spark, warehouse_dir), Catalog.open(spark, folder)
 
-    def merge(load: _Load) -> Table:
-        return histories.merge_users(warehouse, load.users(), load.batch)
+    def merge(load: _Load) -> None:
+        histories.merge_users(warehouse, load.users(), load.batch)
 
-    return histories.with_last_batch(_merge_loads(Catalog.open(spark, folder), cutoffs, merge), "user_id")
+    return histories.with_last_batch(_merge_loads(warehouse.table("dim_users"), raw, cutoffs, merge), "user_id")
 
 
 def deal_history_incremental_merge(
     spark: SparkSession, folder: str, warehouse_dir: str | None = None, cutoffs: Sequence[date] = CUTOFFS
 ) -> DataFrame:
     """The deal history, grown batch by batch, with the last batch that touched each deal."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, raw = Warehouse(spark, warehouse_dir), Catalog.open(spark, folder)
 
-    def merge(load: _Load) -> Table:
-        return histories.merge_deal_history(warehouse, load.changes(), load.batch)
+    def merge(load: _Load) -> None:
+        histories.merge_deal_history(warehouse, load.changes(), load.batch)
 
-    return histories.with_last_batch(_merge_loads(Catalog.open(spark, folder), cutoffs, merge), "deal_id")
+    return histories.with_last_batch(_merge_loads(warehouse.table("dim_deal_history"), raw, cutoffs, merge), "deal_id")
 
 
 def deal_outcomes_upsert(
     spark: SparkSession, folder: str, warehouse_dir: str | None = None, cutoffs: Sequence[date] = CUTOFFS
 ) -> DataFrame:
     """The outcome of each deal, kept current by updating only the deals that a batch touches."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, raw = Warehouse(spark, warehouse_dir), Catalog.open(spark, folder)
 
-    def merge(load: _Load) -> Table:
-        return deal_ledger.upsert_outcomes(warehouse, load.changes(), load.batch)
+    def merge(load: _Load) -> None:
+        deal_ledger.upsert_outcomes(warehouse, load.changes(), load.batch)
 
-    return _merge_loads(Catalog.open(spark, folder), cutoffs, merge)
+    return _merge_loads(warehouse.table("deal_outcomes"), raw, cutoffs, merge)
 
 
 def fact_activities_incremental_refresh(
@@ -100,7 +101,7 @@ def fact_activities_incremental_refresh(
         staged = together(spark, load.activities, load.changes, load.users)
         return facts.refresh_fact_activities(warehouse, *staged, raw, load.batch)
 
-    return _merge_loads(raw, cutoffs, merge)
+    return _merge_loads(warehouse.table("fact_activities"), raw, cutoffs, merge)
 
 
 def fact_deals_incremental_refresh(
@@ -109,7 +110,7 @@ def fact_deals_incremental_refresh(
     """The deal fact, with ages, counts and owner links corrected as late changes and profiles come."""
     warehouse, raw = Warehouse(spark, warehouse_dir), Catalog.open(spark, folder)
 
-    def merge(load: _Load) -> Table:
-        return facts.refresh_fact_deals(warehouse, *together(spark, load.changes, load.users), raw, load.batch)
+    def merge(load: _Load) -> None:
+        facts.refresh_fact_deals(warehouse, *together(spark, load.changes, load.users), raw, load.batch)
 
-    return _merge_loads(raw, cutoffs, merge)
+    return _merge_loads(warehouse.table("fact_deals"), raw, cutoffs, merge)
