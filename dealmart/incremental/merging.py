@@ -78,7 +78,7 @@ def revise(
     stale = materialize(mark(searched).where("stale"))
     rebuilt, touched = together(table.spark, lambda: rebuild(stale), lambda: months & months_holding(table, stale))
     kept = mark(table.read(touched)).where(~F.col("stale")).select(*rebuilt.columns)
-    table.replace_months(touched, rebuilt.union(kept), batch.marks)
+    table.replace_months(touched, kept, rebuilt, batch.marks)
 
 
 def merge_tails(
@@ -124,4 +124,4 @@ def upsert(
     stored = table.read(months)
     if combine:
         rows = combine(rows.unionByName(stored.join(keys, key, "left_semi")))
-    table.replace_months(months, rows.unionByName(stored.join(keys, key, "left_anti")), batch.marks)
+    table.replace_months(months, stored.join(keys, key, "left_anti"), rows, batch.marks)

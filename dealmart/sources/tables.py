@@ -84,18 +84,20 @@ class Table:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._store(rows, self.version(), [], marks)
+        self._store(self._gathered(rows), self.version(), [], marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add ``rows`` to the content."""
         current = self.version()
-        self._store(rows, current, current.folders, marks)
+        self._store(self._gathered(rows), current, current.folders, marks)
 
-    def replace_months(self, months: Collection[int], rows: DataFrame, marks: Marks | None = None) -> None:
-        """Drop what ``months`` hold and add ``rows``, which may belong to any month."""
+    def replace_months(
+        self, months: Collection[int], remaining: DataFrame, added: DataFrame, marks: Marks | None = None
+    ) -> None:
+        """Reduce ``months`` to their ``remaining`` rows, copied without a shuffle, and add rows of any month."""
         current = self.version()
         kept = [folder for folder in current.folders if self._month_of(folder) not in months]
-        self._store(rows, current, kept, marks)
+        self._store(self._gathered(added).unionByName(remaining), current, kept, marks)
 
     def compact(self) -> None:
         """Rewrite the table into few, large files if many writes have left it in pieces."""
@@ -124,6 +126,12 @@ class Table:
         paths = [f"{self.path}/data/{folder}" for folder in version.folders if wanted(folder)]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small month one file and splits a large one over many tasks."""
+        if self.filed_by is None:
+            return rows
+        return rows.withColumn(_MONTH, month_key(self.filed_by)).hint("rebalance", _MONTH).drop(_MONTH)
+
     def _store(self, rows: DataFrame, current: Version, kept: list[str], marks: Marks | None) -> None:
         if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(current.schema)):
             raise ValueError(f"rows of {rows.schema.simpleString()} do not fit the table at {self.path}")
@@ -136,9 +144,7 @@ class Table:
         if self.filed_by is None:
             rows.write.parquet(target)
             return [name]
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
-        filed = rows.withColumn(_MONTH, month_key(self.filed_by)).hint("rebalance", _MONTH)
-        filed.write.partitionBy(_MONTH).parquet(target)
+        rows.withColumn(_MONTH, month_key(self.filed_by)).write.partitionBy(_MONTH).parquet(target)
         return [f"{name}/{entry}" for entry in Location(self.spark, target).names() if entry.startswith(_MONTH)]
 
     def _month_of(self, folder: str) -> int:

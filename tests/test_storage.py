@@ -60,10 +60,10 @@ def test_months_are_read_and_replaced_separately(spark, warehouse):
         return frame(spark, values, "id int, time timestamp_ntz")
 
     table = warehouse.table("events", filed_by="time")
-    table.replace(rows((1, at("2024-01-31")), (2, at("2024-02-01")), (3, None)))
+    table.replace(rows((1, at("2024-01-31")), (2, at("2024-02-01")), (3, None), (5, at("2024-02-02"))))
     assert table.months() == {202401, 202402, UNDATED}
-    table.replace_months({202402}, rows((4, at("2024-01-01"))))
-    assert [row[0] for row in tuples(table.read())] == [1, 3, 4]
+    table.replace_months({202402}, table.read({202402}).where("id = 5"), rows((4, at("2024-01-01"))))
+    assert [row[0] for row in tuples(table.read())] == [1, 3, 4, 5]
     assert [row[0] for row in tuples(table.read({202401}))] == [1, 4]
     assert table.read(set()).collect() == []
 
