@@ -47,6 +47,7 @@ class Version:
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     marks: dict = field(default_factory=dict)
+    filed_by: str | None = None
 
 
 class Table:
@@ -101,9 +102,10 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table into few, large files if many writes have left it in pieces."""
-        folders = self.version().folders
-        if len(folders) > len({folder.partition("/")[2] for folder in folders}):
-            self.replace(self.read() if self.filed_by else self.read().hint("rebalance"))
+        current = self.version()
+        if len(current.folders) > (len(self.months()) if current.filed_by else 1):
+            rows = self.read() if current.filed_by else self.read().hint("rebalance")
+            Table(self.spark, self.path, current.filed_by).replace(rows)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, to be cleared once no job reads or writes them."""
@@ -135,8 +137,10 @@ class Table:
     def _store(self, rows: DataFrame, current: Version, kept: list[str], marks: Marks | None) -> None:
         if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(current.schema)):
             raise ValueError(f"rows of {rows.schema.simpleString()} do not fit the table at {self.path}")
-        folders = kept + self._write(rows)
-        self.publish(Version(current.number + 1, rows.schema.jsonValue(), folders, {**current.marks, **(marks or {})}))
+        if kept and current.filed_by != self.filed_by:
+            raise ValueError(f"the table at {self.path} is filed by {current.filed_by}, not by {self.filed_by}")
+        folders, marks = kept + self._write(rows), {**current.marks, **(marks or {})}
+        self.publish(Version(current.number + 1, rows.schema.jsonValue(), folders, marks, self.filed_by))
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = uuid4().hex

@@ -66,6 +66,8 @@ def test_months_are_read_and_replaced_separately(spark, warehouse):
     assert [row[0] for row in tuples(table.read())] == [1, 3, 4, 5]
     assert [row[0] for row in tuples(table.read({202401}))] == [1, 4]
     assert table.read(set()).collect() == []
+    with pytest.raises(ValueError, match="filed by time"):
+        warehouse.table("events").append(rows((6, None)))
 
 
 @pytest.mark.parametrize("filed_by", [None, "time"])
@@ -75,9 +77,10 @@ def test_compaction_keeps_rows_and_marks(spark, warehouse, filed_by):
         table.append(frame(spark, [(number, at("2024-01-01"))], "id int, time timestamp_ntz"), {"batch": number})
     rows = tuples(table.read())
     for _ in range(2):
-        table.compact()
+        warehouse.table("events").compact()
     assert (tuples(table.read()), len(table.read().inputFiles())) == (rows, 1)
     assert (table.version().number, table.version().marks) == (4, {"batch": 2})
+    assert table.version().filed_by == filed_by
 
 
 def test_tables_are_readable_by_name(spark, warehouse):
