@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +16,8 @@ from dealmart.llm.words import MULTIPLIER
 # One position in two to this power is a cut, so chunks have about 512 bytes.
 _CUT_BITS = 9
 _MIN_CHUNK_BYTES = 32
-_MEMO_BYTES = 64 * 1024 * 1024
-_MEMO_ENTRY_BYTES = 120
+_MEMO_BYTES = 16 * 1024 * 1024
+_WORDS_PER_CALL = 128
 _ID = np.dtype(np.int32)
 
 
@@ -35,6 +35,11 @@ class Tokens(NamedTuple):
     def pack(self) -> list[bytes]:
         return split(self.ids.tobytes(), self.bounds * _ID.itemsize)
 
+    def part(self, start: int, end: int) -> Tokens:
+        return Tokens(
+            self.ids[self.bounds[start] : self.bounds[end]], self.bounds[start : end + 1] - self.bounds[start]
+        )
+
 
 def chunk_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """Cut between texts, and between characters wherever the hash of a rolling eight-byte window is small.
@@ -53,8 +58,13 @@ class ChunkEncoder:
     def __init__(self, tokenizer: Tokenizer, known: Mapping[bytes, bytes]):
         self._tokenizer = tokenizer
         self._known = known
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._seen_words = pa.array([], pa.large_string())
+        self._seen_tokens = Tokens.unpack([])
+        self._separators = [
+            (token.content, number)
+            for number, token in tokenizer.get_added_tokens_decoder().items()
+            if not (token.lstrip or token.rstrip or token.single_word or token.normalized)
+        ]
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Exactly the ids that the tokenizer gives each whole text.
@@ -67,18 +77,19 @@ class ChunkEncoder:
         data, text_bounds = text_bytes(texts)
         words, bounds = _word_bounds(data, text_bounds), chunk_bounds(data, text_bounds)
         while True:
-            chunks = self._encode_chunks(split(data, bounds))
             joins = bounds[1:-1]
             starts, ends = words[words.searchsorted(joins, "right") - 1], words[words.searchsorted(joins)]
             apart = (starts >= bounds[:-2]) & (ends <= bounds[2:])
             starts, ends = np.where(apart, starts, joins), np.where(apart, ends, joins)
-            left, right = self._encode_spans(data, starts, joins), self._encode_spans(data, joins, ends)
+            chunks, left, right, whole = self._encode_chunks(
+                data, bounds, (starts, joins), (joins, ends), (starts, ends)
+            )
             seams = chunks.bounds[1:-1]
             agree = apart & _stand_at(left, chunks, seams - np.diff(left.bounds)) & _stand_at(right, chunks, seams)
             if agree.all():
                 break
             bounds = np.delete(bounds, 1 + np.flatnonzero(~agree))
-        repaired = _splice(chunks, np.diff(left.bounds), np.diff(right.bounds), self._encode_spans(data, starts, ends))
+        repaired = _splice(chunks, np.diff(left.bounds), np.diff(right.bounds), whole)
         return Tokens(repaired.ids, repaired.bounds[bounds.searchsorted(text_bounds)])
 
     def encode_apart(self, pieces: list[bytes]) -> Tokens:
@@ -86,36 +97,48 @@ class ChunkEncoder:
         data, piece_bounds = b"".join(pieces), bounds_of([len(piece) for piece in pieces])
         bounds = _word_bounds(data, piece_bounds)
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        distinct = Tokens.unpack(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
-        which = words.indices.to_numpy()
-        counts = np.diff(distinct.bounds)[which]
-        ids = distinct.ids[ranges(distinct.bounds[which], counts)]
-        return Tokens(ids, bounds_of(counts)[bounds.searchsorted(piece_bounds)])
-
-    def _encode_chunks(self, chunks: list[bytes]) -> Tokens:
+        which = self._number_words(words)
+        seen = self._seen_tokens
+        counts = seen.bounds[which + 1] - seen.bounds[which]
+        return Tokens(
+            seen.ids[ranges(seen.bounds[which], counts)], bounds_of(counts)[bounds.searchsorted(piece_bounds)]
+        )
+
+    def _encode_chunks(self, data: bytes, bounds: np.ndarray, *spans: tuple[np.ndarray, np.ndarray]) -> list[Tokens]:
+        """The tokens of the chunks, and then those of each further list of starts and ends."""
+        chunks = split(data, bounds)
         new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in self._known]
-        encoded = dict(zip(new, self.encode_apart(new).pack()))
-        return Tokens.unpack([encoded[chunk] if chunk in encoded else self._known[chunk] for chunk in chunks])
-
-    def _encode_spans(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> Tokens:
-        return self.encode_apart([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        packed = list(map(self._memo.get, words))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        # The tokenizer's results are large objects, so it gets few words at a time.
-        for first in range(0, len(missing), 4096):
-            places = missing[first : first + 4096]
-            encodings = self._tokenizer.encode_batch_fast([words[at] for at in places], add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            new = Tokens(np.fromiter(chain.from_iterable(lists), _ID), bounds_of(list(map(len, lists))))
-            for at, ids in zip(places, new.pack()):
-                packed[at] = self._memo[words[at]] = ids
-            self._memo_bytes += 2 * new.ids.nbytes + _MEMO_ENTRY_BYTES * len(places)
-        return packed
+        groups = [new, *([data[start:end] for start, end in np.column_stack(span).tolist()] for span in spans)]
+        encoded = self.encode_apart(list(chain.from_iterable(groups)))
+        of_new, *others = (encoded.part(*group) for group in pairwise(bounds_of(list(map(len, groups)))))
+        packed = dict(zip(new, of_new.pack()))
+        return [Tokens.unpack([packed[chunk] if chunk in packed else self._known[chunk] for chunk in chunks]), *others]
+
+    def _number_words(self, words: pa.Array) -> np.ndarray:
+        """Add the new words to those seen, and return every word's place among them."""
+        while self._seen_words.nbytes > _MEMO_BYTES:
+            # The words that came first tend to be the common ones.
+            self._seen_words = self._seen_words[: len(self._seen_words) // 2]
+        old = len(self._seen_words)
+        numbered = pa.concat_arrays([self._seen_words, words]).dictionary_encode()
+        new = numbered.dictionary[old:].to_numpy(zero_copy_only=False).tolist()
+        parts = [self._seen_tokens.part(0, old)]
+        parts += [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        counts = np.concatenate([np.diff(part.bounds) for part in parts])
+        self._seen_words = numbered.dictionary
+        self._seen_tokens = Tokens(np.concatenate([part.ids for part in parts]), bounds_of(counts))
+        return numbered.indices.to_numpy()[old:]
+
+    def _encode_words(self, words: list[str]) -> Tokens:
+        """One text with a special token between the words is faster, if no word holds that token itself."""
+        for separator, number in self._separators:
+            (encoding,) = self._tokenizer.encode_batch_fast([separator.join([*words, ""])], add_special_tokens=False)
+            ids = np.array(encoding.ids, _ID)
+            ends = np.flatnonzero(ids == number)
+            if len(ends) == len(words):
+                return Tokens(ids[ids != number], np.append(0, ends - np.arange(len(ends))))
+        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return Tokens(np.fromiter(chain.from_iterable(lists), _ID), bounds_of(list(map(len, lists))))
 
 
 def _word_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:

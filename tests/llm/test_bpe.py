@@ -71,7 +71,14 @@ def test_a_shared_passage_is_encoded_once_at_any_offset(spark):
     assert 0 < sum(map(len, shared_chunks(documents(spark, texts), file, 6000))) <= 6000
     watched = mock.Mock(wraps=tokenizer(WORD_TOKENIZER))
     bpe_chunks.ChunkEncoder(watched, known).encode(pa.array(texts[:1]))
-    assert sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list) < 500
+    assert sum(text.count(" ") for call in watched.encode_batch_fast.call_args_list for text in call.args[0]) < 500
+
+
+def test_forgetting_words_between_batches_changes_nothing():
+    encoder = bpe_chunks.ChunkEncoder(tokenizer(WORD_TOKENIZER), {})
+    with mock.patch.object(bpe_chunks, "_MEMO_BYTES", 500):
+        for text in (prose(1, 100), prose(2, 5), prose(1, 200)):
+            assert encoder.encode(pa.array([text])).ids.tolist() == whole_ids(WORD_TOKENIZER, text)
 
 
 def test_byte_level_ids_decode_to_the_very_text(spark):
