@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--csv", help="folder of the six exports to load first; a stopped run on them is resumed")
     sub.add_argument("--run-id", help="name of the run; a new one forces a rebuild from unchanged exports")
     sub.add_argument("--gate", action="store_true", help="skip models built on failed assertions, and fail the run")
-    sub.add_argument("--strict", action="store_true", help="stop at any faulty quoting or unreadable id or time")
+    sub.add_argument("--strict", action="store_true", help="stop at any unreadable id or time")
     sub.add_argument("--user-history", action="store_true", help="let a user have several saved profiles")
     sub.add_argument("--won-stage", type=int, default=WON_STAGE)
 

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_MIN_ROWS = "spark.dealmart.hotKey.minRows"
 BROADCAST_MAX_BYTES = "spark.dealmart.broadcast.maxBytes"
-WHOLE_FILE_MAX_BYTES = "spark.dealmart.csv.wholeFileMaxBytes"
 
 
 def hot_key_min_rows(spark: SparkSession) -> int:
@@ -21,11 +20,6 @@ def broadcast_max_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_BYTES, str(32 * 1024 * 1024)))
 
 
-def whole_file_max_bytes(spark: SparkSession) -> int:
-    """A CSV file larger than this is not left to a single task."""
-    return int(spark.conf.get(WHOLE_FILE_MAX_BYTES, str(1024 * 1024 * 1024)))
-
-
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results do not depend on these settings; any session will do."""
     builder = SparkSession.builder.appName("dealmart").config(

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from dealmart.session import BROADCAST_MAX_BYTES, HOT_KEY_MIN_ROWS, WHOLE_FILE_MAX_BYTES, start_session
+from dealmart.session import BROADCAST_MAX_BYTES, HOT_KEY_MIN_ROWS, start_session
 from dealmart.sources.scratch import CHECKPOINT_DIR
 from dealmart.sources.warehouse import Warehouse
 from tests import made_up
@@ -39,7 +39,6 @@ def strained(spark: SparkSession) -> SparkSession:
     settings = {
         HOT_KEY_MIN_ROWS: "20",
         BROADCAST_MAX_BYTES: "0",
-        WHOLE_FILE_MAX_BYTES: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/New_York",
     }
