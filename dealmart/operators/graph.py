@@ -1,21 +1,17 @@
-"""Graph algorithms as repeated joins. They run until they converge, and write each pass to scratch space."""
+"""Graph algorithms as repeated joins. They run until they converge, and cut their lineage in scratch space."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions.columns import sum_where
-from dealmart.operators.flows import settle_flows
 from dealmart.operators.hot_keys import HotKeys
 from dealmart.operators.joins import salted_join
-from dealmart.operators.reshape import literal_rows
+from dealmart.operators.reshape import stack
 from dealmart.sources.scratch import materialize
 
-# Up to these sizes a Markov chain is a small summary, and is solved exactly as a dense system.
-_MAX_DENSE_MOVES = 100_000
-_MAX_DENSE_STATES = 2_000
+_PASSES_PER_WRITE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,54 +44,63 @@ def _only_stars(edges: DataFrame) -> bool:
     return nodes.where(F.col("points_down") & (F.col("degree") > 1)).isEmpty()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank of ``(source, target, weight)`` edges: ``node``, ``received``, ``given`` and ``score``.
 
     A node that gives nothing spreads its score over all nodes. That only adds to what every node gets
-    alike, so any constant can stand for it as long as the scores are scaled to a sum of 1 in the end.
+    alike, so the constant 1 can stand for it as long as the scores are scaled to a sum of 1 in the end.
+    Values only grow from pass to pass, and are final once none grows by the fraction ``tolerance``.
     """
     edges = materialize(edges)
     ends = edges.unpivot("weight", ["source", "target"], "end", "node")
-    nodes = ends.groupBy("node").agg(
-        sum_where(F.col("end") == "target", "weight").alias("received"),
-        sum_where(F.col("end") == "source", "weight").alias("given"),
-        F.lit(1.0).alias("base"),
+    nodes = materialize(
+        ends.groupBy("node").agg(
+            sum_where(F.col("end") == "target", "weight").alias("received"),
+            sum_where(F.col("end") == "source", "weight").alias("given"),
+        )
     )
-    senders = edges.groupBy("source").agg(F.sum("weight").alias("given"))
-    links = salted_join(edges, senders, ["source"]).withColumn("share", damping * F.col("weight") / F.col("given"))
-    solved = settle_flows(nodes, links)
-    total = solved.agg(F.sum("value")).scalar()
-    return solved.select("node", "received", "given", (F.col("value") / total).alias("score"))
-
-
-def absorption_chances(moves: DataFrame) -> DataFrame:
-    """The ``chance`` of ever reaching a goal from each integer ``state`` of ``(state, next_state, share)`` moves.
-
-    A null ``next_state`` is the goal. What a state's shares leave short of 1 is lost for good.
+    sent = salted_join(edges.withColumnRenamed("source", "node"), nodes, ["node"])
+    links = materialize(sent.select("node", "target", (damping * F.col("weight") / F.col("given")).alias("share")))
+    hot_senders = HotKeys(["node"], links)
+    values = base = nodes.select("node", F.lit(1.0).alias("value"))
+    while True:
+        before = values
+        for _ in range(_PASSES_PER_WRITE):
+            flows = salted_join(links, values, ["node"], "inner", hot_senders)
+            inflows = flows.select(F.col("target").alias("node"), (F.col("share") * F.col("value")).alias("value"))
+            values = base.union(inflows).groupBy("node").agg(F.sum("value").alias("value"))
+        values = materialize(values)
+        if not _has_grown(values, before, tolerance):
+            break
+    score = F.col("value") / values.agg(F.sum("value")).scalar()
+    return nodes.join(values, "node").select("node", "received", "given", score.alias("score"))
+
+
+def absorption_chances(moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """The ``chance`` of ever reaching a goal from each ``state`` of ``(state, next_state, share)`` moves.
+
+    A null ``next_state`` is the goal. What a state's shares leave short of 1 is lost for good. Each pass joins
+    the table with itself, which doubles the number of moves that it stands for.
     """
-    listed = moves.take(_MAX_DENSE_MOVES + 1)
-    states = sorted({move.state for move in listed})
-    if len(listed) <= _MAX_DENSE_MOVES and len(states) <= _MAX_DENSE_STATES:
-        solved = zip(states, _solve_chain(states, listed).tolist())
-        return literal_rows(moves.sparkSession, solved, f"state {dict(moves.dtypes)['state']}, chance double")
-    nodes = moves.groupBy(F.col("state").alias("node")).agg(sum_where(F.isnull("next_state"), "share").alias("base"))
-    links = moves.dropna().select(F.col("next_state").alias("source"), F.col("state").alias("target"), "share")
-    return settle_flows(nodes, links).select(F.col("node").alias("state"), F.col("value").alias("chance"))
-
-
-def _solve_chain(states: list[int], moves: list[Row]) -> np.ndarray:
-    place = {state: number for number, state in enumerate(states)}
-    onward, at_once = np.zeros((len(states), len(states))), np.zeros(len(states))
-    for move in moves:
-        if move.next_state is None:
-            at_once[place[move.state]] += move.share
-        elif move.next_state in place:
-            onward[place[move.state], place[move.next_state]] += move.share
-    # Leaving out the states with no route to the goal makes the system regular.
-    has_route = at_once > 0
-    while not np.array_equal(has_route, wider := has_route | (onward @ has_route > 0)):
-        has_route = wider
-    chances = np.zeros(len(states))
-    system = np.eye(has_route.sum()) - onward[np.ix_(has_route, has_route)]
-    chances[has_route] = np.linalg.solve(system, at_once[has_route])
-    return chances.clip(0, 1)
+
+    def reached(table: DataFrame) -> DataFrame:
+        return table.groupBy(F.col("state").alias("node")).agg(
+            sum_where(F.isnull("next_state"), "share").alias("value")
+        )
+
+    table = moves = materialize(moves.select("state", "next_state", "share"))
+    while True:
+        before = table
+        paths = salted_join(table, table.toDF("next_state", "last_state", "next_share"), ["next_state"], "inner")
+        doubled = paths.select("state", "last_state", F.col("share") * F.col("next_share"))
+        table = table.where(F.isnull("next_state")).union(doubled)
+        table = materialize(table.groupBy("state", "next_state").agg(F.sum("share").alias("share")))
+        if not _has_grown(reached(table), reached(before), tolerance):
+            break
+    every_state = table.union(moves.withColumn("share", F.lit(0.0)))
+    return reached(every_state).select(F.col("node").alias("state"), F.least("value", F.lit(1.0)).alias("chance"))
+
+
+def _has_grown(values: DataFrame, before: DataFrame, tolerance: float) -> bool:
+    both = stack([values, before.withColumnRenamed("value", "before")]).groupBy("node")
+    return not both.agg((F.sum("value") * (1 - tolerance) > F.sum("before")).alias("grew")).where("grew").isEmpty()

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import random
-from unittest import mock
 
 import numpy as np
 import pytest
 
 from dealmart.definitions import definition
-from dealmart.operators import flows, graph
+from dealmart.operators import graph
 from dealmart.reports.queries import expected_value_by_owner, handoff_network_rank, stage_win_probability
 from tests.comparison import run_sql
 from tests.helpers import frame
@@ -53,19 +52,15 @@ def test_handoff_rank_solves_its_equation(spark, small_dir):
     assert_ranks(handoff_network_rank(spark, small_dir), edges)
 
 
-@pytest.mark.parametrize("block_rows", [1000, 30], ids=["one block", "several blocks"])
-def test_page_rank_with_a_hot_sender_and_dead_ends(strained, block_rows):
+def test_page_rank_with_a_hot_sender_and_dead_ends(strained):
     edges = [(0, target, target) for target in range(1, 60)] + [(1, 2, 3), (2, 3, 1), (2, 0, 1), (70, 0, 5)]
-    with mock.patch.object(flows, "_BLOCK_ROWS", block_rows):
-        assert_ranks(graph.page_rank(frame(strained, edges, "source bigint, target bigint, weight bigint")), edges)
+    assert_ranks(graph.page_rank(frame(strained, edges, "source bigint, target bigint, weight bigint")), edges)
 
 
-@pytest.mark.parametrize("dense_limit", [1000, 0], ids=["dense", "distributed"])
-def test_absorption_with_loops_traps_and_dead_ends(spark, dense_limit):
+def test_absorption_with_loops_traps_and_dead_ends(spark):
     # States 4 and 5 lead only to each other, and 6 leads nowhere.
     moves = [(1, 2, 0.5), (1, 4, 0.25), (2, 1, 0.2), (2, None, 0.5), (2, 6, 0.1), (4, 5, 1.0), (5, 4, 1.0)]
-    with mock.patch.object(graph, "_MAX_DENSE_STATES", dense_limit):
-        found = dict(graph.absorption_chances(frame(spark, moves, "state int, next_state int, share double")).collect())
+    found = dict(graph.absorption_chances(frame(spark, moves, "state int, next_state int, share double")).collect())
     assert found == {1: pytest.approx(0.25 / 0.9, rel=1e-9), 2: pytest.approx(0.5 / 0.9, rel=1e-9), 4: 0.0, 5: 0.0}
 
 
