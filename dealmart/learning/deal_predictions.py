@@ -7,16 +7,17 @@ trees, do not depend on how the examples happen to be partitioned.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions.columns import flag, or_zero
 
 _RIDGE = 1e-3
-# The most common channels get a feature each; all others share the baseline.
-_CHANNEL_FEATURES = 20
+# Every channel is hashed to one of this many features.
+_CHANNEL_FEATURES = 1024
 
 
 def predict_wins(checkpoints: DataFrame) -> DataFrame:
@@ -48,13 +49,15 @@ def predict_close_times(checkpoints: DataFrame) -> DataFrame:
 def _examples_and_deals(checkpoints: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The closed examples to learn from and the deals to predict, both with ``features``."""
     teaches = F.col("is_example") & (F.col("status") != "open")
-    by_channel = checkpoints.where(teaches & F.isnotnull("channel")).groupBy("channel").count()
-    channels = [row.channel for row in by_channel.orderBy(F.desc("count"), "channel").take(_CHANNEL_FEATURES)]
-    described = checkpoints.withColumn("features", _features(channels))
+    hashed = FeatureHasher(
+        numFeatures=_CHANNEL_FEATURES, inputCols=["channel"], outputCol="channels"
+    ).transform(checkpoints)
+    assembler = VectorAssembler(inputCols=["measures", "channels"], outputCol="features")
+    described = assembler.transform(_with_measures(hashed))
     return described.where(teaches), described.where(~F.col("is_example"))
 
 
-def _features(channels: list[str]) -> Column:
+def _with_measures(deals: DataFrame) -> DataFrame:
     progress, size = F.col("progress"), F.log1p("amount")
     counts = ("stage_events", "owner_events", "done_activities", "missed_activities")
     values = [
@@ -64,6 +67,6 @@ def _features(channels: list[str]) -> Column:
         size.isNull(),
         F.col("seconds_unmoved"),
         *[F.log1p(name) for name in counts],
-        *[F.col("channel") == channel for channel in channels],
     ]
-    return array_to_vector(F.array(*[or_zero(value.cast("double")) for value in values]))
+    vector = array_to_vector(F.array(*[or_zero(value.cast("double")) for value in values]))
+    return VectorSizeHint(inputCol="measures", size=len(values)).transform(deals.withColumn("measures", vector))

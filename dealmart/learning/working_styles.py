@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -17,6 +19,8 @@ from dealmart.sources.scratch import materialize
 _STARTS = 3
 _MAX_ITERATIONS = 300
 
+logger = logging.getLogger(__name__)
+
 
 def activity_mixes(activities: DataFrame, activity_types: DataFrame, min_activities: int) -> DataFrame:
     """For each user with enough ``activities`` of known types, the ``mix``: each type code's share of them."""
@@ -50,6 +54,8 @@ def segment_users(mixes: DataFrame, segments: int) -> DataFrame:
     # With no tolerance a fit goes on until no user changes segment.
     starts = [KMeans(k=segments, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS) for seed in range(_STARTS)]
     best = min(for_each(spark, lambda start: start.fit(users), starts), key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        logger.warning("k-means was stopped after %d passes, while users still changed segments", _MAX_ITERATIONS)
     assigned = best.transform(users).select("user_id", "activities", "mix", (F.col("prediction") + 1).alias("segment"))
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(array_to_vector("mix"))).alias("mean"))
     gaps = F.zip_with("mix", "mean", lambda share, mean: (share - mean) ** 2)

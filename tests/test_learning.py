@@ -85,6 +85,17 @@ def test_nothing_after_the_learning_period_or_a_checkpoint_is_used(spark, tmp_pa
     np.testing.assert_allclose(with_future, without, rtol=1e-6)
 
 
+def test_every_channel_is_learned_however_many_there_are(spark, tmp_path):
+    changes = []
+    for deal in range(120):
+        ending = ("2023-02-01", "stage_id", "10") if deal % 2 else ("2023-06-01", "lost_reason", "1")
+        changes += [(str(deal), "2023-01-01", "channel", f"source {deal % 30}"), (str(deal), *ending)]
+    changes += [(str(1000 + number), "2024-02-01", "channel", f"source {number}") for number in range(30)]
+    wins, days = np.array(predictions(spark, write_extracts(tmp_path, {"raw_deal_changes": changes})))
+    assert wins[1::2].min() > 0.8 > 0.2 > wins[::2].max()
+    assert days[1::2].max() < 20 < 100 < days[::2].min()
+
+
 def test_without_examples_the_predictions_are_neutral(spark, handmade_dir):
     assert predictions(spark, handmade_dir) == [[0.5], [0.0]]
 
