@@ -1,21 +1,5 @@
--- The surrogate key of each user or deal id and time: XXH64 of the id with seed 42, then of the time's
--- microseconds with that result as the seed. The five large numbers are the primes of the published algorithm.
-WITH RECURSIVE hashing(id, valid_from, words, hash) AS (
-    SELECT id, valid_from, [id, epoch_us(valid_from)], 42::UHUGEINT
-    FROM (SELECT user_id, modified_at FROM stg_users UNION SELECT deal_id, change_time
-        FROM stg_deal_changes) v(id, valid_from)
-    WHERE id IS NOT NULL AND valid_from IS NOT NULL
-    UNION ALL
-    SELECT id, valid_from, words[2:], xor(f, f >> 32)
-    FROM (SELECT *, xor(e, e >> 29) * p3 % m AS f
-    FROM (SELECT *, xor(d, d >> 33) * p2 % m AS e
-    FROM (SELECT *, (((c << 27) % m | (c >> 37)) * p1 + p4) % m AS d
-    FROM (SELECT *, xor((hash + p5 + 8::UHUGEINT) % m, ((b << 31) % m | (b >> 33)) * p1 % m) AS c
-    FROM (SELECT *, (words[1] + m::HUGEINT)::UHUGEINT % m * p2 % m AS b
-    FROM (SELECT *, 1::UHUGEINT << 64 AS m, 11400714785074694791::UHUGEINT AS p1, 14029467366897019727::UHUGEINT AS p2,
-        1609587929392839161::UHUGEINT AS p3, 9650029242287828579::UHUGEINT AS p4, 2870177450012600261::UHUGEINT AS p5
-    FROM hashing WHERE len(words) > 0))))))
-)
-SELECT id, valid_from, (hash::HUGEINT - ((hash >> 63) << 64)::HUGEINT)::BIGINT AS snapshot_sk
-FROM hashing
-WHERE len(words) = 0
+-- A surrogate key for each user or deal id and time. Any value will do that is not 0 and tells versions apart.
+SELECT id, valid_from, row_number() OVER (ORDER BY id, valid_from) AS snapshot_sk
+FROM (SELECT user_id, modified_at FROM stg_users UNION SELECT deal_id, change_time
+    FROM stg_deal_changes) v(id, valid_from)
+WHERE id IS NOT NULL AND valid_from IS NOT NULL

@@ -31,9 +31,19 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns, types and rows, in any row order and with floats equal to eight digits."""
+    """The same columns, types and rows, in any row order and with floats equal to eight digits.
+
+    Surrogate keys may have any values, but must correspond one to one, and 0 to 0.
+    """
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    if keys := [name for name in actual.column_names if name.endswith("_sk")]:
+        order = [(name, "ascending") for name in actual.column_names if name not in keys]
+        actual, expected = actual.sort_by(order), expected.sort_by(order)
+        for name in keys:
+            pairs = {(0, 0), *zip(actual[name].to_pylist(), expected[name].to_pylist())}
+            assert all(len(set(side)) == len(pairs) for side in zip(*pairs)), f"{name} does not tell versions apart"
+        actual, expected = actual.drop_columns(keys), expected.drop_columns(keys)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
 
