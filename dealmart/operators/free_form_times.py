@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions.columns import ColumnOrName, computed_once, or_zero
-from dealmart.functions.timestamps import from_unix_seconds, month_number
+from dealmart.functions.timestamps import from_unix_seconds, month_number, read_timestamp
 
 # Zone abbreviations and their hours east of UTC. Ambiguous ones such as IST are left out.
 ZONE_HOURS = {
@@ -22,6 +22,8 @@ ZONE_HOURS = {
 
 # Two-digit years below this are in the 2000s, the others in the 1900s.
 CENTURY_PIVOT = 70
+# Without a day, a number is taken for a year only in this range; any other is more likely a code or an amount.
+PARTIAL_DATE_YEARS = (1970, 2105)
 
 _WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
 _FILLER = rf"\b(?:{_WEEKDAY}|the|of|at|on)\b\.?|(?<=\d)(?:st|nd|rd|th)\b"
@@ -44,9 +46,19 @@ _DATE_FORMS = (
     (rf"(\d\d?) (0?[1-9]|1[0-2]|{_MONTH_NAME}) (\d\d|\d{{4}})", "$3/$2/$1"),
     (rf"(\d\d?|{_MONTH_NAME}) (\d\d?) (\d\d|\d{{4}})", "$3/$1/$2"),
 )
+_ZONED_DATE = rf"\A([^:]*\d) ({'|'.join(ZONE_HOURS)}|[+-]\d\d(?::?\d\d)?)\z"
 _UNIX_TIME = r"\A(\d{9,10}(?=\.\d+\z|\z)|\d{10}(?=\d{3}\z))"
 
 
+def with_time(rows: DataFrame, text: str, time: str, free_form: bool) -> DataFrame:
+    """Add the ``time`` that ``text`` spells in a fixed format or, failing that and if allowed, in free form."""
+    if not free_form:
+        return rows.withColumn(time, read_timestamp(text))
+    fixed = rows.withColumn("_fixed", computed_once(read_timestamp(text)))
+    both = with_free_form_time(fixed, F.when(F.isnull("_fixed"), F.col(text)), "_free", "_precision")
+    return both.withColumn(time, F.coalesce("_fixed", "_free")).drop("_fixed", "_free", "_precision")
+
+
 def with_free_form_time(rows: DataFrame, text: ColumnOrName, time: str, precision: str) -> DataFrame:
     """Add the UTC ``time`` that ``text`` spells and its ``precision``, from ``year`` to ``second``; else nulls.
 
@@ -61,12 +73,15 @@ def with_free_form_time(rows: DataFrame, text: ColumnOrName, time: str, precisio
     unix_seconds = F.regexp_extract("_tidy", _UNIX_TIME, 1).try_cast("bigint")
     parts = (
         rows.withColumn("_tidy", F.trim(F.regexp_replace(tidy, r"[\s\h]+", " ")))
+        .withColumn("_zoned_date", computed_once(F.col("_tidy").rlike(_ZONED_DATE)))
+        .withColumn("_tidy", F.regexp_replace("_tidy", _ZONED_DATE, "$1 0:00 $2"))
         .withColumn("_clock", computed_once(clock))
         .withColumns({"_date": computed_once(_date_parts(F.col("_tidy"))), "_unix": unix_seconds})
         .withColumn(time, F.coalesce(from_unix_seconds(F.col("_unix")), _utc_time(F.col("_date"), F.col("_clock"))))
     )
     finest = (
         F.when(F.isnull(time), None)
+        .when(F.col("_zoned_date"), "day")
         .when(F.isnotnull("_unix") | (F.col("_clock.second") != ""), "second")
         .when(F.col("_clock.minute") != "", "minute")
         .when(F.col("_clock.hour") != "", "hour")
@@ -74,7 +89,7 @@ def with_free_form_time(rows: DataFrame, text: ColumnOrName, time: str, precisio
         .when(F.get("_date", 1) != "", "month")
         .otherwise("year")
     )
-    return parts.withColumn(precision, finest).drop("_tidy", "_clock", "_date", "_unix")
+    return parts.withColumn(precision, finest).drop("_tidy", "_zoned_date", "_clock", "_date", "_unix")
 
 
 def _date_parts(tidy: Column) -> Column:
@@ -92,7 +107,8 @@ def _utc_time(date: Column, clock: Column) -> Column:
     year = F.when(F.length(year_text) == 2, year + F.when(year < CENTURY_PIVOT, 2000).otherwise(1900)).otherwise(year)
     month = F.coalesce(month_text.try_cast("int"), month_number(F.substring(month_text, 1, 3)))
     month = F.when(month_text == "", 1).otherwise(month)
-    day = F.when((day_text == "") & (clock["hour"] == ""), 1).otherwise(day_text.try_cast("int"))
+    is_partial = (day_text == "") & (clock["hour"] == "") & year.between(*PARTIAL_DATE_YEARS)
+    day = F.when(is_partial, 1).otherwise(day_text.try_cast("int"))
 
     def number(part: str) -> Column:
         return or_zero(clock[part].try_cast("int"))

@@ -14,6 +14,8 @@ from dealmart.operators.timeline import Timeline, overall, running_sum
 from dealmart.sources.scratch import materialize
 
 _ORIGIN = "input_partition"
+# Spark pads part numbers to five digits, so the names of any further files would sort out of order.
+_MAX_FILES = 100_000
 
 
 def total_order(rows: DataFrame, *order: str) -> DataFrame:
@@ -21,7 +23,10 @@ def total_order(rows: DataFrame, *order: str) -> DataFrame:
 
     The input partition breaks ties, so that a large group of equal rows spans several partitions.
     """
-    return rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*order, _ORIGIN).drop(_ORIGIN)
+    rows = rows.withColumn(_ORIGIN, F.spark_partition_id())
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
+        return rows.repartitionByRange(_MAX_FILES, *order, _ORIGIN).sortWithinPartitions(*order).drop(_ORIGIN)
+    return rows.orderBy(*order, _ORIGIN).drop(_ORIGIN)
 
 
 def with_file_place(scan: DataFrame) -> DataFrame:
@@ -32,8 +37,8 @@ def with_file_place(scan: DataFrame) -> DataFrame:
 def number_stored_rows(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of one written Parquet folder from 1, in stored order, without a shuffle of the rows."""
     placed = with_file_place(scan)
-    # Part numbers outgrow their padding, so longer names come later. The window sees one row per file.
-    so_far = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The window sees one row per file.
+    so_far = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sizes = placed.groupBy("file").count()
     starts = sizes.select("file", (F.sum("count").over(so_far) - F.col("count") + 1).alias("file_start"))
     number = F.col("file_start") + F.col("row_in_file")

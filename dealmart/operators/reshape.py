@@ -14,6 +14,7 @@ from dealmart.functions.columns import any_of, computed_once
 from dealmart.functions.text import empty_to_null
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,21 +54,30 @@ def sparse_pivot(
 def flatten_json_objects(rows: DataFrame, json_column: str, members: Mapping[str, str]) -> DataFrame:
     """One row per element of the JSON array in ``json_column``; ``members`` maps new columns to members.
 
-    Members come as text and are null if missing, null or empty. Elements that are not objects give a
-    row of nulls, and so does a cell that holds no elements or is no valid JSON array.
+    Members come as text, numbers as written, and are null if missing, null or empty. Elements that are not
+    objects give a row of nulls, and so does a cell that holds no elements or is no valid JSON array.
     """
     text = F.col(json_column)
-    elements = F.when(_is_one_json_value(text), F.from_json(text, "array<string>", _STRICT_JSON))
-    # As text, a string element that spells an object looks like one. The variant tells them apart.
-    typed = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
-    kinds = F.transform(typed, F.schema_of_variant)
-    exploded = rows.withColumn("element_kinds", kinds).select(
-        "*", F.posexplode_outer(elements).alias("element_no", "element")
-    )
-    is_object = F.col("element").startswith("{") & ~F.get("element_kinds", "element_no").eqNullSafe("STRING")
-    values = F.json_tuple(F.when(is_object, F.col("element")), *members.values()).alias(*members)
+    is_array = _is_one_json_value(text) & F.from_json(text, "array<string>", _STRICT_JSON).isNotNull()
+    elements = F.when(is_array, F.from_json(_tag_scalars(text), "array<string>"))
+    exploded = rows.withColumn("element", F.explode_outer(elements))
+    values = F.json_tuple("element", *[f"s{member}" for member in members.values()]).alias(*members)
     others = [name for name in rows.columns if name != json_column]
-    return exploded.select(*others, values).withColumns({name: empty_to_null(name) for name in members})
+    return exploded.select(*others, values).withColumns({name: empty_to_null(_untag(F.col(name))) for name in members})
+
+
+def _tag_scalars(text: Column) -> Column:
+    """Begin every JSON string with an s, and turn every number into a string that begins with an n.
+
+    Spark's readers would round numbers, and cannot tell an object from a string that spells one.
+    """
+    strings = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
+    return F.regexp_replace(strings, rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)([\d.eE+-]++)', '$1"n$2"')
+
+
+def _untag(value: Column) -> Column:
+    nested = F.regexp_replace(value, f'"n([^"]*+)"|(")s({_STRING_BODY}")', "$1$2$3")
+    return F.when(value.rlike(r"\A[sn]"), F.substr(value, F.lit(2))).otherwise(nested)
 
 
 def _is_one_json_value(text: Column) -> Column:

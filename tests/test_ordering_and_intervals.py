@@ -8,6 +8,7 @@ from datetime import timedelta
 from fractions import Fraction
 
 import pyarrow.parquet as pq
+import pytest
 
 from dealmart.operators.intervals import count_following, merge_sessions
 from dealmart.operators.ordering import distribution, number_stored_rows, quantile, top_per_group, total_order
@@ -19,13 +20,15 @@ def second(number):
     return at("2024-03-10 01:55") + timedelta(seconds=number)
 
 
-def test_files_in_name_order_hold_one_total_order(spark, tmp_path):
+@pytest.mark.parametrize("max_files", [3, 100_000])
+def test_files_in_name_order_hold_one_total_order(spark, tmp_path, monkeypatch, max_files):
+    monkeypatch.setattr("dealmart.operators.ordering._MAX_FILES", max_files)
     rows = spark.range(3000, numPartitions=6).selectExpr("nullif(id * 7919 % 500, 3) AS key")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         total_order(rows, "key").write.parquet(str(tmp_path / "sorted"))
     files = sorted((tmp_path / "sorted").glob("*.parquet"))
     stored = [key for file in files for key in pq.read_table(file)["key"].to_pylist()]
-    assert len(files) > 1
+    assert 1 < len(files) <= max_files
     assert [(key,) for key in stored] == tuples(rows)
     numbered = number_stored_rows(spark.read.parquet(str(tmp_path / "sorted")), "number")
     assert tuples(numbered) == list(enumerate(stored, 1))

@@ -66,6 +66,6 @@ def test_free_form_reading_is_only_a_second_try(spark, tmp_path):
     folder = write_extracts(tmp_path, {"raw_users": [("1", "Ada", None, time) for time in times]})
     assert tuples(best_effort_timestamps(spark, folder)) == [
         ("modified", "3/4/2024", "day_first", at("2024-04-03"), None, 1),
-        ("modified", "3/4/24 2 pm EST", "free_form", at("2024-04-03 19:00"), "hour", 2),
+        ("modified", "3/4/24 2 pm EST", "free", at("2024-04-03 19:00"), "hour", 2),
         ("modified", "soon", "unreadable", None, None, 1),
     ]

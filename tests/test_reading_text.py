@@ -103,6 +103,8 @@ FREE_FORM = {
     "2024-03-09T14:05Z": ("2024-03-09 14:05:00", "minute"),
     "2024-03-09 14:05:33,25 MSK": ("2024-03-09 11:05:33", "second"),
     "20240309T140533Z": ("2024-03-09 14:05:33", "second"),
+    "24 Jul 2024 EST": ("2024-07-24 05:00:00", "day"),
+    "11/1/23 +14:00": ("2023-01-10 10:00:00", "day"),
     "9.3.24": ("2024-03-09", "day"),
     "09-Mar-99": ("1999-03-09", "day"),
     "9mar2024": ("2024-03-09", "day"),
@@ -118,7 +120,7 @@ FREE_FORM = {
 NO_TIME = [
     *[None, "", "soon", "n/a", "Monday", "09:15:44", "9 March", "13/13/2024", "30 Feb 2024", "0000-00-00 00:00:00"],
     *["2023-11-05T25:10:00", "9 Mar 2024 13 pm", "9 Mar 2024 14:65", "9 Mar 2024 14:05 IST"],
-    *["March 2024 14:05", "202413"],
+    *["March 2024 14:05", "202413", "1234", "9999", "2106", "March 2024 EST"],
 ]
 
 
@@ -150,6 +152,10 @@ def test_json_options(spark):
         '[{"id": "1", "label": "Soir\\u00e9e "}, {"id": "1", "label": ""}]': [("1", "Soirée "), ("1", None)],
         '[{"id": 1, "label": {"b": [1, 2]}}, {"id": null, "Label": "x"}]': [("1", '{"b":[1,2]}'), (None, None)],
         ' [3, null, "{\\"id\\": 5}", [{"id": 6}]] ': nothing * 4,
+        '[{"id": 12345678901234567890.123, "label": [-1e2, "n1 \\"s2", true]}]': [
+            ("12345678901234567890.123", '[-1e2,"n1 \\"s2",true]')
+        ],
+        '[{"id": "1", "id": "2", "label": false}, "{\\"id\\": \\"9\\"}"]': [("2", "false"), (None, None)],
         **dict.fromkeys([None, "", "nan", "[]", '{"id": "1"}'], nothing),
         **dict.fromkeys(['[{"id": "1"', '[{"id": "1"}] x', "[{'id': 1}]"], nothing),
     }
