@@ -100,7 +100,8 @@ def fact_deals(
         once_each = materialize(count_deal_events(log.timeline()))
         counted = match_then_and_now(once_each, users, "user_id_event", "valid_from")
     else:
-        counted = count_deal_events(version_timeline(link_owner_versions(log.events, users), log.hot_deals))
+        events = log.hot_deals.set_apart(log.events, also_by=F.isnull("user_id_event"))
+        counted = count_deal_events(version_timeline(link_owner_versions(events, users), log.hot_deals))
     return deal_fact_rows(counted, fields, stages, lost_reasons, log.won_stage)
 
 

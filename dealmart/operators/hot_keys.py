@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dealmart.operators.sizing import estimated_bytes
 from dealmart.session import hot_key_min_rows
+from dealmart.sources.scratch import materialize
 
 # The smallest key that could be hot shows up about this often in the sample.
 _SAMPLED_ROWS_AT_THRESHOLD = 512
@@ -35,6 +36,7 @@ class HotKeys:
 
     def __init__(self, keys: Sequence[str], *frames: DataFrame):
         self._key_rows = reduce(DataFrame.union, [frame.select(*keys) for frame in frames])
+        self.flag = f"is_hot_{'_'.join(keys)}"
 
     @property
     def found(self) -> bool:
@@ -49,6 +51,16 @@ class HotKeys:
         """Whether a row's key is hot, for any frame with the key columns. A null key can be hot too."""
         return self._fingerprint().isin(list(self._loads))
 
+    def set_apart(self, rows: DataFrame, also_by: Column) -> DataFrame:
+        """If keys are hot, store costly rows once, in separate files by ``flag`` and by one more condition.
+
+        A timeline then reads only the part that it needs in each of its passes, and drops the flag.
+        """
+        if not self.found:
+            return rows
+        flags = {self.flag: self.is_hot(), "set_apart": also_by}
+        return materialize(rows.withColumns(flags), apart=list(flags)).drop("set_apart")
+
     def _fingerprint(self) -> Column:
         return F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in self._key_rows.schema])
 

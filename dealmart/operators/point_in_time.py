@@ -56,15 +56,19 @@ def point_in_time_join(
 
     ``versions`` has ``key``, ``valid_from``, ``valid_to`` and the columns to add. Its intervals may
     have gaps but must not overlap. Small, short histories are broadcast. Otherwise the facts are read
-    several times, so set ``costly_facts`` if they should be materialized in that case.
+    several times, unless they are ``costly_facts``. Those meet short histories in a shuffled join, whose hot keys
+    Spark splits adaptively, and are materialized for long ones.
     """
     versions = versions.where(F.isnotnull(key) & F.isnotnull("valid_from") & has_length())
     attributes = [name for name in versions.columns if name not in (key, "valid_from", "valid_to")]
     packed = versions.select(key, "valid_from", F.struct("valid_from", "valid_to", *attributes).alias(_VERSION))
     holds = in_force(at, f"{_VERSION}.valid_from", f"{_VERSION}.valid_to")
-    if _can_probe(versions, key):
+    are_short, are_small = _measure(versions, key)
+    if are_short and (are_small or costly_facts):
         packed = packed.select(F.col(key).alias("version_key"), _VERSION)
-        joined = facts.join(F.broadcast(packed), (F.col(key) == F.col("version_key")) & holds, "left")
+        # Adaptive splitting needs both sides to come straight from a shuffle, as a scan does.
+        side = F.broadcast(packed) if are_small else materialize(packed)
+        joined = facts.join(side, (F.col(key) == F.col("version_key")) & holds, "left")
     else:
         facts = materialize(facts) if costly_facts else facts
         keyed = carry_forward(facts.where(F.isnotnull(key)), packed, key, at).rows()
@@ -72,7 +76,8 @@ def point_in_time_join(
     return joined.select(*facts.columns, *[F.when(holds, F.col(_VERSION)[name]).alias(name) for name in attributes])
 
 
-def _can_probe(versions: DataFrame, key: str) -> bool:
+def _measure(versions: DataFrame, key: str) -> tuple[bool, bool]:
+    """Whether all histories are short enough to probe, and together small enough to broadcast."""
     per_key = versions.groupBy(key).agg(F.count("*").alias("versions"), F.sum(row_bytes(versions)).alias("size"))
     longest, size = per_key.agg(or_zero(F.max("versions")), or_zero(F.sum("size"))).first()
-    return longest <= _MAX_VERSIONS_TO_PROBE and size < broadcast_max_bytes(versions.sparkSession)
+    return longest <= _MAX_VERSIONS_TO_PROBE, size < broadcast_max_bytes(versions.sparkSession)

@@ -143,21 +143,21 @@ class Timeline:
         """Order ``rows`` within each key, nulls first; null keys form one group, and ties fall any way.
 
         Pass ``hot`` if a cheaper frame than ``rows`` shows which keys are hot. With hot keys ``rows``
-        is read more than once, so materialize it first if it is costly to compute.
+        is read twice, so materialize it or set it apart first if it is costly to compute.
         """
         hot = hot or HotKeys(keys, rows)
         if not hot.found:
             return cls(rows, tuple(keys), tuple(order), sliced=False)
+        is_hot = F.col(hot.flag) if hot.flag in rows.columns else hot.is_hot()
         # The input partition is the last range key, so that even identical rows are spread.
+        hot_rows = materialize(rows.where(is_hot).drop(hot.flag).withColumn(_SLICE, F.spark_partition_id()))
         # Writing the slices down fixes their sampled boundaries for every later reader and retry.
         slices = materialize(
-            rows.where(hot.is_hot())
-            .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(hot.slices, *keys, *order, _SLICE)
+            hot_rows.repartitionByRange(hot.slices, *keys, *order, _SLICE)
             .sortWithinPartitions(*keys, *order)
             .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
         )
-        frame = rows.where(~hot.is_hot()).unionByName(slices, allowMissingColumns=True)
+        frame = rows.where(~is_hot).drop(hot.flag).unionByName(slices, allowMissingColumns=True)
         return cls(frame, tuple(keys), tuple(order), sliced=True)
 
     def measure(self, **measures: Measure) -> Timeline:

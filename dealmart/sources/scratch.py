@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,15 +37,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, apart: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, write them to scratch space and return a scan of them, in ``spark`` if given.
 
     Unlike a cache this cuts the lineage and survives the loss of executors, and later readers can
-    still prune columns.
+    still prune columns. Rows that differ in the columns ``apart``, the last of the frame, go to different files.
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(list(apart)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

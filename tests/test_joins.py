@@ -57,8 +57,9 @@ def test_narrowing_keeps_every_row_that_can_match(any_session):
     assert tuples(narrow_to(rows, partner, "key").where("key IN (3, 5)")) == [(3, 3), (5, 5)]
 
 
+@pytest.mark.parametrize("costly", [False, True])
 @pytest.mark.parametrize("longest_history", [6, 300])
-def test_point_in_time_join_equals_brute_force(any_session, longest_history):
+def test_point_in_time_join_equals_brute_force(any_session, longest_history, costly):
     chance = random.Random(longest_history)
 
     def some_time():
@@ -77,7 +78,9 @@ def test_point_in_time_join_equals_brute_force(any_session, longest_history):
         holding = (v for k, start, end, v in versions if k == key and start <= time and (not end or time < end))
         return next(holding, None)
 
-    joined = point_in_time_join(frame(any_session, facts, FACTS), frame(any_session, versions, VERSIONS), "key", "time")
+    joined = point_in_time_join(
+        frame(any_session, facts, FACTS), frame(any_session, versions, VERSIONS), "key", "time", costly
+    )
     assert_same_rows(joined, frame(any_session, [(*fact, label(*fact)) for fact in facts], f"{FACTS}, label int"))
 
 
