@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 
 from dealmart.models.catalog import MODELS, Catalog
 from dealmart.models.deal_log import WON_STAGE
-from dealmart.plans import build, raw_layer
+from dealmart.models.rules import Rules
+from dealmart.plans import build, daily_cycle, maintenance, raw_layer
+from dealmart.plans.deliveries import read_delivery
 from dealmart.quality.assertions import STAGING_ASSERTIONS, USER_HISTORY_ASSERTIONS
 from dealmart.queries import all_queries
 from dealmart.session import start_session
@@ -35,6 +37,7 @@ _STREAMS = {
     "enrichment": (activities.enrich_from_warehouse, "raw_activity"),
     "followups": (activities.maintain_stage_followups, "raw_deal_changes", "raw_activity"),
 }
+_LOAD_DATE_HELP = "the day to record for the loaded rows, if not today"
 _EVERY_HELP = 'keep watching at this interval, such as "5 minutes", instead of stopping once caught up'
 
 
@@ -72,13 +75,18 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--gate", action="store_true", help="skip models built on failed assertions, and fail the run")
     sub.add_argument("--strict", action="store_true", help="stop at any unreadable id or time")
     sub.add_argument("--user-history", action="store_true", help="let a user have several saved profiles")
-    sub.add_argument("--won-stage", type=int, default=WON_STAGE)
+    sub.add_argument("--won-stage", type=int, default=WON_STAGE, help="stored, and followed by every later job")
+    sub.add_argument("--free-form-times", action="store_true", help="also read times in no fixed format; stored too")
+    sub.add_argument("--load-date", type=date.fromisoformat, help=_LOAD_DATE_HELP)
 
+    command("merge", _merge, "warehouse", "deliveries")
+    command("maintain", _maintain, "warehouse")
     command("reset", _reset, "warehouse")
 
     sub = command("load", _load, "warehouse", "csv")
     sub.add_argument("--table", choices=RAW_TABLES, help="load only this table")
     sub.add_argument("--append", action="store_true", help="add to the stored rows instead of replacing them")
+    sub.add_argument("--load-date", type=date.fromisoformat, help=_LOAD_DATE_HELP)
 
     sub = command("ingest", _ingest, "warehouse", "deliveries")
     sub.add_argument("--every", help=_EVERY_HELP)
@@ -103,9 +111,12 @@ def _parser() -> argparse.ArgumentParser:
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Rebuild the staging tables, dimensions and facts from the raw layer."""
     assertions = USER_HISTORY_ASSERTIONS if arguments.user_history else STAGING_ASSERTIONS
-    options = build.BuildOptions(arguments.gate, arguments.strict, assertions, arguments.won_stage)
+    rules = Rules(arguments.won_stage, arguments.free_form_times)
+    options = build.BuildOptions(arguments.gate, arguments.strict, assertions, rules)
     if arguments.csv:
-        result = build.daily_build(spark, arguments.csv, arguments.warehouse, options, arguments.run_id)
+        result = build.daily_build(
+            spark, arguments.csv, arguments.warehouse, options, arguments.run_id, arguments.load_date
+        )
     else:
         warehouse = Warehouse(spark, arguments.warehouse)
         result = build.gated_build(warehouse, Catalog(RAW_TABLES, warehouse.read), options)
@@ -115,6 +126,17 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1 if arguments.gate and not result.passed else 0
 
 
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Land the delivered CSV files that are new, and merge them into the staging tables, dimensions and facts."""
+    daily_cycle.merge_deliveries(Warehouse(spark, arguments.warehouse), read_delivery(spark, arguments.deliveries))
+
+
+def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Compact the tables that merges have left in pieces, and list what earlier runs wrote that is now unused."""
+    for path in maintenance.maintain(Warehouse(spark, arguments.warehouse)):
+        print(path)
+
+
 def _reset(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Empty the six raw tables."""
     raw_layer.reset_raw(Warehouse(spark, arguments.warehouse))
@@ -124,9 +146,9 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load full CSV exports into the raw layer."""
     warehouse = Warehouse(spark, arguments.warehouse)
     if arguments.table:
-        raw_layer.load_table(warehouse, arguments.csv, arguments.table, arguments.append)
+        raw_layer.load_table(warehouse, arguments.csv, arguments.table, arguments.append, arguments.load_date)
     else:
-        raw_layer.load_all(warehouse, arguments.csv, arguments.append)
+        raw_layer.load_all(warehouse, arguments.csv, arguments.append, arguments.load_date)
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,25 +1,28 @@
-"""Changing a stored table by the batch: once only, and rewriting only the months that can be affected.
+"""Changing a stored table by the batch: once only, and writing only the rows that change.
 
-New rows at some time can alter only what their key holds from that time on: its *tail*. Tables are
-filed by month, so nothing before a batch's earliest time is even read. Only the tails are computed
-again, however long a key's history is, and only the months that hold them are rewritten.
+New rows at some time can alter only what their key holds from that time on: its *tail*. Tables are filed by month,
+so nothing before a batch's earliest time is even read. Only the tails are computed again, however long a key's
+history is. Of those, only the rows that come out differently are written, with the places of the rows they replace.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.concurrency import together
 from dealmart.functions.calendar import dawn_of_time
 from dealmart.functions.columns import ColumnOrName
 from dealmart.operators.joins import lookup_join
 from dealmart.operators.reshape import stack
+from dealmart.operators.timeline import Timeline, overall
 from dealmart.sources.scratch import materialize
-from dealmart.sources.tables import Marks, Table, month_key
+from dealmart.sources.tables import PLACE, UNDATED, Marks, Table, month_key
+
+# The mark that a full build leaves on its tables.
+RUN = "run"
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,10 @@ def earliest_by_key(rows: DataFrame, key: ColumnOrName, time: ColumnOrName, name
     return rows.groupBy(key).agg(F.min(time).alias(name))
 
 
-def months_from(table: Table, rows: DataFrame, time: ColumnOrName) -> set[int]:
-    """The table's months from the earliest ``time`` in ``rows`` on; none if there are no rows."""
+def months_from(rows: DataFrame, time: ColumnOrName) -> Container[int]:
+    """The months from the earliest ``time`` in ``rows`` on; none if there are no rows."""
     first = rows.agg(F.min(month_key(time))).first()[0]
-    return {month for month in table.months() if first is not None and month >= first}
+    return () if first is None else range(first, UNDATED + 1)
 
 
 def months_holding(table: Table, rows: DataFrame) -> set[int]:
@@ -62,9 +65,16 @@ def in_tail(table: Table) -> Column:
     return F.isnotnull("since") & (F.isnull(table.filed_by) | (F.col(table.filed_by) >= F.col("since")))
 
 
+def keep_in_step(table: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Derive a helper table from its source if it is missing, or if a full build has replaced the source since."""
+    own, theirs = table.version(), source.version()
+    if theirs.number and (not own.number or own.marks.get(RUN) != theirs.marks.get(RUN)):
+        table.replace(derive(source.read()), theirs.marks)
+
+
 def revise(
     table: Table,
-    months: set[int],
+    months: Container[int],
     mark: Callable[[DataFrame], DataFrame],
     rebuild: Callable[[DataFrame], DataFrame],
     batch: Batch,
@@ -72,13 +82,16 @@ def revise(
 ) -> None:
     """Replace the stale rows of a table, all of which lie in ``months``, by what ``rebuild`` makes of them.
 
-    ``mark`` adds the non-null column ``stale``. It also sees the ``arrivals``, and must mark them all.
+    ``mark`` adds the column ``stale``. It also sees the ``arrivals``, and must mark them all.
     """
-    searched = table.read(months) if arrivals is None else stack([table.read(months), arrivals])
-    stale = materialize(mark(searched).where("stale"))
-    rebuilt, touched = together(table.spark, lambda: rebuild(stale), lambda: months & months_holding(table, stale))
-    kept = mark(table.read(touched)).where(~F.col("stale")).select(*rebuilt.columns)
-    table.replace_months(touched, kept, rebuilt, batch.marks)
+    stored = table.read(months, with_places=True)
+    columns = stored.drop(PLACE).columns
+    stale = materialize(mark(stored if arrivals is None else stack([stored, arrivals])).where("stale"))
+    old, new = stale.where(F.isnotnull(PLACE)).select(*stored.columns), rebuild(stale.drop(PLACE)).select(*columns)
+    # A row that comes out as often as it was stored stays where it is.
+    surplus = overall(F.sum, F.when(F.isnull(PLACE), 1).otherwise(-1))
+    compared = Timeline.of(materialize(stack([old, new])), columns, [PLACE]).measure(surplus=surplus)
+    table.append(compared.rows().where("surplus != 0").select(*stored.columns), batch.marks)
 
 
 def merge_tails(
@@ -104,13 +117,13 @@ def merge_tails(
     def mark(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, tail_starts, [key]).withColumn("stale", in_tail(table))
 
-    revise(table, months_from(table, arrivals, since), mark, rebuild, batch, arrivals)
+    revise(table, months_from(arrivals, since), mark, rebuild, batch, arrivals)
 
 
 def upsert(
     table: Table, rows: DataFrame, key: str, batch: Batch, combine: Callable[[DataFrame], DataFrame] | None = None
 ) -> None:
-    """Insert or replace rows in a table that has one per ``key``, rewriting only the months that hold them.
+    """Insert or replace rows in a table that has one per ``key``.
 
     With ``combine`` the stored rows are not replaced but stacked on the new ones and reduced by it.
     """
@@ -119,9 +132,6 @@ def upsert(
     if not table.exists():
         table.replace(rows, batch.marks)
         return
-    keys = rows.select(key)
-    months = months_holding(table, table.read().join(keys, key, "left_semi"))
-    stored = table.read(months)
-    if combine:
-        rows = combine(rows.unionByName(stored.join(keys, key, "left_semi")))
-    table.replace_months(months, stored.join(keys, key, "left_anti"), rows, batch.marks)
+    rows = materialize(rows)
+    replaced = materialize(lookup_join(table.read(with_places=True), rows.select(key), [key], "left_semi"))
+    table.append(stack([combine(rows.unionByName(replaced.drop(PLACE))) if combine else rows, replaced]), batch.marks)

@@ -11,14 +11,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from dealmart.concurrency import together
+from dealmart.concurrency import for_each, together
 from dealmart.incremental import deal_ledger, facts, histories
 from dealmart.incremental.merging import Batch
-from dealmart.models import staging
 from dealmart.models.catalog import Catalog
 from dealmart.models.deal_log import DealLog
+from dealmart.models.rules import Rules
+from dealmart.operators.reshape import literal_rows
+from dealmart.plans.maintenance import footprint, maintain
+from dealmart.plans.reconciliation import table_totals
 from dealmart.sources.schemas import load_periods
 from dealmart.sources.scratch import materialize, scratch_scope
 from dealmart.sources.tables import Table
@@ -32,27 +35,30 @@ PROFILE_CUTOFFS = (date(2024, 1, 1), date(2024, 7, 1))
 class _Load:
     """The raw rows of one batch. They are staged once, since a merge reads them several times."""
 
-    raw: Catalog
-    loaded: Column
+    rows: Catalog
     batch: Batch
 
     def users(self) -> DataFrame:
-        return materialize(staging.stg_users(self.raw.dated("raw_users").where(self.loaded)))
+        return self.rows.written("stg_users")
 
     def activities(self) -> DataFrame:
-        return materialize(staging.stg_activities(self.raw.dated("raw_activity").where(self.loaded)))
+        return self.rows.written("stg_activities")
 
     def changes(self) -> DealLog:
-        staged = staging.stg_deal_changes(self.raw.dated("raw_deal_changes").where(self.loaded))
-        return DealLog.from_history(materialize(DealLog.from_changes(staged).events))
+        return DealLog.from_history(materialize(self.rows.deal_log.events))
 
 
-def _merge_loads(table: Table, raw: Catalog, cutoffs: Sequence[date], merge: Callable[[_Load], None]) -> DataFrame:
+def _merge_loads(
+    warehouse: Warehouse, names: Sequence[str], raw: Catalog, cutoffs: Sequence[date], merge: Callable[[_Load], object]
+) -> DataFrame:
+    """Merge the batches that any of the named tables lacks, and read the first of them."""
+    rules = Rules.of(warehouse, default=raw.rules)
+    rules.store(warehouse)
     for number, loaded in enumerate(load_periods(cutoffs), 1):
-        if not Batch(number).is_in(table):
+        if not all(Batch(number).is_in(warehouse.table(name)) for name in names):
             with scratch_scope():
-                merge(_Load(raw, loaded, Batch(number)))
-    return table.read()
+                merge(_Load(raw.under(rules).loaded(loaded), Batch(number)))
+    return warehouse.read(names[0])
 
 
 def dim_users_incremental_merge(
@@ -64,7 +70,7 @@ def dim_users_incremental_merge(
     def merge(load: _Load) -> None:
         histories.merge_users(warehouse, load.users(), load.batch)
 
-    return histories.with_last_batch(_merge_loads(warehouse.table("dim_users"), raw, cutoffs, merge), "user_id")
+    return histories.with_last_batch(_merge_loads(warehouse, ["dim_users"], raw, cutoffs, merge), "user_id")
 
 
 def deal_history_incremental_merge(
@@ -76,7 +82,7 @@ def deal_history_incremental_merge(
     def merge(load: _Load) -> None:
         histories.merge_deal_history(warehouse, load.changes(), load.batch)
 
-    return histories.with_last_batch(_merge_loads(warehouse.table("dim_deal_history"), raw, cutoffs, merge), "deal_id")
+    return histories.with_last_batch(_merge_loads(warehouse, ["dim_deal_history"], raw, cutoffs, merge), "deal_id")
 
 
 def deal_outcomes_upsert(
@@ -88,7 +94,7 @@ def deal_outcomes_upsert(
     def merge(load: _Load) -> None:
         deal_ledger.upsert_outcomes(warehouse, load.changes(), load.batch)
 
-    return _merge_loads(warehouse.table("deal_outcomes"), raw, cutoffs, merge)
+    return _merge_loads(warehouse, ["deal_outcomes"], raw, cutoffs, merge)
 
 
 def fact_activities_incremental_refresh(
@@ -101,7 +107,7 @@ def fact_activities_incremental_refresh(
         staged = together(spark, load.activities, load.changes, load.users)
         return facts.refresh_fact_activities(warehouse, *staged, raw, load.batch)
 
-    return _merge_loads(warehouse.table("fact_activities"), raw, cutoffs, merge)
+    return _merge_loads(warehouse, ["fact_activities"], raw, cutoffs, merge)
 
 
 def fact_deals_incremental_refresh(
@@ -113,4 +119,28 @@ def fact_deals_incremental_refresh(
     def merge(load: _Load) -> None:
         facts.refresh_fact_deals(warehouse, *together(spark, load.changes, load.users), raw, load.batch)
 
-    return _merge_loads(warehouse.table("fact_deals"), raw, cutoffs, merge)
+    return _merge_loads(warehouse, ["fact_deals"], raw, cutoffs, merge)
+
+
+def warehouse_compaction(
+    spark: SparkSession, folder: str, warehouse_dir: str | None = None, cutoffs: Sequence[date] = CUTOFFS
+) -> DataFrame:
+    """Merge all batches into both histories and facts, run maintenance, and compare the tables before and after."""
+    warehouse, raw = Warehouse(spark, warehouse_dir), Catalog.open(spark, folder)
+    names = ("dim_users", "dim_deal_history", "fact_activities", "fact_deals")
+
+    def merge(load: _Load) -> None:
+        facts.refresh_star(warehouse, *together(spark, load.activities, load.changes, load.users), raw, load.batch)
+
+    def measure(moment: str) -> DataFrame:
+        sizes = for_each(spark, lambda name: (name, *footprint(warehouse.table(name))), names)
+        schema = f"table_name string, files_{moment} bigint, bytes_{moment} bigint, stored_rows bigint"
+        totals = table_totals(warehouse, names).withColumnRenamed("row_count", f"rows_{moment}")
+        return totals.join(literal_rows(spark, sizes, schema), "table_name")
+
+    _merge_loads(warehouse, names, raw, cutoffs, merge)
+    before = measure("before").drop("control_total", "stored_rows")
+    maintain(warehouse)
+    sizes = [f"{size}_{moment}" for size in ("files", "bytes") for moment in ("before", "after")]
+    both = before.join(measure("after"), "table_name")
+    return both.select("table_name", "rows_before", "rows_after", "control_total", "stored_rows", *sizes)

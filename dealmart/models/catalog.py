@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from dealmart.models import dimensions, facts, staging
-from dealmart.models.deal_log import WON_STAGE, DealLog
+from dealmart.models.deal_log import DealLog
+from dealmart.models.rules import Rules
 from dealmart.sources.schemas import RAW_TABLES, read_extract
 from dealmart.sources.scratch import materialize
 from dealmart.sources.warehouse import Warehouse
@@ -24,6 +25,7 @@ class Model:
 
 
 _LOG_TABLES = ("stg_deal_changes", "dim_deal_history")
+_TIME_READERS = ("stg_deal_changes", "stg_activities", "stg_users")
 
 STAGING = {
     "stg_deal_changes": Model(staging.stg_deal_changes, ("raw_deal_changes",)),
@@ -55,24 +57,32 @@ MODELS = STAGING | DIMENSIONS | FACTS
 class Catalog:
     """Raw tables and models by name. Stored ones are read, and the others derived from those."""
 
-    def __init__(self, stored: Collection[str], read: Callable[[str], DataFrame], won_stage: int = WON_STAGE):
+    def __init__(
+        self,
+        stored: Collection[str],
+        read: Callable[[str], DataFrame],
+        rules: Rules = Rules(),
+        read_dated: Callable[[str], DataFrame] | None = None,
+    ):
+        self.rules = rules
         self._stored = stored
         self._read = read
-        self._won_stage = won_stage
+        self._read_dated = read_dated or read
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def of(cls, frames: Mapping[str, DataFrame], won_stage: int = WON_STAGE) -> Catalog:
+    def of(cls, frames: Mapping[str, DataFrame], rules: Rules = Rules()) -> Catalog:
         """Start from frames that are at hand."""
-        return cls(frames, frames.__getitem__, won_stage)
+        return cls(frames, frames.__getitem__, rules)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, won_stage: int = WON_STAGE) -> Catalog:
-        """Start from a warehouse, or else from a folder of ``raw_<table>.parquet`` extracts."""
+    def open(cls, spark: SparkSession, folder: str, **other_rules) -> Catalog:
+        """Start from a warehouse, under its own ``Rules``, or from a folder of ``raw_<table>.parquet`` extracts."""
         warehouse = Warehouse(spark, folder)
         if names := warehouse.names():
-            return cls(names, warehouse.read, won_stage)
-        return cls(RAW_TABLES, partial(read_extract, spark, folder), won_stage)
+            rules = replace(Rules.of(warehouse), **other_rules)
+            return cls(names, warehouse.read, rules, lambda name: warehouse.table(name).read_dated())
+        return cls(RAW_TABLES, partial(read_extract, spark, folder), Rules(**other_rules))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -81,9 +91,18 @@ class Catalog:
 
     def dated(self, name: str) -> DataFrame:
         """A raw table for a job that needs to know on which ``load_date`` each row came."""
-        if "load_date" not in self[name].columns:
-            raise ValueError(f"{name} has no load_date here; this job needs the dated Parquet extracts")
-        return self[name]
+        rows = self._read_dated(name)
+        if "load_date" not in rows.columns:
+            raise ValueError(f"{name} has no load_date here; this job needs rows that a dated load brought")
+        return rows
+
+    def under(self, rules: Rules) -> Catalog:
+        """The same stored tables, with the others derived by different rules."""
+        return Catalog(self._stored, self._read, rules, self._read_dated)
+
+    def loaded(self, condition: Column) -> Catalog:
+        """Only those rows of the growing raw tables whose ``load_date`` meets a condition, and all that follows."""
+        return Catalog(RAW_TABLES, lambda name: self.dated(name).where(condition), self.rules)
 
     def written(self, name: str) -> DataFrame:
         """A scan of a table, for reading it repeatedly. If it is not stored, it is materialized first."""
@@ -92,6 +111,8 @@ class Catalog:
     def build(self, name: str, **options) -> DataFrame:
         """Derive a model from its inputs, even if a copy of it is stored. ``options`` go to its function."""
         model = MODELS[name]
+        if name in _TIME_READERS:
+            options.setdefault("free_form", self.rules.free_form_times)
         inputs = [self._log(table) if table in _LOG_TABLES else self[table] for table in model.inputs]
         return model.build(*inputs, **options)
 
@@ -102,10 +123,10 @@ class Catalog:
     @cached_property
     def custom_log(self) -> DealLog:
         """The log with amounts and channels too, which only the staged changes have."""
-        return DealLog.from_changes(self["stg_deal_changes"], self._won_stage, custom=True)
+        return self._log("stg_deal_changes", custom=True)
 
-    def _log(self, table: str) -> DealLog:
+    def _log(self, table: str, custom: bool = False) -> DealLog:
         """The history holds the same changes as the staged log, so it is read if stored but never derived."""
         if table == "dim_deal_history" and table in self._stored:
-            return DealLog.from_history(self[table], self._won_stage)
-        return DealLog.from_changes(self["stg_deal_changes"], self._won_stage)
+            return DealLog.from_history(self[table], self.rules.won_stage)
+        return DealLog.from_changes(self["stg_deal_changes"], self.rules.won_stage, custom, self.rules.free_form_times)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dealmart.functions.columns import ColumnOrName, any_of, column
 from dealmart.functions.text import empty_to_null, read_integer
 from dealmart.functions.timestamps import read_timestamp
+from dealmart.operators.free_form_times import with_time
 from dealmart.operators.hot_keys import HotKeys
 from dealmart.operators.reshape import require_values, sparse_pivot
 from dealmart.operators.timeline import Timeline
@@ -56,10 +57,16 @@ class DealLog:
     won_stage: int = WON_STAGE
 
     @classmethod
-    def from_changes(cls, stg_deal_changes: DataFrame, won_stage: int = WON_STAGE, custom: bool = False) -> DealLog:
+    def from_changes(
+        cls, stg_deal_changes: DataFrame, won_stage: int = WON_STAGE, custom: bool = False, free_form: bool = False
+    ) -> DealLog:
         """Type the staged changes. With ``custom`` the events also have the columns of ``CUSTOM_READERS``."""
         extra = CUSTOM_READERS if custom else {}
-        events = sparse_pivot(placed_changes(stg_deal_changes), "field_key", "change_value", EVENT_READERS | extra)
+        created = F.when(F.col("field_key") == "add_time", F.col("change_value"))
+        changes = placed_changes(stg_deal_changes).withColumn("created", created)
+        events = sparse_pivot(changes, "field_key", "change_value", EVENT_READERS | extra)
+        if free_form:
+            events = with_time(events, "created", "add_time_event", free_form)
         events = events.withColumnRenamed("change_time", "valid_from").select(*LOG_COLUMNS, *extra)
         return cls(events, stg_deal_changes, won_stage)
 

@@ -1,4 +1,7 @@
-"""Staging: raw text becomes typed, tidy columns. No model here shuffles or removes repeats."""
+"""Staging: raw text becomes typed, tidy columns. No model here shuffles or removes repeats.
+
+With ``free_form``, a time that fits no fixed format gets a second, lenient reading.
+"""
 
 from __future__ import annotations
 
@@ -6,33 +9,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions.text import is_blank, normalized, read_integer, text_flag
-from dealmart.functions.timestamps import read_timestamp
+from dealmart.operators.free_form_times import with_time
 from dealmart.operators.reshape import flatten_json_objects, require_values
 
 SOURCE_SYSTEM = "crm_system"
 
 
-def stg_users(raw_users: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
+def stg_users(raw_users: DataFrame, source_system: str = SOURCE_SYSTEM, free_form: bool = False) -> DataFrame:
     """Saved user profiles that have a readable id and a name."""
     named = raw_users.where(~is_blank("name")).withColumn("user_id", read_integer("id"))
-    return require_values(named, "user_id").select(
+    return with_time(require_values(named, "user_id"), "modified", "modified_at", free_form).select(
         "user_id",
         F.trim("name").alias("user_name"),
         normalized("email").alias("email"),
-        read_timestamp("modified").alias("modified_at"),
+        "modified_at",
         F.lit(source_system).alias("source_system"),
     )
 
 
-def stg_activities(raw_activity: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
+def stg_activities(raw_activity: DataFrame, source_system: str = SOURCE_SYSTEM, free_form: bool = False) -> DataFrame:
     """Activities that have a readable id, timed by when they are due. The id is not a key."""
-    return require_values(raw_activity.withColumn("activity_id", read_integer("activity_id")), "activity_id").select(
+    known = require_values(raw_activity.withColumn("activity_id", read_integer("activity_id")), "activity_id")
+    return with_time(known, "due_to", "activity_timestamp", free_form).select(
         "activity_id",
         read_integer("deal_id").alias("deal_id"),
         read_integer("assigned_to_user").alias("user_id"),
         normalized("type").alias("activity_type_label"),
         text_flag("done", "true").alias("is_done"),
-        read_timestamp("due_to").alias("activity_timestamp"),
+        "activity_timestamp",
         F.lit(source_system).alias("source_system"),
     )
 
@@ -47,11 +51,11 @@ def stg_activity_types(raw_activity_types: DataFrame) -> DataFrame:
     )
 
 
-def stg_deal_changes(raw_deal_changes: DataFrame) -> DataFrame:
+def stg_deal_changes(raw_deal_changes: DataFrame, free_form: bool = False) -> DataFrame:
     """The whole audit log. Keys are not trimmed, so a padded key is a different, unknown field."""
-    return raw_deal_changes.select(
+    return with_time(raw_deal_changes, "change_time", "change_time", free_form).select(
         read_integer("deal_id").alias("deal_id"),
-        read_timestamp("change_time").alias("change_time"),
+        "change_time",
         F.lower("changed_field_key").alias("field_key"),
         F.trim("new_value").alias("change_value"),
     )

@@ -6,11 +6,20 @@ They write to ``warehouse_dir``, or without it to a new warehouse in scratch spa
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealmart.models.catalog import Catalog
+from dealmart.concurrency import for_each
+from dealmart.models.catalog import MODELS, Catalog
+from dealmart.models.rules import Rules
+from dealmart.operators.reshape import literal_rows
 from dealmart.plans import build, deliveries, raw_layer
-from dealmart.sources.schemas import read_export_lines
+from dealmart.plans.reconciliation import monthly_wins, table_totals
+from dealmart.sources.schemas import RAW_TABLES, read_export_lines
 from dealmart.sources.warehouse import Warehouse
+from dealmart.streaming import changes
+from dealmart.streaming.runner import watch_extracts
+
+_STAGED_TIMES = {"stg_users": "modified_at", "stg_activities": "activity_timestamp", "stg_deal_changes": "change_time"}
 
 
 def warehouse_gated_build(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -18,6 +27,39 @@ def warehouse_gated_build(spark: SparkSession, folder: str, warehouse_dir: str |
     return build.gated_build(Warehouse(spark, warehouse_dir), Catalog.open(spark, folder)).model_report()
 
 
+def warehouse_best_effort_build(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build all models with the hand-kept changes added and free-form times read, and count the rows recovered."""
+    warehouse, source = Warehouse(spark, warehouse_dir), Catalog.open(spark, folder)
+    tables = {name: source[name] for name in RAW_TABLES}
+    manual = spark.read.schema(tables["raw_deal_changes"].schema).parquet(f"{folder}/manual_deal_changes.parquet")
+    raw = Catalog.of(tables | {"raw_deal_changes": tables["raw_deal_changes"].union(manual)})
+    build.gated_build(warehouse, raw, build.BuildOptions(rules=Rules(free_form_times=True)))
+
+    def recovered(model: str) -> tuple[str, int]:
+        lenient, fixed = (
+            rows.agg(F.count(_STAGED_TIMES[model])).first()[0] for rows in (warehouse.read(model), raw[model])
+        )
+        return model, lenient - fixed
+
+    recoveries = literal_rows(spark, for_each(spark, recovered, _STAGED_TIMES), "model string, recovered_rows bigint")
+    totals = table_totals(warehouse, MODELS).drop("layer").withColumnRenamed("table_name", "model")
+    return totals.join(recoveries, "model", "left").fillna(0)
+
+
+def warehouse_won_stage(spark: SparkSession, folder: str, won_stage: int = 9) -> DataFrame:
+    """Try another won stage in a scratch warehouse: each month's wins as its fact, reports and streams count them."""
+    warehouse, raw = Warehouse(spark), Catalog.open(spark, folder)
+    log = warehouse.table("raw_deal_changes")
+    log.replace(raw["raw_deal_changes"].drop("load_date"))
+    build.gated_build(warehouse, raw, build.BuildOptions(rules=Rules(won_stage)))
+    (files,) = log.folder_paths()
+    jobs = (changes.maintain_daily_metrics, changes.maintain_current_state)
+    for_each(
+        spark, lambda job: job(watch_extracts(spark, files, "raw_deal_changes"), warehouse).awaitTermination(), jobs
+    )
+    return monthly_wins(warehouse)
+
+
 def raw_sorted_layout(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the raw tables in key order, and check that order in the written files."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -1,6 +1,6 @@
 """Data quality checks as queries over ``folder``: a warehouse, or a folder of raw Parquet extracts.
 
-The two that speak of loads need the ``load_date`` column, which only the extracts have.
+The two that speak of loads need to know each row's ``load_date``.
 """
 
 from __future__ import annotations
@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmart.functions.calendar import moment
-from dealmart.models import staging
 from dealmart.models.catalog import Catalog
-from dealmart.models.deal_log import DealLog
 from dealmart.operators.reshape import require_values, stack
 from dealmart.quality import assertions, history_audits, links, profiles, quarantine
 from dealmart.sources.warehouse import Warehouse
@@ -90,10 +88,7 @@ def late_change_restatement(spark: SparkSession, folder: str, reported_on: date
     """The activities in a past report whose deal context was changed by audit rows that came after it."""
     crm = Catalog.open(spark, folder)
     loaded, report_time = F.col("load_date") <= reported_on, moment(reported_on)
-    timed = require_values(staging.stg_activities(crm.dated("raw_activity").where(loaded)), "activity_timestamp")
+    timed = require_values(crm.loaded(loaded)["stg_activities"], "activity_timestamp")
     reported = timed.where(F.col("activity_timestamp") < report_time)
-    known, late = (
-        DealLog.from_changes(staging.stg_deal_changes(crm.dated("raw_deal_changes").where(arrival)))
-        for arrival in (loaded, ~loaded)
-    )
+    known, late = crm.loaded(loaded).deal_log, crm.loaded(~loaded).deal_log
     return history_audits.restated_activities(reported, known, late.where(F.col("valid_from") < report_time))

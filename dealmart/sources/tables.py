@@ -1,23 +1,25 @@
 """Parquet tables that change all at once or not at all.
 
-Overwriting a Parquet folder in place leaves half a table if the job stops, and rules out reading
-the old rows while writing the new ones. So every write goes to a new folder under ``data/``, and
-only then is a small file added under ``versions/`` that lists the folders making up the table.
-Readers follow the newest such file. A table has one writer at a time, and nothing is ever deleted.
+Overwriting a Parquet folder in place leaves half a table if the job stops, and rules out reading the old rows while
+writing the new ones. So every write goes to a new folder under ``data/``, and only then is a small file added under
+``versions/`` that lists the folders making up the table. Readers follow the newest such file.
+
+Files are never changed. To replace some rows, a write lists their places beside the new rows, and readers leave
+them out until the table is compacted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Container, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from dealmart.functions.calendar import day_of
 from dealmart.functions.columns import ColumnOrName
@@ -26,7 +28,12 @@ from dealmart.sources.files import Location
 # The month of rows without a time. It sorts after all others, like the open end of an interval.
 UNDATED = 99999999
 
+# Two columns that say something about a row but are no part of it: where it is stored, and on which day it came.
+PLACE = "_place"
+LOAD_DATE = "_load_date"
+
 _MONTH = "month_key"
+_SUPERSEDES = "supersedes"
 
 Marks = Mapping[str, Any]
 
@@ -41,17 +48,19 @@ def month_key(time: ColumnOrName) -> Column:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table."""
+    """One published state of a table: the rows in ``folders``, less those whose places are in ``superseded``."""
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    superseded: list[str] = field(default_factory=list)
     marks: dict = field(default_factory=dict)
     filed_by: str | None = None
+    has_load_dates: bool = False
 
 
 class Table:
-    """A stored table. With ``filed_by`` it is partitioned by the month of that time column.
+    """A stored table. With ``filed_by`` its writes are partitioned by the month of that time column.
 
     Writers may attach *marks*, such as the number of the batch they applied. Marks are published
     together with the rows and kept by later versions, so a retry can tell what was already done.
@@ -70,92 +79,126 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def months(self) -> set[int]:
-        """The months that hold rows."""
-        return {self._month_of(folder) for folder in self.version().folders}
+    def read(self, months: Container[int] | None = None, with_places: bool = False) -> DataFrame:
+        """The rows as of now; later writes do not affect the result.
+
+        With ``months``, rows filed under other months are skipped. Rows that were written unfiled always come.
+        """
+        return self._scan(
+            lambda folder: months is None or not _month_of(folder) or _month_of(folder) in months, with_places
+        )
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The rows as of now, or only those of some months. Later writes do not affect the result."""
-        return self._scan(lambda folder: months is None or self._month_of(folder) in months)
+    def read_dated(self) -> DataFrame:
+        """The rows with their ``load_date``, if any load recorded one."""
+        return self._scan(lambda _: True, with_dates=True).withColumnRenamed(LOAD_DATE, "load_date")
 
-    def read_after(self, number: int) -> DataFrame:
-        """The rows that were written after the version with this number."""
-        older = set(json.loads(self._version_file(number).read_text())["folders"]) if number else set()
-        return self._scan(lambda folder: folder not in older)
+    def read_appended(self, numbers: Container[int]) -> DataFrame:
+        """The rows that the versions with these numbers added to a table that is only ever appended to."""
+        return self._scan(lambda folder: int(folder.partition("-")[0]) in numbers)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._store(self._gathered(rows), self.version(), [], marks)
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add ``rows`` to the content."""
         current = self.version()
-        self._store(self._gathered(rows), current, current.folders, marks)
+        self._store(rows, Version(current.number, marks=current.marks), marks)
 
-    def replace_months(
-        self, months: Collection[int], remaining: DataFrame, added: DataFrame, marks: Marks | None = None
-    ) -> None:
-        """Reduce ``months`` to their ``remaining`` rows, copied without a shuffle, and add rows of any month."""
-        current = self.version()
-        kept = [folder for folder in current.folders if self._month_of(folder) not in months]
-        self._store(self._gathered(added).unionByName(remaining), current, kept, marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add ``rows`` to the content. A row that has a ``PLACE`` instead removes the stored row at that place."""
+        self._store(rows, self.version(), marks)
 
     def compact(self) -> None:
-        """Rewrite the table into few, large files if many writes have left it in pieces."""
+        """Rewrite the table into few, large files without superseded rows, if writes have left it in pieces."""
         current = self.version()
-        if len(current.folders) > (len(self.months()) if current.filed_by else 1):
-            rows = self.read() if current.filed_by else self.read().hint("rebalance")
-            Table(self.spark, self.path, current.filed_by).replace(rows)
+        if current.superseded or len(_writes(current)) > 1:
+            rows = self._scan(lambda _: True, with_dates=True)
+            Table(self.spark, self.path, current.filed_by).replace(rows if current.filed_by else rows.hint("rebalance"))
+
+    def folder_paths(self) -> list[str]:
+        return [f"{self.path}/data/{folder}" for folder in self.version().folders]
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, to be cleared once no job reads or writes them."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
-        written = Location(self.spark, f"{self.path}/data").names()
+        used, written = _writes(self.version()), Location(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
+    def old_version_files(self) -> list[str]:
+        newest, folder = self._version_file(self.version().number), f"{self.path}/versions"
+        return [path for name in Location(self.spark, folder).names() if (path := f"{folder}/{name}") != newest]
+
     def publish(self, version: Version) -> None:
         """Make a version whose folders are complete visible to readers."""
-        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
+        Location(self.spark, self._version_file(version.number)).publish_text(json.dumps(asdict(version)))
         logger.info("published version %d of %s", version.number, self.path)
 
-    def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/versions/{number:012d}.json")
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
-    def _scan(self, wanted: Callable[[str], bool]) -> DataFrame:
+    def _scan(self, wanted: Callable[[str], bool], with_places: bool = False, with_dates: bool = False) -> DataFrame:
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        paths = [f"{self.path}/data/{folder}" for folder in version.folders if wanted(folder)]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small month one file and splits a large one over many tasks."""
-        if self.filed_by is None:
-            return rows
-        return rows.withColumn(_MONTH, month_key(self.filed_by)).hint("rebalance", _MONTH).drop(_MONTH)
-
-    def _store(self, rows: DataFrame, current: Version, kept: list[str], marks: Marks | None) -> None:
-        if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(current.schema)):
-            raise ValueError(f"rows of {rows.schema.simpleString()} do not fit the table at {self.path}")
-        if kept and current.filed_by != self.filed_by:
-            raise ValueError(f"the table at {self.path} is filed by {current.filed_by}, not by {self.filed_by}")
-        folders, marks = kept + self._write(rows), {**current.marks, **(marks or {})}
-        self.publish(Version(current.number + 1, rows.schema.jsonValue(), folders, marks, self.filed_by))
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = uuid4().hex
-        target = f"{self.path}/data/{name}"
-        if self.filed_by is None:
-            rows.write.parquet(target)
-            return [name]
-        rows.withColumn(_MONTH, month_key(self.filed_by)).write.partitionBy(_MONTH).parquet(target)
-        return [f"{name}/{entry}" for entry in Location(self.spark, target).names() if entry.startswith(_MONTH)]
-
-    def _month_of(self, folder: str) -> int:
-        month = folder.partition("=")[2]
-        if not month:
-            raise ValueError(f"the table at {self.path} is not filed by month")
-        return int(month)
+        schema, folders = StructType.fromJson(version.schema), list(filter(wanted, version.folders))
+        rows = self._parquet(
+            schema.add(LOAD_DATE, DateType()) if with_dates and version.has_load_dates else schema, folders
+        )
+        # One task gives its files the same name in every month, so the folder is part of the place.
+        file = F.xxhash64(F.substring_index("_metadata.file_path", "/", -2))
+        placed = rows.withColumn(PLACE, F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row")))
+        if lists := list(filter(wanted, version.superseded)) if all(map(_month_of, folders)) else version.superseded:
+            placed = placed.join(self._parquet(f"{PLACE} struct<file bigint, row bigint>", lists), PLACE, "left_anti")
+        return placed.select(*rows.columns, PLACE) if with_places else placed.drop(PLACE) if lists else rows
+
+    def _parquet(self, schema: StructType | str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{folder}" for folder in folders])
+
+    def _store(self, rows: DataFrame, base: Version, marks: Marks | None) -> None:
+        schema = rows.drop(PLACE, LOAD_DATE).schema
+        if base.folders and _column_types(schema) != _column_types(StructType.fromJson(base.schema)):
+            raise ValueError(f"rows of {schema.simpleString()} do not fit the table at {self.path}")
+        if base.folders and base.filed_by not in (None, self.filed_by):
+            raise ValueError(f"the table at {self.path} is filed by {base.filed_by}, not by {self.filed_by}")
+        written = self._write(rows, f"{base.number + 1}-{uuid4().hex}")
+        lists = [folder for folder in written if f"{_SUPERSEDES}=true" in folder]
+        stored = replace(
+            base,
+            number=base.number + 1,
+            schema=base.schema if base.folders else schema.jsonValue(),
+            folders=base.folders + [folder for folder in written if folder not in lists],
+            superseded=base.superseded + lists,
+            marks={**base.marks, **(marks or {})},
+            filed_by=self.filed_by,
+            has_load_dates=base.has_load_dates or LOAD_DATE in rows.columns,
+        )
+        self.publish(stored)
+
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        """Write under ``data/name``, and return the folders that hold the files."""
+        levels = {}
+        if PLACE in rows.columns:
+            levels[_SUPERSEDES] = F.isnotnull(PLACE)
+        if self.filed_by:
+            levels[_MONTH] = month_key(self.filed_by)
+        blanked = {name: F.when(F.isnull(PLACE), F.col(name)) for name in rows.drop(PLACE).columns}
+        if levels:
+            # Rebalancing gives a small month one file and splits a large one over many tasks.
+            rows = rows.withColumns(levels | blanked if _SUPERSEDES in levels else levels).hint("rebalance", *levels)
+        Location(self.spark, f"{self.path}/data/{name}").claim()
+        rows.write.partitionBy(list(levels)).parquet(f"{self.path}/data/{name}")
+        folders = [name]
+        for level in levels:
+            entries = {folder: Location(self.spark, f"{self.path}/data/{folder}").names() for folder in folders}
+            folders = [
+                f"{folder}/{entry}" for folder in folders for entry in entries[folder] if entry.startswith(level)
+            ]
+        return folders
+
+
+def _month_of(folder: str) -> int:
+    """0 for a folder that was written unfiled."""
+    return int(folder.partition(f"{_MONTH}=")[2] or 0)
+
+
+def _writes(version: Version) -> set[str]:
+    return {folder.partition("/")[0] for folder in version.folders + version.superseded}
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

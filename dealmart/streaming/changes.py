@@ -1,6 +1,7 @@
 """Tables kept current from the stream of raw deal changes, which may come in any order.
 
-Each function starts its stream and returns it; ``every`` is as in ``start_stream``.
+Each function starts its stream and returns it; ``every`` is as in ``start_stream``. All follow the
+warehouse's ``Rules``.
 """
 
 from __future__ import annotations
@@ -16,13 +17,12 @@ from dealmart.functions.calendar import day_of, span
 from dealmart.functions.columns import flag
 from dealmart.incremental.histories import merge_deal_history
 from dealmart.incremental.merging import Batch, merge_tails, months_holding, upsert
-from dealmart.models.deal_log import STATE_EVENTS, WON_STAGE, DealLog, placed_changes
+from dealmart.models.deal_log import STATE_EVENTS, DealLog, placed_changes
 from dealmart.models.deal_state import newest_event
-from dealmart.models.staging import stg_deal_changes
 from dealmart.operators.intervals import merge_sessions
 from dealmart.operators.joins import narrow_to
 from dealmart.sources.warehouse import Warehouse
-from dealmart.streaming.runner import start_stream
+from dealmart.streaming.runner import staged_for, start_stream
 
 HISTORY = "dim_deal_history"
 CURRENT_STATE = "deal_current_state"
@@ -39,15 +39,14 @@ def maintain_history(raw_changes: DataFrame, warehouse: Warehouse, every: str |
     def merge(events: DataFrame, batch: Batch) -> None:
         merge_deal_history(warehouse, DealLog.from_history(events), batch)
 
-    return start_stream(DealLog.from_changes(stg_deal_changes(raw_changes)).events, warehouse, HISTORY, merge, every)
+    log = staged_for(warehouse, raw_deal_changes=raw_changes).deal_log
+    return start_stream(log.events, warehouse, HISTORY, merge, every)
 
 
-def maintain_current_state(
-    raw_changes: DataFrame, warehouse: Warehouse, every: str | None = None, won_stage: int = WON_STAGE
-) -> StreamingQuery:
+def maintain_current_state(raw_changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one row per deal. Each value is stored with its time, so an older change never overwrites it."""
-    log = DealLog.from_changes(stg_deal_changes(raw_changes), won_stage)
-    table = warehouse.table(CURRENT_STATE, filed_by="last_change_at")
+    log = staged_for(warehouse, raw_deal_changes=raw_changes).deal_log
+    table = warehouse.table(CURRENT_STATE)
 
     def with_state(deals: DataFrame) -> DataFrame:
         values = {name: F.col(event)["value"] for name, event in STATE_EVENTS.items()}
@@ -86,20 +85,18 @@ def deduplicate(raw_changes: DataFrame, warehouse: Warehouse, every: str | None
         else:
             table.append(changes.distinct(), batch.marks)
 
-    return start_stream(placed_changes(stg_deal_changes(raw_changes)), warehouse, DISTINCT_CHANGES, merge, every)
+    return start_stream(_placed(raw_changes, warehouse), warehouse, DISTINCT_CHANGES, merge, every)
 
 
-def maintain_daily_metrics(
-    raw_changes: DataFrame, warehouse: Warehouse, every: str | None = None, won_stage: int = WON_STAGE
-) -> StreamingQuery:
+def maintain_daily_metrics(raw_changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the counts of each kind of change per day. One row per day is small enough for Spark's own state."""
-    events = DealLog.from_changes(stg_deal_changes(raw_changes)).events
-    days = events.groupBy(day_of("valid_from").alias("day")).agg(
+    log = staged_for(warehouse, raw_deal_changes=raw_changes).deal_log
+    days = log.events.groupBy(day_of("valid_from").alias("day")).agg(
         F.count("*").alias("changes"),
         F.count("add_time_event").alias("creation_events"),
         F.count("stage_id_event").alias("stage_events"),
         F.count("user_id_event").alias("owner_events"),
-        F.count_if(F.col("stage_id_event") == won_stage).alias("won_events"),
+        F.count_if(F.col("stage_id_event") == log.won_stage).alias("won_events"),
         F.count("lost_reason_id_event").alias("lost_events"),
     )
 
@@ -114,7 +111,7 @@ def maintain_edit_sessions(
 ) -> StreamingQuery:
     """Keep each deal's bursts of edits. A late change can extend a stored session or join two into one."""
     table = warehouse.table(EDIT_SESSIONS, filed_by="ended_at")
-    single_edits = placed_changes(stg_deal_changes(raw_changes)).select(
+    single_edits = _placed(raw_changes, warehouse).select(
         "deal_id",
         F.col("change_time").alias("started_at"),
         F.col("change_time").alias("ended_at"),
@@ -127,3 +124,7 @@ def maintain_edit_sessions(
         merge_tails(table, edits, "deal_id", F.col("started_at") - span(max_gap), sessions, batch)
 
     return start_stream(single_edits, warehouse, EDIT_SESSIONS, merge, every)
+
+
+def _placed(raw_changes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return placed_changes(staged_for(warehouse, raw_deal_changes=raw_changes)["stg_deal_changes"])

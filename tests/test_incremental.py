@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from itertools import pairwise
+from unittest import mock
+
 import pytest
 
 from dealmart.definitions import definition
+from dealmart.incremental import queries
 from dealmart.incremental.deal_ledger import merge_ledger, upsert_outcomes
 from dealmart.incremental.facts import refresh_fact_activities, refresh_fact_deals
 from dealmart.incremental.histories import merge_deal_history
 from dealmart.incremental.merging import Batch
 from dealmart.models.catalog import Catalog
-from tests.comparison import assert_matches_sql, tuples
+from dealmart.plans.maintenance import footprint
+from dealmart.sources.tables import Table
+from tests.comparison import assert_matches_sql, run_sql, tuples
 from tests.helpers import Killed, at, killed_before_publishing
 from tests.made_up import HANDMADE, raw_arrow
 
@@ -83,3 +90,25 @@ def test_jobs_share_a_warehouse_survive_a_stop_and_ignore_a_repeated_batch(spark
     assert {warehouse.table(name).version().number for name in warehouse.names()} == {2}
     for name in ("deal_outcomes", "fact_deals", "fact_activities"):
         assert_matches_sql(warehouse.read(name).drop("first_batch", "last_batch"), definition(name), handmade_dir)
+
+
+def test_batches_write_only_what_changed_and_maintenance_leaves_only_the_rows(spark, small_dir):
+    states, publish = defaultdict(list), Table.publish
+
+    def publish_and_look(table, version):
+        publish(table, version)
+        if version.folders:
+            states[table.path.rpartition("/")[2]].append((Counter(table.read().collect()), footprint(table).records))
+
+    with mock.patch.object(Table, "publish", publish_and_look):
+        report = queries.warehouse_compaction(spark, small_dir).collect()
+    for name, versions in states.items():
+        for (before, stored_before), (after, stored_after) in pairwise(versions[:3]):
+            assert stored_after - stored_before <= 2.1 * (after - before).total(), name
+    totals = dict(zip(*run_sql(definition("control_totals"), small_dir).to_pydict().values()))
+    assert {row.table_name: row.control_total for row in report} == totals
+    for row in report:
+        assert row.rows_before == row.rows_after == row.stored_rows == len(
+            run_sql(definition(row.table_name), small_dir)
+        )
+        assert row.files_after <= row.files_before and row.bytes_after <= row.bytes_before

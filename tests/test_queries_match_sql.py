@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dealmart.definitions import defined_names, definition
 from dealmart.queries import all_queries
@@ -17,14 +20,23 @@ SESSION_FOR = {"small_dir": "spark", "awkward_dir": "strained", "empty_dir": "sp
 
 @pytest.fixture(scope="module")
 def results(request):
-    """The selected cases, started together: on tiny data a query mostly waits for its many small jobs."""
+    """The selected cases, started together: on tiny data a query mostly waits for its many small jobs.
+
+    Each gives the plans of all that its query wrote and returned, and its rows.
+    """
+    written, write = ContextVar("written"), DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        written.get().append(plan_of(writer._df))
+        write(writer, *arguments, **options)
 
     def run(name, session, folder):
+        written.set([])
         result = QUERIES[name](session, folder)
-        return plan_of(result), result.toArrow()
+        return "".join([*written.get(), plan_of(result)]), result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(8) as pool:
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write), ThreadPoolExecutor(8) as pool:
         yield {
             (case["name"], case["data"]): pool.submit(
                 run, case["name"], *map(request.getfixturevalue, (SESSION_FOR[case["data"]], case["data"]))

@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from dealmart.concurrency import for_each
+from dealmart.operators.reshape import stack
 from dealmart.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
 from dealmart.sources.tables import UNDATED
 from tests.comparison import tuples
@@ -26,7 +27,7 @@ def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(s
     table.append(spark.range(1))
     assert tuples(before) == [(0,), (1,)]
     assert tuples(table.read()) == [(0,), (10,), (11,)]
-    assert tuples(table.read_after(2)) == [(0,)]
+    assert tuples(table.read_appended({3})) == [(0,)]
 
 
 def test_failed_and_unpublished_writes_change_nothing(spark, warehouse):
@@ -55,14 +56,14 @@ def test_rows_of_another_shape_cannot_be_appended(spark, warehouse):
         table.append(spark.range(1).selectExpr("string(id) AS id"))
 
 
-def test_months_are_read_and_replaced_separately(spark, warehouse):
+def test_months_are_read_separately_and_rows_replaced_by_place(spark, warehouse):
     def rows(*values):
         return frame(spark, values, "id int, time timestamp_ntz")
 
     table = warehouse.table("events", filed_by="time")
     table.replace(rows((1, at("2024-01-31")), (2, at("2024-02-01")), (3, None), (5, at("2024-02-02"))))
-    assert table.months() == {202401, 202402, UNDATED}
-    table.replace_months({202402}, table.read({202402}).where("id = 5"), rows((4, at("2024-01-01"))))
+    assert [table.read({month}).count() for month in (202401, 202402, UNDATED)] == [1, 2, 1]
+    table.append(stack([table.read({202402}, with_places=True).where("id = 2"), rows((4, at("2024-01-01")))]))
     assert [row[0] for row in tuples(table.read())] == [1, 3, 4, 5]
     assert [row[0] for row in tuples(table.read({202401}))] == [1, 4]
     assert table.read(set()).collect() == []
