@@ -1,6 +1,7 @@
 """An exact n-gram Jaccard self-join by prefix trees, and the groups of near duplicates that its links form.
 
-1. Equal shingle sets become one, and the others are put in a global order (``shingle_sets``).
+1. Shingle sets are put in a global order (``shingle_sets``). Equal sets become one, and so does a *family* of sets
+   that differ only in shingles of their own, such as a form filled in a million times.
 2. Similar sets share a token of their prefixes. Every such token has a leader, the first set that holds it, and a
    set goes to each of its leaders once. So a long text with one near copy moves once, not once per token.
 3. A leader's sets are cut into blocks of bounded size. A task stores one block in a prefix tree and walks it with
@@ -21,7 +22,7 @@ from dealmart.functions.columns import or_zero
 from dealmart.llm.batches import from_lists
 from dealmart.llm.prefix_tree import Sets, similar_sets
 from dealmart.llm.rows import ORIGINAL, beside_original, originals
-from dealmart.llm.shingle_sets import least_overlap, shingle_sets
+from dealmart.llm.shingle_sets import ShingleSets, least_overlap, shingle_sets
 from dealmart.operators.graph import connected_components
 from dealmart.operators.joins import lookup_join, salted_join
 from dealmart.sources.scratch import materialize
@@ -29,7 +30,7 @@ from dealmart.sources.scratch import materialize
 _TOKENS_PER_BLOCK = 500_000
 
 
-def jaccard_groups(documents: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 512) -> DataFrame:
+def jaccard_groups(documents: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 1024) -> DataFrame:
     """For every row of ``(doc_id, text)``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text's set holds its distinct runs of
@@ -48,20 +49,13 @@ def jaccard_groups(documents: DataFrame, width: int = 5, threshold: float = 0.8,
     def join_tile(tile: pa.Table) -> pa.Table:
         return _link_blocks(tile, ratio)
 
-    tiles = _tiles(sets.ordered, ratio, block_sets).groupBy("leader", "low_block", "high_block")
+    firsts = [F.min(name).alias(name) for name in ("set_id", "doc_id")]
+    families = materialize(sets.ordered.groupBy("family").agg(*firsts, F.sum("copies").alias("copies")))
+    heads = sets.ordered.select("set_id", "n_shingles", "tokens").join(families.drop("family"), "set_id")
+    tiles = _tiles(materialize(heads), ratio, block_sets).groupBy("leader", "low_block", "high_block")
     node_type = "struct<doc_id bigint, set_id bigint>"
     linked = materialize(tiles.applyInArrow(join_tile, f"node {node_type}, root {node_type}, n_links bigint"))
-    components = connected_components(linked.select("node", "root"))
-    counts = linked.groupBy("node.set_id").agg(F.sum("n_links").alias("n_links"))
-    groups = (
-        sets.distinct.join(counts, "set_id", "left")
-        .join(components.select("node.set_id", "component"), "set_id", "left")
-        .select(
-            "digest",
-            F.coalesce("component.doc_id", "doc_id").alias("component_id"),
-            (F.col("copies") - 1 + or_zero("n_links")).alias("n_links"),
-        )
-    )
+    groups = _groups(sets, families, linked, ratio)
     return salted_join(sets.documents, groups.where("n_links > 0"), ["digest"]).select(
         "doc_id",
         "n_shingles",
@@ -87,12 +81,33 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return kept.union(originals(marked.where("stays").groupBy("doc_id").agg(least)))
 
 
+def _groups(sets: ShingleSets, families: DataFrame, linked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per ``digest``, the ``component_id`` and ``n_links`` that follow from the links between families."""
+    components = connected_components(linked.select("node", "root")).select("node.set_id", "component")
+    counts = linked.groupBy("node.set_id").agg(F.sum("n_links").alias("outer_links"))
+    shared, size = F.col("family.n_tokens").cast("bigint"), F.col("family.n_shingles")
+    links_within = shared * threshold.denominator >= (2 * size - shared) * threshold.numerator
+    facts = families.join(counts, "set_id", "left").join(components, "set_id", "left").select(
+        "family",
+        F.coalesce("component.doc_id", "doc_id").alias("family_component"),
+        F.when(links_within, F.col("copies")).alias("linked_copies"),
+        "outer_links",
+    )
+    linked_families = facts.dropna("all", subset=["linked_copies", "outer_links"])
+    members = salted_join(sets.ordered.select("set_id", "family"), linked_families, ["family"], "inner")
+    return sets.distinct.join(members, "set_id", "left").select(
+        "digest",
+        F.coalesce("family_component", "doc_id").alias("component_id"),
+        (F.coalesce("linked_copies", "copies") - 1 + or_zero("outer_links")).alias("n_links"),
+    )
+
+
 def _tiles(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
     """Copy each set to every pair of blocks that it belongs to, with the prefix tokens ``led`` by that leader."""
     prefix = F.slice("tokens", 1, (F.size("tokens") - least_overlap(threshold) + 1).cast("int"))
     held = sets.select("set_id", "n_shingles", F.explode(prefix).alias("token"))
     leaders = held.groupBy("token").agg(F.min("set_id").alias("leader"), F.count("*").alias("holders"))
-    led = salted_join(held, leaders.where("holders > 1"), ["token"], "inner")
+    led = salted_join(held, materialize(leaders.where("holders > 1")), ["token"], "inner")
     members = materialize(led.groupBy("leader", "set_id", "n_shingles").agg(F.collect_list("token").alias("led")))
 
     needed = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / _TOKENS_PER_BLOCK)

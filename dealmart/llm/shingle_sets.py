@@ -41,6 +41,7 @@ class ShingleSets(NamedTuple):
 
     ``distinct``: per ``digest`` a ``set_id``, its smallest ``doc_id`` and its number of ``copies``.
     ``ordered``: the distinct sets that may be similar to another, with ascending ``tokens`` for their shared shingles.
+    Those of one ``family`` have the same size and tokens, and so differ only in shingles that no other set has.
     """
 
     documents: DataFrame
@@ -65,10 +66,11 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> Shing
     candidates = distinct.where("may_link")
     ordered = _ordered_tokens(texts, candidates, width, common).join(candidates, "set_id")
     ordered = ordered.where(F.size("tokens") >= least_overlap(threshold))
+    family = F.struct("n_shingles", F.size("tokens").alias("n_tokens"), "token_digest").alias("family")
     return ShingleSets(
         described.select("doc_id", "n_shingles", "digest"),
         distinct.select("digest", "set_id", "doc_id", "copies"),
-        materialize(ordered.select("set_id", "doc_id", "copies", "n_shingles", "tokens")),
+        materialize(ordered.select("set_id", "doc_id", "copies", "n_shingles", "tokens", family)),
     )
 
 
@@ -173,12 +175,13 @@ def _ordered_tokens(texts: DataFrame, candidates: DataFrame, width: int, common:
         order = np.lexsort((tokens, set_ids))
         order = order[run_bounds(set_ids[order], tokens[order])[:-1]]
         runs = run_bounds(set_ids[order])
-        return pa.table({"set_id": set_ids[order[runs[:-1]]], "tokens": to_lists(tokens[order], runs)})
+        columns = [set_ids[order[runs[:-1]]], to_lists(tokens[order], runs), _digests(tokens[order], runs)]
+        return pa.table(columns, ["set_id", "tokens", "token_digest"])
 
     wanted = lookup_join(texts, candidates.select("doc_id", "set_id", "digest"), ["doc_id"], "inner")
     by_shingle = _by_shingle(wanted, postings, common, n_buckets)
     by_set = by_shingle.groupBy("bucket").applyInArrow(rank_shared, by_shingle.schema)
-    return by_set.groupBy("bucket").applyInArrow(gather, "set_id bigint, tokens array<bigint>")
+    return by_set.groupBy("bucket").applyInArrow(gather, "set_id bigint, tokens array<bigint>, token_digest binary")
 
 
 def _by_shingle(texts: DataFrame, postings: Callable, common: Broadcast, n_buckets: int) -> DataFrame:

@@ -3,12 +3,15 @@
 import random
 import re
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from dealmart.llm import near_duplicates
 from dealmart.llm.batches import bounds_of
 from dealmart.llm.near_duplicates import drop_near_duplicates, jaccard_groups
 from dealmart.llm.prefix_tree import Sets, build_tree, similar_sets
@@ -42,6 +45,10 @@ def tangled_corpus():
     texts += [f"{prose(seed, seed % 25)} {footer}" for seed in range(10, 70)]
     texts += [" ".join(rng.choices("ab", k=rng.randint(1, 40))) for _ in range(80)]
     texts += [prose(2, 40)] * 150 + [prose(2, 40).upper().replace(" ", "\n\t"), prose(3, 60), *ODD_TEXTS, *ODD_TEXTS]
+    # Forms whose own words are too many for the copies to link with each other, with and without the blank form.
+    texts += [
+        f"{prose(form, 40)} {prose(100 * form + seed, 5)}" for form in (4, 5) for seed in range(30)
+    ] + [prose(4, 40)]
     rng.shuffle(texts)
     return texts
 
@@ -65,6 +72,13 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     assert [row[2:] for row in found] == [(0, 1), (0, 1), (2, 0), (3, 1), (3, 1), (5, 0)]
 
 
+def test_a_form_filled_in_very_often_is_never_compared_with_itself(strained):
+    form = F.concat_ws(" ", F.lit(prose(1, 50)), "id", F.lit(prose(2, 50)))
+    with mock.patch.object(near_duplicates, "_link_blocks", None):
+        found = jaccard_groups(strained.range(20_000).select(F.col("id").alias("doc_id"), form.alias("text")))
+    assert tuples(found.groupBy("component_id", "n_links").count()) == [(0, 19_999, 20_000)]
+
+
 def test_null_and_repeated_ids(spark):
     one, two = prose(1, 80), prose(2, 80)
     rows = [
