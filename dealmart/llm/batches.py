@@ -23,6 +23,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iter
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // _BATCH_BYTES)):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
