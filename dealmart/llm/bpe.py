@@ -29,7 +29,7 @@ REUSE_BYTES = 16 * 1024 * 1024
 _ENTRY_BYTES = 64
 
 # Words, numbers, marks and white space of several kinds, for trying a tokenizer out.
-_TRIAL = "It's  a\n\ntest: 1 234 don't   STOP . é ́x\t \n 漢 字 of the end "
+_TRIAL = "It's  a\n\ntest: 1 234 don't \u00a0 STOP . e\u0301 \u0301x\t \n 漢 字 of the end "
 
 
 def encode_texts(

@@ -114,7 +114,7 @@ def flatten(html: str) -> list[Block]:
 
 def _decoded(text: str) -> str:
     """Python refuses numbers of thousands of digits. They name no character anyway."""
-    return unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text)) if "&" in text else text
 
 
 def _entered(outer: _Context, tag: str, is_block: bool, attribute_text: str, position: int) -> _Context:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.comparison import assert_same_table
 from tests.helpers import frame
 
-ODD_TEXTS = [None, "", " \t\n", "one", "a\0b \0", "É é İ 😀 x y", "x" * 5000, "\r\n".join(["Same line."] * 3)]
+ODD_TEXTS = [None, "", " \t\n", "one", "a\0b \0", "É é İ 😀\u00a0x\u2028y", "x" * 5000, "\r\n".join(["Same line."] * 3)]
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

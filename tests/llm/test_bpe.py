@@ -23,8 +23,8 @@ from tests.helpers import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-PIECES = ["a", "The", "'ll", "'", " ", "  ", "\n", "\t", "\r", "\0", "\x1c", "\x85", " ", " ", "　"]
-PIECES += ["é", "́", "İ", "ΟΣ", "漢字", "가", "😀", "12", "...", "<|endoftext|>", "<|", "x" * 30]
+PIECES = ["a", "The", "'ll", "'", " ", "  ", "\n", "\t", "\r", "\0", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000"]
+PIECES += ["e\u0301", "\u0301", "İ", "ΟΣ", "漢字", "가", "😀", "12", "...", "<|endoftext|>", "<|", "x" * 30]
 
 
 @cache

@@ -25,7 +25,7 @@ REPORTS = [query for query in queries_of(queries).values() if query is not queri
 @pytest.fixture(scope="module")
 def odd_corpus(tmp_path_factory):
     rng = random.Random(1)
-    pieces = ["a", "b", "A", "cc by", "All rights reserved", "#|", "😀", " ", " ", "\n", "\n", "\r", "\x0c", " "]
+    pieces = ["a", "b", "A", "cc by", "All rights reserved", "#|", "😀", " ", " ", "\n", "\n", "\r", "\x0c", "\u00a0"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(200))) for _ in range(200)]
     return write_tables(tmp_path_factory.mktemp("odd"), [*texts, *ODD_TEXTS * 2, "a a a a", f"{prose(1, 40_000)} " * 2])
 

@@ -40,7 +40,7 @@ def found_at_random(scanner, candidates):
     return [candidate for candidate, own in zip(candidates, spans) if any(span.kind == "random" for span in own)]
 
 
-PIECES = ["Token", "toKen", "API_key", "passwd", "=", ": ", '"', " ", "😀", "AKIA", "12345678", "abcdef012345", "x"]
+PIECES = ["Token", "to\u212aen", "API_key", "passwd", "=", ": ", '"', " ", "😀", "AKIA", "12345678", "abcdef012345", "x"]
 
 
 @settings(deadline=None, max_examples=400)
