@@ -141,13 +141,18 @@ def _shared_counts(texts: DataFrame, width: int, screen: np.uint64, common: Broa
             yield np.repeat(batch["doc_id"].to_numpy(), np.diff(screened.searchsorted(bounds))), shingles[screened]
 
     def count_shared(bucket: pa.Table) -> pa.Table:
-        doc_ids = np.sort(_shared_postings(bucket, common)[0])
-        runs = run_bounds(doc_ids)
-        return pa.table({"doc_id": doc_ids[runs[:-1]], "n_shared": np.diff(runs)})
+        doc_ids, counts = np.unique(_shared_postings(bucket, common)[0], return_counts=True)
+        return pa.table(_pack(doc_ids % n_buckets, doc_ids, counts))
 
-    buckets = _by_shingle(texts.dropna(subset="doc_id"), postings, common, _bucket_count(texts, total))
-    counts = buckets.groupBy("bucket").applyInArrow(count_shared, "doc_id bigint, n_shared bigint")
-    return counts.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
+    def add_up(bucket: pa.Table) -> pa.Table:
+        doc_ids, counts = _unpack(bucket)
+        partial = pa.table({"doc_id": doc_ids, "n": counts.view(np.int64)}).group_by("doc_id", use_threads=False)
+        return partial.aggregate([("n", "sum")]).rename_columns({"n_sum": "n_shared"})
+
+    n_buckets = _bucket_count(texts, total)
+    by_shingle = _by_shingle(texts.dropna(subset="doc_id"), postings, common, n_buckets)
+    by_document = by_shingle.groupBy("bucket").applyInArrow(count_shared, by_shingle.schema)
+    return by_document.groupBy("bucket").applyInArrow(add_up, "doc_id bigint, n_shared bigint")
 
 
 def _ordered_tokens(texts: DataFrame, candidates: DataFrame, width: int, common: Broadcast) -> DataFrame:
@@ -192,7 +197,7 @@ def _by_shingle(texts: DataFrame, postings: Callable, common: Broadcast, n_bucke
             salt = np.where(find_sorted(common.value[0], shingles) >= 0, ids.view(np.uint64), 0)
             yield _pack((shingles + salt) % np.uint64(n_buckets), ids, shingles)
 
-    return texts.mapInArrow(deal, "bucket int, id_steps array<bigint>, hashes array<bigint>")
+    return texts.mapInArrow(deal, "bucket int, id_steps array<bigint>, values array<bigint>")
 
 
 def _shared_postings(bucket: pa.Table, common: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,21 +214,21 @@ def _shared_postings(bucket: pa.Table, common: Broadcast) -> tuple[np.ndarray, n
     return ids[shared], shingles[shared], holders[shared]
 
 
-def _pack(buckets: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+def _pack(buckets: np.ndarray, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """One row per bucket. Ids go as steps from one to the next, which compress far better."""
     order = buckets.astype(np.min_scalar_type(buckets.max(initial=0))).argsort(kind="stable")
     buckets, ids = buckets[order], ids[order]
     runs = run_bounds(buckets)
     steps = np.diff(ids, prepend=0)
     steps[runs[:-1]] = ids[runs[:-1]]
-    columns = [buckets[runs[:-1]].astype(np.int32), to_lists(steps, runs), to_lists(hashes[order], runs)]
-    return pa.record_batch(columns, ["bucket", "id_steps", "hashes"])
+    columns = [buckets[runs[:-1]].astype(np.int32), to_lists(steps, runs), to_lists(values[order], runs)]
+    return pa.record_batch(columns, ["bucket", "id_steps", "values"])
 
 
 def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     steps, bounds = from_lists(bucket["id_steps"])
     sums = bounds_of(steps)
-    return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), from_lists(bucket["hashes"])[0].view(np.uint64)
+    return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), from_lists(bucket["values"])[0].view(np.uint64)
 
 
 def _bucket_count(rows: DataFrame, postings: int) -> int:
