@@ -12,9 +12,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Work arrays are several times as large as the text, and are fastest while they fit the processor's cache.
 _BATCH_BYTES = 2 * 1024 * 1024
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in small batches, unless the session has a limit of its own.
+
+    By default a batch has up to 64 MB, and both sides keep several copies of it outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, _BATCH_BYTES)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dealmart.llm.batches import find_sorted, small_batches, split, text_bytes, to_lists
+from dealmart.llm.batches import find_sorted, limit_transfers, small_batches, split, text_bytes, to_lists
 from dealmart.llm.bpe_chunks import ChunkEncoder, chunk_bounds
 from dealmart.llm.rows import readable
 from dealmart.llm.vocabularies import broadcast_file
@@ -46,6 +46,7 @@ def encode_texts(
     encoded, whatever its id, and other columns are not read.
     """
     spark = documents.sparkSession
+    limit_transfers(spark)
     tokenizer_file = broadcast_file(spark, tokenizer_path)
     trial = _load(tokenizer_file)
     if ChunkEncoder(trial, {}).encode(pa.array([_TRIAL])).ids.tolist() != trial.encode(
@@ -71,6 +72,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null and empty lists give an empty text. Null, negative and unknown ids are skipped.
     """
+    limit_transfers(encoded.sparkSession)
     tokenizer_file = broadcast_file(encoded.sparkSession, tokenizer_path)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

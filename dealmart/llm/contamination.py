@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from dealmart.functions.columns import or_zero
 from dealmart.llm.alignment import MATCH, align
-from dealmart.llm.batches import bounds_of, from_lists, ranges, run_bounds, small_batches, split, to_lists
+from dealmart.llm.batches import (
+    bounds_of,
+    from_lists,
+    limit_transfers,
+    ranges,
+    run_bounds,
+    small_batches,
+    split,
+    to_lists,
+)
 from dealmart.llm.rows import beside_original, originals, readable
 from dealmart.llm.words import ALPHANUMERIC, Words, find_words, ngram_hashes
 from dealmart.operators.joins import lookup_join
@@ -98,6 +107,7 @@ def _identity() -> Column:
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
+    limit_transfers(documents.sparkSession)
     items = materialize(_items(benchmark, policy.seed_words))
     seeds = materialize(_rare_seeds(items, documents.select(readable()), policy))
     # An alignment with a positive score spans fewer than three times the item's words.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dealmart.llm.batches import bounds_of, owners, small_batches, split
+from dealmart.llm.batches import bounds_of, limit_transfers, owners, small_batches, split
 from dealmart.llm.decision_tree import Split, fit_tree, predict
 from dealmart.llm.html_blocks import Block, flatten
 from dealmart.llm.rows import readable
@@ -34,6 +34,7 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> Dat
     markup is no error. Null or empty html gives an empty text. Every row is extracted on its own, whatever its
     id, and other columns are not read.
     """
+    limit_transfers(pages.sparkSession)
     tree = default_tree() if tree is None else tree
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

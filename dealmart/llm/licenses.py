@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dealmart.llm.batches import small_batches, split
+from dealmart.llm.batches import limit_transfers, small_batches, split
 from dealmart.llm.containment_join import TemplateIndex
 from dealmart.llm.license_templates import PHRASES, TEMPLATES, Template
 from dealmart.llm.words import ALPHANUMERIC, Words, find_words
@@ -51,6 +51,7 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    limit_transfers(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     wordings = _word_hashes([template.text for template in templates])
     if sum(map(len, wordings)) > _MAX_TEMPLATE_WORDS:

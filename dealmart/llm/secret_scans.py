@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.llm.batches import small_batches
+from dealmart.llm.batches import limit_transfers, small_batches
 from dealmart.llm.rows import readable
 from dealmart.llm.vocabularies import broadcast_file
 
@@ -117,6 +117,7 @@ def find_secrets(documents: DataFrame, rank_path: str, max_chars_per_token: floa
     kinds may overlap. Texts of any length are scanned whole, and null or empty ones have no spans. Every row is
     scanned on its own, whatever its id, and other columns are not read.
     """
+    limit_transfers(documents.sparkSession)
     rank_file = broadcast_file(documents.sparkSession, rank_path)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +136,7 @@ def redact_secrets(
 
     The name in an assignment stays, and a null text stays null.
     """
+    limit_transfers(documents.sparkSession)
     rank_file = broadcast_file(documents.sparkSession, rank_path)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

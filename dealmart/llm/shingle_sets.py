@@ -22,7 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions.columns import or_zero
-from dealmart.llm.batches import bounds_of, find_sorted, from_lists, owners, run_bounds, small_batches, split, to_lists
+from dealmart.llm.batches import (
+    bounds_of,
+    find_sorted,
+    from_lists,
+    limit_transfers,
+    owners,
+    run_bounds,
+    small_batches,
+    split,
+    to_lists,
+)
 from dealmart.llm.words import NON_SPACE, find_words, ngram_hashes
 from dealmart.operators.joins import lookup_join
 from dealmart.sources.scratch import materialize
@@ -51,6 +61,7 @@ class ShingleSets(NamedTuple):
 
 def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> ShingleSets:
     """Read the texts three times, and store nothing of them but the sets that may be similar to another."""
+    limit_transfers(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     screen = np.uint64(min(2**64 - 1, int(2**64 * max(0.05, _SCREEN_MARGIN * (1 - threshold)))))
     described, frequent = _describe(texts, width, screen)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from dealmart.functions.columns import or_zero
-from dealmart.llm.batches import small_batches
+from dealmart.llm.batches import limit_transfers, small_batches
 from dealmart.llm.chat_steps import read_message
 from dealmart.llm.json_schemas import require_supported
 from dealmart.operators.hot_keys import HotKeys
@@ -44,6 +44,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     Null turns come first, tied ones go by role and then content, and repeated rows stay. A null text is empty,
     null conversation ids form one conversation, and other columns are not read.
     """
+    limit_transfers(messages.sparkSession)
     steps = materialize(_steps(messages, tools))
     with_id = steps.dropna(subset="call_id").withColumn("call", _call_key("call_id"))
     links = _links(with_id).hint("shuffle_hash")
