@@ -74,13 +74,13 @@ def keep_in_step(table: Table, source: Table, derive: Callable[[DataFrame], Data
 
 def revise(
     table: Table,
-    months: Container[int],
+    months: Container[int] | None,
     mark: Callable[[DataFrame], DataFrame],
     rebuild: Callable[[DataFrame], DataFrame],
-    batch: Batch,
+    marks: Marks,
     arrivals: DataFrame | None = None,
 ) -> None:
-    """Replace the stale rows of a table, all of which lie in ``months``, by what ``rebuild`` makes of them.
+    """Replace the stale rows of a table, all of which lie in ``months`` if given, by what ``rebuild`` makes of them.
 
     ``mark`` adds the column ``stale``. It also sees the ``arrivals``, and must mark them all.
     """
@@ -91,7 +91,7 @@ def revise(
     # A row that comes out as often as it was stored stays where it is.
     surplus = overall(F.sum, F.when(F.isnull(PLACE), 1).otherwise(-1))
     compared = Timeline.of(materialize(stack([old, new])), columns, [PLACE]).measure(surplus=surplus)
-    table.append(compared.rows().where("surplus != 0").select(*stored.columns), batch.marks)
+    table.append(compared.rows().where("surplus != 0").select(*stored.columns), marks)
 
 
 def merge_tails(
@@ -117,7 +117,7 @@ def merge_tails(
     def mark(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, tail_starts, [key]).withColumn("stale", in_tail(table))
 
-    revise(table, months_from(arrivals, since), mark, rebuild, batch, arrivals)
+    revise(table, months_from(arrivals, since), mark, rebuild, batch.marks, arrivals)
 
 
 def upsert(

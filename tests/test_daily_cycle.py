@@ -38,10 +38,11 @@ def test_a_build_and_its_deliveries_equal_a_full_build(spark, warehouse, handmad
         assert main([arguments[0], warehouse.root, *arguments[1:]], spark) == 0
 
     growing = (CHANGES, "raw_activity", "raw_users")
-    exported = HANDMADE | {name: HANDMADE[name][1::3] for name in growing} | {"raw_stages": HANDMADE["raw_stages"][1:]}
+    exported = {name: rows[1::3] if name in growing else rows[::2] for name, rows in HANDMADE.items()}
     run("build", "--csv", write_exports(tmp_path / "csv", exported), "--load-date", "2025-01-01")
-    deliver(tmp_path, "2025-01-02", {name: HANDMADE[name][2::3] for name in growing})
-    deliver(tmp_path, "2025-01-03", {"raw_stages": HANDMADE["raw_stages"][:1]})
+    deliver(
+        tmp_path, "2025-01-02", {name: rows[2::3] if name in growing else rows[1::2] for name, rows in HANDMADE.items()}
+    )
     with killed_before_publishing("fact_activities"), pytest.raises(Killed):
         run("merge", str(tmp_path / "in"))
     run("merge", str(tmp_path / "in"))
