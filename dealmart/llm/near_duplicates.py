@@ -7,18 +7,22 @@
 3. A leader's sets are cut into blocks of bounded size. A task stores one block in a prefix tree and walks it with
    one other block. A pair counts only under the leader of its first common token, and hence exactly once.
 4. Tasks report link counts and a spanning forest, never the pairs. Connected components join the forests.
+
+Counting all links takes every pair of blocks. Finding the groups does not: once most of a large crowd is known to be
+connected, only the others are still compared with everyone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmart.functions.columns import or_zero
+from dealmart.functions.columns import or_zero, sum_where
 from dealmart.llm.batches import from_lists
 from dealmart.llm.prefix_tree import Sets, similar_sets
 from dealmart.llm.rows import ORIGINAL, beside_original, originals
@@ -28,15 +32,19 @@ from dealmart.operators.joins import lookup_join, salted_join
 from dealmart.sources.scratch import materialize
 
 _TOKENS_PER_BLOCK = 500_000
+_NODE = "struct<doc_id bigint, set_id bigint>"
 
 
-def jaccard_groups(documents: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 1024) -> DataFrame:
+def jaccard_groups(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 1024, count_links: bool = True
+) -> DataFrame:
     """For every row of ``(doc_id, text)``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text's set holds its distinct runs of
     ``width`` words, compared by hash, or its whole sequence if that is shorter. Two rows link when the Jaccard
     similarity of their sets is ``threshold`` or more. ``component_id`` is the smallest id reachable by links,
-    and ``n_links`` counts the other rows linked directly. ``block_sets`` sizes the tasks and changes no result.
+    and ``n_links`` counts the other rows linked directly; it is left out without ``count_links``.
+    ``block_sets`` sizes the tasks and changes no result.
 
     Texts of any length count whole. Null and wordless texts have empty sets and link with nothing. Neither
     does a row without an id, whose component is null. Rows that repeat an id are each judged by their own text.
@@ -46,22 +54,27 @@ def jaccard_groups(documents: DataFrame, width: int = 5, threshold: float = 0.8,
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     sets = shingle_sets(documents, width, ratio)
 
+    firsts = [F.min(name).alias(name) for name in ("set_id", "doc_id")]
+    families = materialize(sets.ordered.groupBy("family").agg(*firsts, F.sum("copies").alias("copies")))
+    heads = materialize(sets.ordered.select("set_id", "n_shingles", "tokens").join(families.drop("family"), "set_id"))
+
     def join_tile(tile: pa.Table) -> pa.Table:
         return _link_blocks(tile, ratio)
 
-    firsts = [F.min(name).alias(name) for name in ("set_id", "doc_id")]
-    families = materialize(sets.ordered.groupBy("family").agg(*firsts, F.sum("copies").alias("copies")))
-    heads = sets.ordered.select("set_id", "n_shingles", "tokens").join(families.drop("family"), "set_id")
-    tiles = _tiles(materialize(heads), ratio, block_sets).groupBy("leader", "low_block", "high_block")
-    node_type = "struct<doc_id bigint, set_id bigint>"
-    linked = materialize(tiles.applyInArrow(join_tile, f"node {node_type}, root {node_type}, n_links bigint"))
-    groups = _groups(sets, families, linked, ratio)
-    return salted_join(sets.documents, groups.where("n_links > 0"), ["digest"]).select(
+    def link(members: DataFrame) -> DataFrame:
+        tiles = _tiles(members, heads, block_sets).groupBy("leader", "low_block", "high_block")
+        return materialize(tiles.applyInArrow(join_tile, f"node {_NODE}, root {_NODE}, n_links bigint"))
+
+    members = _members(heads, ratio)
+    linked = link(members.withColumn("settled", F.lit(False))) if count_links else _connect(members, link, block_sets)
+    groups = _groups(sets, families, linked, ratio).where("n_links > 0")
+    found = salted_join(sets.documents, groups, ["digest"]).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         or_zero("n_links").alias("n_links"),
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -70,7 +83,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     Rows that link with nothing stay, so all empty texts and rows without an id do. Rows that repeat an id are
     one document: it stays if any of them heads a group, and then as the row with the least text.
     """
-    groups = jaccard_groups(documents, width, threshold).dropna(subset="doc_id")
+    groups = jaccard_groups(documents, width, threshold, count_links=False).dropna(subset="doc_id")
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.expr("any(doc_id = component_id)").alias("stays"))
     exceptions = materialize(ids.where("n > 1 OR NOT stays").drop("n"))
     marked = lookup_join(beside_original(documents, "doc_id"), exceptions, ["doc_id"])
@@ -102,19 +115,57 @@ def _groups(sets: ShingleSets, families: DataFrame, linked: DataFrame, threshold
     )
 
 
-def _tiles(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """Copy each set to every pair of blocks that it belongs to, with the prefix tokens ``led`` by that leader."""
+def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per set and ``leader``, with the set's prefix tokens that are ``led`` by it."""
     prefix = F.slice("tokens", 1, (F.size("tokens") - least_overlap(threshold) + 1).cast("int"))
     held = sets.select("set_id", "n_shingles", F.explode(prefix).alias("token"))
     leaders = held.groupBy("token").agg(F.min("set_id").alias("leader"), F.count("*").alias("holders"))
     led = salted_join(held, materialize(leaders.where("holders > 1")), ["token"], "inner")
-    members = materialize(led.groupBy("leader", "set_id", "n_shingles").agg(F.collect_list("token").alias("led")))
+    return materialize(led.groupBy("leader", "set_id", "n_shingles").agg(F.collect_list("token").alias("led")))
 
-    needed = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / _TOKENS_PER_BLOCK)
-    blocks = members.groupBy("leader").agg(F.ceil(needed).cast("int").alias("blocks"))
-    placed = salted_join(members.drop("n_shingles"), blocks, ["leader"], "inner")
-    placed = placed.withColumn("block", F.pmod(F.hash("set_id"), F.col("blocks"))).join(sets, "set_id")
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+def _connect(members: DataFrame, link: Callable[[DataFrame], DataFrame], block_sets: int) -> DataFrame:
+    """Enough links to give the exact components.
+
+    Each leader's sets are first compared with one block of them. Links within the largest component that this
+    forms can add nothing, so a second round leaves out just those pairs.
+    """
+    crowds = materialize(members.groupBy("leader").agg(F.count("*").alias("crowd")).where(F.col("crowd") > block_sets))
+    if crowds.isEmpty():
+        return link(members.withColumn("settled", F.lit(False)))
+    members = lookup_join(members, crowds, ["leader"])
+    first = link(members.withColumn("settled", or_zero(F.pmod(F.xxhash64("set_id"), F.col("crowd"))) >= block_sets))
+    components = connected_components(first.select("node", "root")).select("node.set_id", "component")
+    placed = members.dropna(subset="crowd").join(components, "set_id", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component.set_id", "set_id")))
+    sizes = placed.groupBy("leader", "component").count()
+    largest = materialize(sizes.groupBy("leader").agg(F.max_by("component", "count").alias("largest")))
+    return first.union(
+        link(lookup_join(placed, largest, ["leader"]).withColumn("settled", F.expr("component = largest")))
+    )
+
+
+def _tiles(members: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
+    """Copy each set to every pair of blocks that it belongs to, except pairs of ``settled`` blocks, which come last."""
+    settled, loose = F.col("settled"), F.col("loose_blocks")
+
+    def blocks_for(kind: Column) -> Column:
+        needed = F.greatest(F.count_if(kind) / block_sets, sum_where(kind, "n_shingles") / _TOKENS_PER_BLOCK)
+        return F.ceil(needed).cast("int")
+
+    counts = blocks_for(~settled).alias("loose_blocks"), blocks_for(settled).alias("settled_blocks")
+    placed = salted_join(members, members.groupBy("leader").agg(*counts).where(loose > 0), ["leader"], "inner")
+    spread = F.hash("set_id")
+    placed = placed.select(
+        "leader",
+        "set_id",
+        "led",
+        F.when(
+            settled, loose + F.pmod(spread, F.col("settled_blocks"))
+        ).otherwise(F.pmod(spread, loose)).alias("block"),
+        F.when(settled, loose).otherwise(loose + F.col("settled_blocks")).alias("partners"),
+    )
+    paired = placed.join(sets, "set_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     return paired.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
 
 

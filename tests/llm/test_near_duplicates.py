@@ -3,6 +3,7 @@
 import random
 import re
 from fractions import Fraction
+from itertools import combinations
 from unittest import mock
 
 import numpy as np
@@ -63,6 +64,31 @@ def test_groups_and_link_counts_match_all_pairs(request, session, width, thresho
     assert tuples(found) == all_pairs_groups(texts, width, Fraction(threshold))
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(5, "0.8"), (3, "0.9")])
+def test_groups_are_the_same_without_comparing_what_is_already_connected(spark, width, threshold):
+    texts = tangled_corpus()
+    found = jaccard_groups(documents(spark, texts), width, float(threshold), block_sets=3, count_links=False)
+    assert tuples(found) == [row[:3] for row in all_pairs_groups(texts, width, Fraction(threshold))]
+
+
+def test_a_crowd_of_near_copies_is_grouped_with_linear_work(spark):
+    words = prose(1, 200).split()
+    texts = [
+        " ".join("x" if at in pair else word for at, word in enumerate(words))
+        for pair in combinations(range(0, 200, 5), 2)
+    ]
+    copied, tiles = [], near_duplicates._tiles
+
+    def counted_tiles(*arguments):
+        copied.append(tiles(*arguments).groupBy("leader", "set_id").count().agg(F.avg("count")).first()[0] or 0)
+        return tiles(*arguments)
+
+    with mock.patch.object(near_duplicates, "_tiles", counted_tiles):
+        found = jaccard_groups(documents(spark, texts), block_sets=20, count_links=False)
+    assert tuples(found.groupBy("component_id").count()) == [(0, len(texts))]
+    assert sum(copied) < 3
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     words, long = prose(7, 23).split(), prose(8, 150_000)
     texts = [
