@@ -40,7 +40,7 @@ from dealmart.sources.scratch import materialize
 
 # A filter has one bit for every value of this many leading bits of a hash: 16 MB at most.
 _FILTER_BITS = 27
-# Seeds within one such stretch of a document share a passage.
+# Seeds within one stretch of a document, of at least this length, share a passage.
 _STRETCH_WORDS = 256
 # Spaces, quotes, dashes and other punctuation beyond ASCII.
 _TYPOGRAPHY = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
@@ -195,7 +195,7 @@ def _passages(documents: DataFrame, seeds: Broadcast, width: int, reach: int) ->
             rows = words.bounds.searchsorted(hits, "right") - 1
             in_one_text = hits + width <= words.bounds[rows + 1]
             hits, rows = hits[in_one_text], rows[in_one_text]
-            runs = run_bounds(rows, (hits - words.bounds[rows]) // _STRETCH_WORDS)
+            runs = run_bounds(rows, (hits - words.bounds[rows]) // max(_STRETCH_WORDS, reach))
             rows = rows[runs[:-1]]
             starts = np.maximum(hits[runs[:-1]] - reach, words.bounds[rows])
             lengths = np.minimum(hits[runs[1:] - 1] + reach, words.bounds[rows + 1]) - starts

@@ -106,7 +106,8 @@ class SecretScanner:
             lines = map(bytes.split, self._rank_file.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
             self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return len(self._encoding.encode_ordinary(text))
+        # Encoding one long run takes quadratic time.
+        return sum(len(self._encoding.encode_ordinary(text[at : at + 256])) for at in range(0, len(text), 256))
 
 
 def find_secrets(documents: DataFrame, rank_path: str, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> DataFrame:

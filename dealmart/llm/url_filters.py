@@ -19,7 +19,10 @@ from dealmart.sources.scratch import materialize
 ACTIONS = ("remove", "allow", "block")
 
 # An optional scheme and user, the host, an optional port, and the path.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?(\[[^\]/]+\]|[^/?#:\s]+)(?::\d*)?(/[^?#]*)?(?:[?#]|\s*$)"
+_URL = (
+    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?+"
+    r"(\[[^\]/]+\]|[^/?#:\s]++)(?::\d*)?(/[^?#]*)?(?:[?#]|\s*$)"
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:

@@ -59,6 +59,14 @@ def test_a_copy_is_placed_whatever_its_spelling_and_however_common(spark):
     assert found == [(0, 0, 1.0, 400_000, 400_019), *[(doc_id, 0, 1.0, 0, 19) for doc_id in range(1, 301)]]
 
 
+def test_a_long_item_is_aligned_whole(spark):
+    words = prose(1, 6000).split()
+    found = find_leaks(
+        documents(spark, [" ".join(["intro", *words[:3000], *words[3012:]])]), benchmark(spark, [" ".join(words)])
+    )
+    assert tuples(found) == [(0, 0, (2 * 5988 - 12) / 12000, 1, 5988)]
+
+
 def test_odd_rows_are_judged_by_their_own_text(any_session):
     item = prose(1, 20)
     clean = [(None, "fine", "a"), (1, "fine", "b"), *[(2, text, "c") for text in ODD_TEXTS]]

@@ -56,6 +56,11 @@ def test_the_token_test_finds_random_strings(scanner):
     assert len(found_at_random(scanner, keys)) >= 0.98 * len(keys)
 
 
+def test_a_huge_random_run_is_one_span(scanner):
+    blob = "".join(random.Random(2).choices(string.ascii_letters, k=2_000_000))
+    assert scanner.scan(pa.array([blob])) == [[("random", 0, len(blob), 0)]]
+
+
 def test_digests_identifiers_and_long_words_are_left_alone(scanner):
     seeds = [bytes([number]) for number in range(40)]
     harmless = [hashlib.new(name, seed).hexdigest().upper() for name in ("md5", "sha1", "sha256") for seed in seeds]

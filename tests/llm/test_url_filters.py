@@ -52,7 +52,7 @@ def test_hosts_and_paths_match_by_whole_parts(spark):
         ("https://x.bad.test//open/page", 5, False),
         ("https://bad.test/opener", 5, True),
         ("http://[::1]:80/", 5, True),
-        *[(url, 5, False) for url in (None, "", "http://", "not a url")],
+        *[(url, 5, False) for url in (None, "", "http://", "not a url", "@" * 200_000 + " x")],
     ]
     rows = [(number, url, day(fetched), "x") for number, (url, fetched, _) in enumerate(cases)]
     found = screen_captures(frame(spark, rows, f"{CAPTURES}, pattern string"), entries(spark, listed))
