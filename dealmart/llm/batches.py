@@ -30,6 +30,8 @@ def limit_transfers(spark: SparkSession) -> None:
 
 def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into pieces of about 2 MB of text. A longer text stays whole."""
+    # Arrow then shares one heap with NumPy, and what either has freed goes back to the system after each piece.
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // _BATCH_BYTES)):

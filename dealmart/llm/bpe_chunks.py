@@ -16,7 +16,7 @@ from dealmart.llm.words import MULTIPLIER
 # One position in two to this power is a cut, so chunks have about 512 bytes.
 _CUT_BITS = 9
 _MIN_CHUNK_BYTES = 32
-_MEMO_BYTES = 16 * 1024 * 1024
+_MEMO_BYTES = 2_500_000
 _WORDS_PER_CALL = 128
 _ID = np.dtype(np.int32)
 
