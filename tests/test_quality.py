@@ -10,7 +10,7 @@ from dealmart.quality.history_audits import interval_audit
 from dealmart.quality.quarantine import UnreadableValues, quarantine
 from dealmart.quality.queries import best_effort_timestamps
 from tests.comparison import tuples
-from tests.helpers import at, frame
+from tests.helpers import at, frame, plan_of
 from tests.made_up import write_extracts
 
 
@@ -24,6 +24,11 @@ def test_offenders_are_what_the_results_count(spark, handmade_dir):
     assert tuples(assertion_results(crm)) == sorted((*name, len(rows), not rows) for name, rows in offenders.items())
 
 
+def test_the_assertions_scan_each_model_once_and_the_parent_once_more(spark, handmade_dir):
+    models = {assertion.model for assertion in STAGING_ASSERTIONS}
+    assert plan_of(assertion_results(Catalog.open(spark, handmade_dir))).count("FileScan") == len(models) + 1
+
+
 def test_a_user_history_can_be_allowed(spark, handmade_dir):
     results = assertion_results(Catalog.open(spark, handmade_dir), USER_HISTORY_ASSERTIONS)
     assert tuples(results.where("NOT passed").select("assertion")) == [("relationships",)]
