@@ -6,7 +6,7 @@
 3. A second pass cuts out the passages around possible seeds, and only those are shuffled.
 4. Passages are joined with items on their seeds, and Smith-Waterman scores each pair.
 
-The two tables that go to every task have a fixed size. A larger benchmark only lets more passages reach the join.
+The two filters that go to every task have a fixed size. A larger benchmark only lets more passages reach the join.
 """
 
 from __future__ import annotations
@@ -33,13 +33,12 @@ from dealmart.llm.batches import (
     split,
     to_lists,
 )
+from dealmart.llm.hash_filter import HashFilter, broadcast_filter
 from dealmart.llm.rows import beside_original, originals, readable
 from dealmart.llm.words import ALPHANUMERIC, Words, find_words, ngram_hashes
 from dealmart.operators.joins import lookup_join
 from dealmart.sources.scratch import materialize
 
-# A filter has one bit for every value of this many leading bits of a hash: 16 MB at most.
-_FILTER_BITS = 27
 # Seeds within one stretch of a document, of at least this length, share a passage.
 _STRETCH_WORDS = 256
 # Spaces, quotes, dashes and other punctuation beyond ASCII.
@@ -110,11 +109,10 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -> Da
     limit_transfers(documents.sparkSession)
     items = materialize(_items(benchmark, policy.seed_words))
     seeds = materialize(_rare_seeds(items, documents.select(readable()), policy))
-    # An alignment with a positive score spans fewer than three times the item's words.
-    reach = (MATCH + 1) * items.agg(or_zero(F.max(F.size("item_words")))).first()[0]
-    passages = materialize(_passages(documents, _hash_filter(seeds, "seed"), policy.seed_words, reach))
+    passages = materialize(_passages(documents, broadcast_filter(seeds, "seed", "reach"), policy.seed_words))
 
-    sown = lookup_join(passages.select("passage", F.explode("seeds").alias("seed")), seeds, ["seed"], "inner")
+    possible_seeds = passages.select("passage", F.explode("seeds").alias("seed"))
+    sown = lookup_join(possible_seeds, seeds.drop("reach"), ["seed"], "inner")
     pairs = sown.select("passage", "item").distinct().join(passages.drop("seeds"), "passage")
     aligned = _aligned(lookup_join(pairs, items.select("item", "item_words"), ["item"], "inner"))
 
@@ -146,22 +144,23 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, policy: LeakPolicy) -> DataFrame:
-    """Pairs of ``seed`` and ``item``."""
-    spelled = items.select("item", F.posexplode(F.arrays_zip("item_words", "ngrams")).alias("place", "at"))
-    spelled = spelled.select("item", "place", F.col("at.item_words").alias("word"), F.col("at.ngrams").alias("seed"))
-    counts = materialize(_word_counts(texts, _hash_filter(spelled, "word")))
+    """Pairs of ``seed`` and ``item``, with how far an alignment can ``reach`` from the seed."""
+    # An alignment with a positive score spans fewer than three times the item's words.
+    reach = ((MATCH + 1) * F.size("item_words")).alias("reach")
+    spelled = items.select("item", reach, F.posexplode(F.arrays_zip("item_words", "ngrams")).alias("place", "at"))
+    spelled = spelled.withColumns({"word": F.col("at.item_words"), "seed": F.col("at.ngrams")}).drop("at")
+    counts = materialize(_word_counts(texts, broadcast_filter(spelled, "word")))
     total = counts.where(F.isnull("word")).agg(or_zero(F.sum("count"))).first()[0]
 
     in_item = Window.partitionBy("item")
     surprise = F.log2((total + 1) / (or_zero("count") + 1))
     bits = F.sum(surprise).over(in_item.orderBy("place").rowsBetween(0, policy.seed_words - 1))
-    ngrams = lookup_join(spelled, counts, ["word"]).select("item", "seed", bits.alias("bits")).dropna()
+    ngrams = lookup_join(spelled, counts, ["word"]).select("item", "reach", "seed", bits.alias("bits")).dropna()
     sharing = items.select(F.explode(F.array_distinct("ngrams")).alias("seed")).groupBy("seed").count()
     ngrams = lookup_join(ngrams, sharing, ["seed"]).withColumn("bits", F.col("bits") - F.log2("count"))
     ranked = ngrams.withColumn("rarer", F.percent_rank().over(in_item.orderBy(F.desc("bits"))))
-    return ranked.where(
-        (F.col("bits") >= policy.seed_bits) | (F.col("rarer") <= 0.25)
-    ).select("seed", "item").distinct()
+    is_seed = (F.col("bits") >= policy.seed_bits) | (F.col("rarer") <= 0.25)
+    return ranked.where(is_seed).select("seed", "item", "reach").distinct()
 
 
 def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
@@ -169,10 +168,10 @@ def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = pa.table({"word": pa.array([], pa.int64()), "count_sum": pa.array([], pa.int64())})
-        may_be_wanted = _unfold(wanted)
+        word_filter = HashFilter(wanted)
         for batch in small_batches(batches):
             hashes = _plain_words(batch["text"]).hashes
-            found = pc.value_counts(hashes[_passing(may_be_wanted, hashes)].view(np.int64))
+            found = pc.value_counts(hashes[word_filter.passing(hashes)].view(np.int64))
             rows = [found.flatten(), [[None], [len(hashes)]]]
             counts = pa.concat_tables([counts, *(pa.table(columns, counts.schema) for columns in rows)])
             by_word = counts.rename_columns(["word", "count"]).group_by("word", use_threads=False)
@@ -183,22 +182,27 @@ def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count_sum").alias("count"))
 
 
-def _passages(documents: DataFrame, seeds: Broadcast, width: int, reach: int) -> DataFrame:
-    """The ``words`` within reach of possible ``seeds``, from word ``offset`` of their ``document``."""
+def _passages(documents: DataFrame, seeds: Broadcast, width: int) -> DataFrame:
+    """The ``words`` within reach of possible ``seeds``, from word ``offset`` of their ``document``.
+
+    The reach is that of the document's own seeds, so a very long item lengthens only the passages that it may be in.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        may_be_seed = _unfold(seeds)
+        seed_filter = HashFilter(seeds)
         for batch in small_batches(batches):
             words = _plain_words(batch["text"])
             ngrams = ngram_hashes(words.hashes, width)
-            hits = _passing(may_be_seed, ngrams)
+            hits = seed_filter.passing(ngrams)
             rows = words.bounds.searchsorted(hits, "right") - 1
             in_one_text = hits + width <= words.bounds[rows + 1]
             hits, rows = hits[in_one_text], rows[in_one_text]
-            runs = run_bounds(rows, (hits - words.bounds[rows]) // max(_STRETCH_WORDS, reach))
+            reach = np.zeros(len(batch), np.int64)
+            np.maximum.at(reach, rows, seed_filter.weights(ngrams[hits]))
+            runs = run_bounds(rows, (hits - words.bounds[rows]) // reach[rows].clip(_STRETCH_WORDS))
             rows = rows[runs[:-1]]
-            starts = np.maximum(hits[runs[:-1]] - reach, words.bounds[rows])
-            lengths = np.minimum(hits[runs[1:] - 1] + reach, words.bounds[rows + 1]) - starts
+            starts = np.maximum(hits[runs[:-1]] - reach[rows], words.bounds[rows])
+            lengths = np.minimum(hits[runs[1:] - 1] + reach[rows], words.bounds[rows + 1]) - starts
             passages = {
                 "document": batch["document"].take(rows),
                 "offset": starts - words.bounds[rows],
@@ -235,23 +239,3 @@ def _aligned(pairs: DataFrame) -> DataFrame:
 
 def _plain_words(texts: pa.Array) -> Words:
     return find_words(pc.utf8_lower(pc.replace_substring_regex(texts, _TYPOGRAPHY, " ")), ALPHANUMERIC)
-
-
-def _hash_filter(rows: DataFrame, column: str) -> Broadcast:
-    """A bit table that every hash of the column passes, and few others. It travels as its nonzero 64-bit cells."""
-    slot = F.shiftrightunsigned(column, 64 - _FILTER_BITS).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
-    cells = rows.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    return rows.sparkSession.sparkContext.broadcast((cells["cell"].to_numpy(), cells["bits"].to_numpy()))
-
-
-def _unfold(hash_filter: Broadcast) -> np.ndarray:
-    cells, bits = hash_filter.value
-    table = np.zeros(1 << _FILTER_BITS - 6, np.int64)
-    table[cells] = bits
-    return table
-
-
-def _passing(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = (hashes >> 64 - _FILTER_BITS).view(np.int64)
-    return np.flatnonzero(table[slots >> 6] >> (slots & 63) & 1)

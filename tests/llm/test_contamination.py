@@ -1,11 +1,13 @@
 """Decontamination against plain dynamic programming over all pairs. The benchmark items are made up."""
 
 import random
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dealmart.llm import contamination
 from dealmart.llm.alignment import align
 from dealmart.llm.contamination import drop_contaminated, find_leaks, mark_contaminated
 from dealmart.llm.queries import benchmark_contamination
@@ -67,6 +69,15 @@ def test_a_long_item_is_aligned_whole(spark):
     assert tuples(found) == [(0, 0, (2 * 5988 - 12) / 12000, 1, 5988)]
 
 
+def test_a_long_item_does_not_lengthen_the_passages_of_short_ones(spark):
+    item = prose(1, 20)
+    texts = documents(spark, [f"{prose(2, 5000)} {item} {prose(3, 5000)}"])
+    with mock.patch.object(contamination, "_aligned", wraps=contamination._aligned) as aligned:
+        found = find_leaks(texts, benchmark(spark, [item, prose(4, 6000)]))
+    assert tuples(found) == [(0, 0, 1.0, 5000, 5019)]
+    assert aligned.call_args.args[0].selectExpr("sum(size(words))").first()[0] <= 7 * 20
+
+
 def test_odd_rows_are_judged_by_their_own_text(any_session):
     item = prose(1, 20)
     clean = [(None, "fine", "a"), (1, "fine", "b"), *[(2, text, "c") for text in ODD_TEXTS]]
