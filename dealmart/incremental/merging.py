@@ -1,8 +1,9 @@
 """Changing a stored table by the batch: once only, and writing only the rows that change.
 
-New rows at some time can alter only what their key holds from that time on: its *tail*. Tables are filed by month,
-so nothing before a batch's earliest time is even read. Only the tails are computed again, however long a key's
-history is. Of those, only the rows that come out differently are written, with the places of the rows they replace.
+New rows at some time can alter only what their key holds from that time on: its *tail*. Tables are filed by month
+and sorted by key, so neither earlier months nor the pages of other keys are even read. Only the tails are computed
+again, however long a key's history is. Of those, only the rows that come out differently are written, with the places
+of the rows they replace.
 """
 
 from __future__ import annotations
@@ -74,17 +75,17 @@ def keep_in_step(table: Table, source: Table, derive: Callable[[DataFrame], Data
 
 def revise(
     table: Table,
-    months: Container[int] | None,
+    stored: DataFrame,
     mark: Callable[[DataFrame], DataFrame],
     rebuild: Callable[[DataFrame], DataFrame],
     marks: Marks,
     arrivals: DataFrame | None = None,
 ) -> None:
-    """Replace the stale rows of a table, all of which lie in ``months`` if given, by what ``rebuild`` makes of them.
+    """Replace the stale rows of a table by what ``rebuild`` makes of them.
 
-    ``mark`` adds the column ``stale``. It also sees the ``arrivals``, and must mark them all.
+    ``stored`` is a part of the table that holds them all, read with places. ``mark`` adds the column ``stale``.
+    It also sees the ``arrivals``, and must mark them all.
     """
-    stored = table.read(months, with_places=True)
     columns = stored.drop(PLACE).columns
     stale = materialize(mark(stored if arrivals is None else stack([stored, arrivals])).where("stale"))
     old, new = stale.where(F.isnotnull(PLACE)).select(*stored.columns), rebuild(stale.drop(PLACE)).select(*columns)
@@ -105,7 +106,7 @@ def merge_tails(
     """Replace the tails that ``arrivals`` touch; ``since`` tells from which time on an arrival matters.
 
     ``rebuild`` gets the stored tails and the arrivals, with their key's ``since``, and returns the new tails.
-    The arrivals are read several times, so they should be a scan.
+    The arrivals are read several times, so they should be a scan. The table must be sorted by the key.
     """
     if batch.is_in(table):
         return
@@ -117,13 +118,14 @@ def merge_tails(
     def mark(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, tail_starts, [key]).withColumn("stale", in_tail(table))
 
-    revise(table, months_from(arrivals, since), mark, rebuild, batch.marks, arrivals)
+    stored = table.read_near(arrivals, months_from(arrivals, since), with_places=True)
+    revise(table, stored, mark, rebuild, batch.marks, arrivals)
 
 
 def upsert(
     table: Table, rows: DataFrame, key: str, batch: Batch, combine: Callable[[DataFrame], DataFrame] | None = None
 ) -> None:
-    """Insert or replace rows in a table that has one per ``key``.
+    """Insert or replace rows in a table that has one per ``key`` and is sorted by it.
 
     With ``combine`` the stored rows are not replaced but stacked on the new ones and reduced by it.
     """
@@ -133,5 +135,5 @@ def upsert(
         table.replace(rows, batch.marks)
         return
     rows = materialize(rows)
-    replaced = materialize(lookup_join(table.read(with_places=True), rows.select(key), [key], "left_semi"))
+    replaced = materialize(lookup_join(table.read_near(rows, with_places=True), rows.select(key), [key], "left_semi"))
     table.append(stack([combine(rows.unionByName(replaced.drop(PLACE))) if combine else rows, replaced]), batch.marks)

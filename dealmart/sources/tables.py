@@ -23,6 +23,7 @@ from pyspark.sql.types import DateType, StructType
 
 from dealmart.functions.calendar import day_of
 from dealmart.functions.columns import ColumnOrName
+from dealmart.operators.key_ranges import key_ranges
 from dealmart.sources.files import Location
 
 # The month of rows without a time. It sorts after all others, like the open end of an interval.
@@ -34,6 +35,8 @@ LOAD_DATE = "_load_date"
 
 _MONTH = "month_key"
 _SUPERSEDES = "supersedes"
+# A page is the least that a reader can skip to.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
 
 Marks = Mapping[str, Any]
 
@@ -57,19 +60,22 @@ class Version:
     marks: dict = field(default_factory=dict)
     filed_by: str | None = None
     has_load_dates: bool = False
+    sorted_by: str | None = None
 
 
 class Table:
     """A stored table. With ``filed_by`` its writes are partitioned by the month of that time column.
+    With ``sorted_by`` each file is in the order of that integer column, which makes ``read_near`` cheap.
 
     Writers may attach *marks*, such as the number of the batch they applied. Marks are published
     together with the rows and kept by later versions, so a retry can tell what was already done.
     """
 
-    def __init__(self, spark: SparkSession, path: str, filed_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, filed_by: str | None = None, sorted_by: str | None = None):
         self.spark = spark
         self.path = path
         self.filed_by = filed_by
+        self.sorted_by = sorted_by
 
     def version(self) -> Version:
         """The newest version; its number is 0 if the table has never been stored."""
@@ -88,6 +94,12 @@ class Table:
             lambda folder: months is None or not _month_of(folder) or _month_of(folder) in months, with_places
         )
 
+    def read_near(
+        self, wanted: DataFrame, months: Container[int] | None = None, with_places: bool = False
+    ) -> DataFrame:
+        """Like ``read``, but only the rows whose ``sorted_by`` value is in ``wanted``, and some with values nearby."""
+        return self.read(months, with_places).where(key_ranges(wanted, self.sorted_by))
+
     def read_dated(self) -> DataFrame:
         """The rows with their ``load_date``, if any load recorded one."""
         return self._scan(lambda _: True, with_dates=True).withColumnRenamed(LOAD_DATE, "load_date")
@@ -110,7 +122,8 @@ class Table:
         current = self.version()
         if current.superseded or len(_writes(current)) > 1:
             rows = self._scan(lambda _: True, with_dates=True)
-            Table(self.spark, self.path, current.filed_by).replace(rows if current.filed_by else rows.hint("rebalance"))
+            same_layout = Table(self.spark, self.path, current.filed_by, current.sorted_by)
+            same_layout.replace(rows if current.filed_by else rows.hint("rebalance"))
 
     def folder_paths(self) -> list[str]:
         return [f"{self.path}/data/{folder}" for folder in self.version().folders]
@@ -166,6 +179,7 @@ class Table:
             superseded=base.superseded + lists,
             marks={**base.marks, **(marks or {})},
             filed_by=self.filed_by,
+            sorted_by=self.sorted_by,
             has_load_dates=base.has_load_dates or LOAD_DATE in rows.columns,
         )
         self.publish(stored)
@@ -181,8 +195,11 @@ class Table:
         if levels:
             # Rebalancing gives a small month one file and splits a large one over many tasks.
             rows = rows.withColumns(levels | blanked if _SUPERSEDES in levels else levels).hint("rebalance", *levels)
+        writer = rows.write
+        if self.sorted_by:
+            writer = rows.sortWithinPartitions(*levels, self.sorted_by).write.options(**_SMALL_PAGES)
         Location(self.spark, f"{self.path}/data/{name}").claim()
-        rows.write.partitionBy(list(levels)).parquet(f"{self.path}/data/{name}")
+        writer.partitionBy(list(levels)).parquet(f"{self.path}/data/{name}")
         folders = [name]
         for level in levels:
             entries = {folder: Location(self.spark, f"{self.path}/data/{folder}").names() for folder in folders}

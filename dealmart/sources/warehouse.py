@@ -25,15 +25,15 @@ class Warehouse:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
 
-    def table(self, name: str, filed_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{layer_of(name)}/{name}", filed_by)
+    def table(self, name: str, filed_by: str | None = None, sorted_by: str | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{layer_of(name)}/{name}", filed_by, sorted_by)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, sorted_by: str | None = None) -> DataFrame:
         """Replace a table and return its stored rows."""
-        table = self.table(name)
+        table = self.table(name, sorted_by=sorted_by)
         table.replace(rows)
         return table.read()
 

@@ -46,7 +46,7 @@ def maintain_history(raw_changes: DataFrame, warehouse: Warehouse, every: str |
 def maintain_current_state(raw_changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one row per deal. Each value is stored with its time, so an older change never overwrites it."""
     log = staged_for(warehouse, raw_deal_changes=raw_changes).deal_log
-    table = warehouse.table(CURRENT_STATE)
+    table = warehouse.table(CURRENT_STATE, sorted_by="deal_id")
 
     def with_state(deals: DataFrame) -> DataFrame:
         values = {name: F.col(event)["value"] for name, event in STATE_EVENTS.items()}
@@ -74,13 +74,13 @@ def current_state(warehouse: Warehouse) -> DataFrame:
 
 def deduplicate(raw_changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each cleaned change once. A copy has its original's time, so only those months are searched."""
-    table = warehouse.table(DISTINCT_CHANGES, filed_by="change_time")
+    table = warehouse.table(DISTINCT_CHANGES, filed_by="change_time", sorted_by="deal_id")
 
     def merge(changes: DataFrame, batch: Batch) -> None:
         if batch.is_in(table):
             return
         if table.exists():
-            seen = narrow_to(table.read(months_holding(table, changes)), changes, "deal_id")
+            seen = narrow_to(table.read_near(changes, months_holding(table, changes)), changes, "deal_id")
             table.append(changes.distinct().subtract(seen), batch.marks)
         else:
             table.append(changes.distinct(), batch.marks)
@@ -110,7 +110,7 @@ def maintain_edit_sessions(
     raw_changes: DataFrame, warehouse: Warehouse, every: str | None = None, max_gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
     """Keep each deal's bursts of edits. A late change can extend a stored session or join two into one."""
-    table = warehouse.table(EDIT_SESSIONS, filed_by="ended_at")
+    table = warehouse.table(EDIT_SESSIONS, filed_by="ended_at", sorted_by="deal_id")
     single_edits = _placed(raw_changes, warehouse).select(
         "deal_id",
         F.col("change_time").alias("started_at"),

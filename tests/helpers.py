@@ -28,6 +28,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the frame's scans read from files, before any filter."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        rows = rows.select("*")
+        rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

@@ -8,11 +8,13 @@ from unittest import mock
 import pytest
 
 from dealmart.concurrency import for_each
+from dealmart.incremental.merging import Batch, upsert
+from dealmart.operators.key_ranges import key_ranges
 from dealmart.operators.reshape import stack
 from dealmart.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
 from dealmart.sources.tables import UNDATED
 from tests.comparison import tuples
-from tests.helpers import Killed, at, frame, killed_before_publishing
+from tests.helpers import Killed, at, frame, killed_before_publishing, rows_scanned
 
 
 def local(path):
@@ -84,6 +86,34 @@ def test_compaction_keeps_rows_and_marks(spark, warehouse, filed_by):
     assert table.version().filed_by == filed_by
 
 
+@pytest.mark.parametrize(
+    "keys", [[], [None], [-(2**63), 2**63 - 1, 2**63 - 2, 0, 0, None], [7**power for power in range(22)]]
+)
+def test_key_ranges_hold_every_key(spark, keys):
+    rows = frame(spark, [(key,) for key in keys], "key bigint")
+    assert tuples(rows.where(key_ranges(rows, "key", most=3))) == tuples(rows)
+
+
+def test_key_ranges_leave_out_the_widest_gaps(spark):
+    wanted = frame(spark, [(1,), (3,), (50,), (90,), (92,)], "id bigint")
+    covered = spark.range(100).where(key_ranges(wanted, "id", most=3))
+    assert [row.id for row in covered.collect()] == [1, 2, 3, 50, 90, 91, 92]
+
+
+@pytest.mark.parametrize("filed_by", [None, "time"])
+def test_a_sorted_table_is_read_and_changed_without_scanning_it(spark, warehouse, filed_by):
+    shuffled = spark.range(0, 100_000, 1, 2).selectExpr("id * 7919 % 100000 AS id", "timestamp_ntz'2024-01-01' AS time")
+    table = warehouse.table("deals", filed_by, sorted_by="id")
+    table.replace(shuffled.selectExpr("*", "false AS changed"))
+    batch = shuffled.where("id IN (5, 40000) OR id >= 99998").selectExpr("*", "true AS changed")
+    upsert(table, batch, "id", Batch(1))
+    for _ in range(2):
+        assert tuples(table.read().where("changed")) == tuples(table.read_near(batch)) == tuples(batch)
+        assert tuples(table.read().selectExpr("count(*)", "count(DISTINCT id)")) == [(100_000, 100_000)]
+        assert rows_scanned(table.read_near(batch)) < 8_000
+        warehouse.table("deals").compact()
+
+
 def test_tables_are_readable_by_name(spark, warehouse):
     with pytest.raises(FileNotFoundError, match="dim_numbers"):
         warehouse.read("dim_numbers")
