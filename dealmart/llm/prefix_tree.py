@@ -14,6 +14,9 @@ import numpy as np
 
 from dealmart.llm.batches import owners, split
 
+# A step of the walk takes a byte per token and probe, so a longer stretch of path is cut into several nodes.
+MAX_LABEL_TOKENS = 4096
+
 
 class Sets(NamedTuple):
     """Ascending token numbers. A set's size also counts the tokens left out because no other set has them."""
@@ -43,7 +46,7 @@ def build_tree(sets: Sets) -> Node:
     pending = [(roots, 0, len(order), 0)]
     while pending:
         siblings, low, high, start = pending.pop()
-        depth = shared[low : high - 1].min(initial=lengths[low])
+        depth = shared[low : high - 1].min(initial=min(lengths[low], start + MAX_LABEL_TOKENS))
         going_on = low + np.count_nonzero(lengths[low:high] == depth)
         label = paths[order[low]][start:depth]
         node = Node(label, order[low:going_on], [], lengths[low:high].max() - depth, sizes[low:high].min())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dealmart.llm import near_duplicates
 from dealmart.llm.batches import bounds_of
 from dealmart.llm.near_duplicates import drop_near_duplicates, jaccard_groups
-from dealmart.llm.prefix_tree import Sets, build_tree, similar_sets
+from dealmart.llm.prefix_tree import MAX_LABEL_TOKENS, Sets, build_tree, similar_sets
 from tests.comparison import tuples
 from tests.helpers import frame
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, made_up_words, prose
@@ -147,3 +147,16 @@ def test_a_shared_beginning_is_stored_once():
     root = build_tree(as_sets([{1, 2, 3, 4}, {1, 2, 3, 5, 6}, {1, 2, 3}], 0))
     assert (root.label.tolist(), root.ending, root.longest_rest, root.smallest_size) == ([1, 2, 3], [2], 2, 3)
     assert sorted(child.label.tolist() for child in root.children) == [[4], [5, 6]]
+
+
+def test_long_paths_are_walked_in_bounded_steps():
+    size = 3 * MAX_LABEL_TOKENS
+    paths = [np.arange(size), np.arange(size - 9), np.arange(2 * MAX_LABEL_TOKENS), np.arange(5, size)]
+    sizes = np.array(list(map(len, paths)))
+    sets = Sets(np.concatenate(paths), bounds_of(sizes), sizes)
+    nodes = [build_tree(sets)]
+    for node in nodes:
+        assert len(node.label) <= MAX_LABEL_TOKENS
+        nodes.extend(node.children)
+    found = similar_sets(sets, sets, Fraction("0.8"), np.ones(size, bool))
+    assert {stored: probes.tolist() for stored, probes in found} == {0: [0, 1, 3], 1: [0, 1, 3], 2: [2], 3: [0, 1, 3]}
