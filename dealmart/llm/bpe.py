@@ -48,10 +48,7 @@ def encode_texts(
     spark = documents.sparkSession
     limit_transfers(spark)
     tokenizer_file = broadcast_file(spark, tokenizer_path)
-    trial = _load(tokenizer_file)
-    if ChunkEncoder(trial, {}).encode(pa.array([_TRIAL])).ids.tolist() != trial.encode(
-        _TRIAL, add_special_tokens=False
-    ).ids:
+    if not _encodes_words_independently(_load(tokenizer_file)):
         raise ValueError(f"{tokenizer_path} does not encode words independently")
     texts = documents.select(F.col("doc_id").cast("bigint"), readable())
     known = spark.sparkContext.broadcast(shared_chunks(texts, tokenizer_file, reuse_bytes))
@@ -149,6 +146,11 @@ def _load(tokenizer_file: Broadcast) -> Tokenizer:
     return tokenizer
 
 
+def _encodes_words_independently(tokenizer: Tokenizer) -> bool:
+    by_words = ChunkEncoder(tokenizer, {}).encode(pa.array([_TRIAL]))
+    return by_words.ids.tolist() == tokenizer.encode(_TRIAL, add_special_tokens=False).ids
+
+
 def _decoder(tokenizer: Tokenizer) -> Callable[[pa.ListArray], pa.Array]:
     """Without a decoder of its own, a tokenizer joins its tokens with spaces, which Arrow does far faster."""
 

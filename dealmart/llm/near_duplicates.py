@@ -156,15 +156,9 @@ def _tiles(members: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
     counts = blocks_for(~settled).alias("loose_blocks"), blocks_for(settled).alias("settled_blocks")
     placed = salted_join(members, members.groupBy("leader").agg(*counts).where(loose > 0), ["leader"], "inner")
     spread = F.hash("set_id")
-    placed = placed.select(
-        "leader",
-        "set_id",
-        "led",
-        F.when(
-            settled, loose + F.pmod(spread, F.col("settled_blocks"))
-        ).otherwise(F.pmod(spread, loose)).alias("block"),
-        F.when(settled, loose).otherwise(loose + F.col("settled_blocks")).alias("partners"),
-    )
+    block = F.when(settled, loose + F.pmod(spread, F.col("settled_blocks"))).otherwise(F.pmod(spread, loose))
+    partners = F.when(settled, loose).otherwise(loose + F.col("settled_blocks"))
+    placed = placed.select("leader", "set_id", "led", block.alias("block"), partners.alias("partners"))
     paired = placed.join(sets, "set_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     return paired.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
 

@@ -79,11 +79,10 @@ def _with_repeat_starts(rows: DataFrame) -> DataFrame:
 
 
 def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    return F.filter(
-        ordered, lambda item, at: (
-            key(item) == key(F.get(ordered, at - 1))
-        ) | (key(item) == key(F.get(ordered, at + 1)))
-    )
+    def equals_neighbour(item: Column, at: Column) -> Column:
+        return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+    return F.filter(ordered, equals_neighbour)
 
 
 def _covered_words(starts: Column) -> Column:
