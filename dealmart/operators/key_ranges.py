@@ -11,6 +11,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.operators.joins import narrow_to
+
 _CELLS_PER_DOUBLING = 16
 
 
@@ -28,6 +30,11 @@ def key_ranges(rows: DataFrame, key: str, most: int = 32) -> Column:
     return F.expr(" OR ".join(terms) or "false")
 
 
+def rows_near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """All stored rows whose ``key`` is in the batch, and few others. The scan skips most, and a semi join the rest."""
+    return narrow_to(stored.where(key_ranges(batch, key)), batch, key)
+
+
 def _cells(rows: DataFrame, key: str) -> set[tuple[int, int] | tuple[None, None]]:
     """The least and greatest value in cells that widen away from the median. There are about 2,000 at most."""
     median = rows.agg(F.percentile_approx(key, 0.5, 100)).first()[0] or 0

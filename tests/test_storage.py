@@ -9,7 +9,7 @@ import pytest
 
 from dealmart.concurrency import for_each
 from dealmart.incremental.merging import Batch, upsert
-from dealmart.operators.key_ranges import key_ranges
+from dealmart.operators.key_ranges import key_ranges, rows_near
 from dealmart.operators.reshape import stack
 from dealmart.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
 from dealmart.sources.tables import UNDATED
@@ -114,6 +114,15 @@ def test_a_sorted_table_is_read_and_changed_without_scanning_it(spark, warehouse
         warehouse.table("deals").compact()
 
 
+def test_a_batch_gets_all_versions_of_its_own_keys_without_a_full_scan(spark, warehouse):
+    versions = spark.range(0, 100_000, 1, 1).selectExpr("id % 50000 AS user_id", "id AS version")
+    stored = warehouse.store("dim_users", versions, sorted_by="user_id")
+    batch = frame(spark, [(7,), (7,), (None,), (40_000,), (60_000,)], "user_id bigint")
+    near = rows_near(stored, batch, "user_id")
+    assert tuples(near) == [(7, 7), (7, 50_007), (40_000, 40_000), (40_000, 90_000)]
+    assert rows_scanned(near) < 4_000
+
+
 def test_tables_are_readable_by_name(spark, warehouse):
     with pytest.raises(FileNotFoundError, match="dim_numbers"):
         warehouse.read("dim_numbers")
