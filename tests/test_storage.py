@@ -11,10 +11,11 @@ from dealmart.concurrency import for_each
 from dealmart.incremental.merging import Batch, upsert
 from dealmart.operators.key_ranges import key_ranges, rows_near
 from dealmart.operators.reshape import stack
+from dealmart.session import BROADCAST_MAX_BYTES
 from dealmart.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
-from dealmart.sources.tables import UNDATED
+from dealmart.sources.tables import UNDATED, Table
 from tests.comparison import tuples
-from tests.helpers import Killed, at, frame, killed_before_publishing, rows_scanned
+from tests.helpers import Killed, at, frame, killed_before_publishing, plan_of, rows_scanned
 
 
 def local(path):
@@ -150,3 +151,14 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
         assert all(local(folder).exists() for folder in inside)
     assert not any(local(folder).exists() for folder in inside)
     assert local(outside).exists()
+
+
+def test_many_superseded_rows_are_left_out_without_shuffling_the_table(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_MAX_BYTES, "20000")
+    table = Table(session, warehouse.table("numbers").path)
+    table.replace(session.range(0, 50_000, 1, 2))
+    table.append(table.read(with_places=True).where("id % 67 != 0 AND id < 45000"))
+    assert tuples(table.read()) == [(number,) for number in range(50_000) if number % 67 == 0 or number >= 45_000]
+    assert "BroadcastHashJoin" in plan_of(table.read()) and "SortMergeJoin" not in plan_of(table.read())
