@@ -162,3 +162,15 @@ def test_many_superseded_rows_are_left_out_without_shuffling_the_table(spark, wa
     table.append(table.read(with_places=True).where("id % 67 != 0 AND id < 45000"))
     assert tuples(table.read()) == [(number,) for number in range(50_000) if number % 67 == 0 or number >= 45_000]
     assert "BroadcastHashJoin" in plan_of(table.read()) and "SortMergeJoin" not in plan_of(table.read())
+
+
+def test_a_whole_table_is_filed_where_its_rows_are_and_gathered_by_compaction(spark, warehouse):
+    rows = spark.range(0, 60, 1, 3).selectExpr("id", "make_timestamp_ntz(2024, id % 2 + 1, 1, 0, 0, 0) AS time")
+    table = warehouse.table("events", filed_by="time", sorted_by="id")
+    table.replace(rows)
+    assert (len(table.read().inputFiles()), table.read({202402}).count()) == (6, 30)
+    table.compact()
+    assert (len(table.read().inputFiles()), tuples(table.read())) == (2, tuples(rows))
+    compacted = table.version()
+    table.compact()
+    assert table.version() == compacted
