@@ -174,3 +174,10 @@ def test_a_whole_table_is_filed_where_its_rows_are_and_gathered_by_compaction(sp
     compacted = table.version()
     table.compact()
     assert table.version() == compacted
+
+
+def test_rising_ids_and_times_take_little_space(spark, warehouse):
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("id", "timestampadd(SECOND, id, timestamp_ntz'2024-01-01') AS time")
+    for stored in (warehouse.store("events", rows), materialize(rows)):
+        assert sum(local(file).stat().st_size for file in stored.inputFiles()) < 200_000
+        assert stored.count() == 200_000 and rows.exceptAll(stored).isEmpty()
