@@ -59,21 +59,22 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
             sum_where(F.col("end") == "source", "weight").alias("given"),
         )
     )
-    sent = salted_join(edges.withColumnRenamed("source", "node"), nodes, ["node"])
+    sent = salted_join(edges.withColumnRenamed("source", "node"), nodes.hint("shuffle_hash"), ["node"])
     links = materialize(sent.select("node", "target", (damping * F.col("weight") / F.col("given")).alias("share")))
     hot_senders = HotKeys(["node"], links)
     values = base = nodes.select("node", F.lit(1.0).alias("value"))
     while True:
         before = values
         for _ in range(_PASSES_PER_WRITE):
-            flows = salted_join(links, values, ["node"], "inner", hot_senders)
+            # Left to itself, Spark would broadcast one side, and so gather it in one place, in every pass.
+            flows = salted_join(links, values.hint("shuffle_hash"), ["node"], "inner", hot_senders)
             inflows = flows.select(F.col("target").alias("node"), (F.col("share") * F.col("value")).alias("value"))
             values = base.union(inflows).groupBy("node").agg(F.sum("value").alias("value"))
         values = materialize(values)
         if not _has_grown(values, before, tolerance):
             break
     score = F.col("value") / values.agg(F.sum("value")).scalar()
-    return nodes.join(values, "node").select("node", "received", "given", score.alias("score"))
+    return nodes.join(values.hint("merge"), "node").select("node", "received", "given", score.alias("score"))
 
 
 def absorption_chances(moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from dealmart.definitions import definition
 from dealmart.operators import graph
 from dealmart.reports.queries import expected_value_by_owner, handoff_network_rank, stage_win_probability
 from tests.comparison import run_sql
-from tests.helpers import frame
+from tests.helpers import frame, plan_of
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
@@ -98,3 +99,10 @@ def test_expected_value_weights_each_open_deal_by_its_stage(spark, awkward_dir):
 @pytest.mark.parametrize("query", [handoff_network_rank, stage_win_probability])
 def test_no_changes_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_page_rank_broadcasts_nothing_in_its_passes(spark):
+    edges = frame(spark, [(1, 2, 1), (2, 3, 2)], "source bigint, target bigint, weight bigint")
+    with mock.patch.object(graph, "materialize", wraps=graph.materialize) as stored:
+        ranked = graph.page_rank(edges)
+    assert not any("Broadcast" in plan_of(rows) for rows in [ranked, *[call.args[0] for call in stored.call_args_list]])
