@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmart.functions.calendar import day_of, days_between, moment, month_of
-from dealmart.functions.columns import or_zero, sum_where
+from dealmart.functions.columns import or_zero
 from dealmart.models.deal_log import DealLog
 from dealmart.models.deal_state import state_at, with_deal_state
+from dealmart.operators.cubes import distinct_cube
 from dealmart.operators.hot_keys import HotKeys
 from dealmart.operators.joins import lookup_join, salted_join
 from dealmart.operators.reshape import require_values
@@ -66,26 +66,13 @@ def mix_cube(activities: DataFrame, activity_types: DataFrame) -> DataFrame:
         F.min("activity_type_id").alias("activity_type_id")
     )
     typed = lookup_join(require_values(activities, "activity_timestamp"), type_ids, ["activity_type_label"])
-    dimensions = ("month", "activity_type_id", "is_done")
-    is_user = F.col("is_user")
-    # Users and deals become one column of members, which is reduced before the cube multiplies it by eight.
-    members = (
-        typed.withColumns({"month": month_of("activity_timestamp"), "activity_type_id": or_zero("activity_type_id")})
-        .select(*dimensions, F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "deal_id").alias("is_user", "id"))
-        .groupBy(*dimensions, "is_user", "id")
-        .agg(F.count("*").alias("rows"))
+    numbered = typed.withColumns(
+        {"month": F.unix_date(month_of("activity_timestamp")), "activity_type_id": or_zero("activity_type_id")}
     )
-    subsets = [[*subset, "is_user", "id"] for size in range(4) for subset in combinations(dimensions, size)]
-    return (
-        members.groupingSets(subsets, *dimensions, "is_user", "id")
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy(*dimensions)
-        .agg(
-            sum_where(is_user, "rows").alias("activities"),
-            F.count_if(is_user & F.isnotnull("id")).alias("users"),
-            F.count_if(~is_user & F.isnotnull("id")).alias("deals"),
-        )
+    cube = distinct_cube(
+        numbered, {"month": 26, "activity_type_id": 32, "is_done": 2}, users="user_id", deals="deal_id"
     )
+    return cube.withColumn("month", F.date_from_unix_date("month")).withColumnRenamed("rows", "activities")
 
 
 def by_deal_stage(activities: DataFrame, log: DealLog) -> DataFrame:
