@@ -40,10 +40,12 @@ def count_following(anchors: DataFrame, events: DataFrame, key: str, at: str, wi
     probes = anchors.select("*", F.posexplode(F.array(at, F.col(at) + span(within))).alias("edge", "time"))
     both = stack([probes, events.select(key, F.col(at).alias("time"))])
     event_time, at_start = F.when(F.isnull("edge"), F.col("time")), F.col("edge") == 0
-    walked = Timeline.of(both, [key], [F.desc("time"), "edge"]).measure(
-        events_from_here=running_count(event_time), next_event_at=latest(event_time)
-    )
+    timeline = Timeline.of(both, [key], [F.desc("time"), "edge"])
+    walked = timeline.measure(events_from_here=running_count(event_time), next_event_at=latest(event_time))
     count = F.max("events_from_here") - F.min("events_from_here")
     first = F.when(count > 0, F.max(F.when(at_start, F.col("next_event_at"))))
     readings = walked.rows().where(F.isnotnull("edge"))
+    if timeline.sliced and timeline.tasks:
+        # An anchor's probes may lie in different slices. They meet again in tasks that are just as small.
+        readings = readings.repartition(timeline.tasks, *anchors.columns)
     return readings.groupBy(*anchors.columns).agg(count.alias("events"), first.alias("first_event_at"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from dealmart.operators import timeline as T
 from dealmart.operators.hot_keys import HotKeys
+from dealmart.operators.intervals import count_following
 from dealmart.operators.timeline import Timeline
+from dealmart.session import HOT_KEY_MIN_ROWS, SORT_MAX_ROWS
 from tests.comparison import assert_same_rows, tuples
 from tests.helpers import frame, largest_task_share, plan_of
 
@@ -88,3 +91,18 @@ def test_a_key_is_hot_only_beyond_its_share_of_a_shuffle(strained):
 def test_hot_keys_are_found_by_sampling_at_default_settings(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
     assert tuples(rows.where(HotKeys(["key"], rows).is_hot()).distinct()) == [(-1,)]
+
+
+@pytest.mark.parametrize("key", ["id % 1000", "if(id % 5 = 0, 0, id % 1000)"], ids=["even", "one hot key"])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, key):
+    session, tasks = spark.newSession(), 4 * spark.sparkContext.defaultParallelism
+    session.conf.set(HOT_KEY_MIN_ROWS, "20")
+    session.conf.set(SORT_MAX_ROWS, "250")
+    time = "timestampadd(SECOND, id, timestamp_ntz'2024-01-01') AS moment"
+    rows = session.range(250 * tasks).selectExpr(f"{key} AS key", time)
+    by_time = Window.partitionBy("key").orderBy("moment")
+    numbered = Timeline.of(rows, ["key"], ["moment"]).measure(number=T.position()).rows()
+    assert_same_rows(numbered, rows.withColumn("number", F.count("*").over(by_time)))
+    counted = count_following(rows, rows, "key", "moment", timedelta(seconds=1))
+    assert_same_rows(counted, rows.selectExpr("*", "1L AS events", "moment AS first_event_at"))
+    assert (numbered.rdd.getNumPartitions(), counted.rdd.getNumPartitions()) == (tasks, 3 * tasks)
