@@ -90,3 +90,11 @@ def test_backdating_reaches_back_with_the_first_version_that_ever_held(any_sessi
     facts = frame(any_session, [(1, None), (1, at("1970-01-01")), (1, first), (1, second)], FACTS)
     joined = point_in_time_join(facts, backdate_first(versions, "key"), "key", "time")
     assert [label for *_, label in tuples(joined)] == [None, 11, 11, 12]
+
+
+@pytest.mark.parametrize("hot_key", ["1", "NULL"])
+def test_costly_facts_of_one_key_are_spread_over_tasks(strained, hot_key):
+    key = f"int(if(id % 2 = 0, {hot_key}, id)) AS key"
+    facts = strained.range(12_000, numPartitions=4).selectExpr(key, "id", "timestamp_ntz'2024-02-01' AS time")
+    versions = frame(strained, [(1, at("2024-01-01"), None, 5)], VERSIONS)
+    assert largest_task_share(point_in_time_join(facts, versions, "key", "time", costly_facts=True)) < 0.3
