@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from itertools import chain, pairwise
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ _CUT_BITS = 9
 _MIN_CHUNK_BYTES = 32
 _MEMO_BYTES = 2_500_000
 _WORDS_PER_CALL = 128
+_MARKS = ",.;:!?)"
 _ID = np.dtype(np.int32)
 
 
@@ -60,6 +62,7 @@ class ChunkEncoder:
         self._known = known
         self._seen_words = pa.array([], pa.large_string())
         self._seen_tokens = Tokens.unpack([])
+        self._marks = _marks_that_end_words(tokenizer)
         self._separators = [
             (token.content, number)
             for number, token in tokenizer.get_added_tokens_decoder().items()
@@ -95,7 +98,7 @@ class ChunkEncoder:
     def encode_apart(self, pieces: list[bytes]) -> Tokens:
         """Encode each piece as if it were a whole text. The tokenizer sees each distinct word once."""
         data, piece_bounds = b"".join(pieces), bounds_of([len(piece) for piece in pieces])
-        bounds = _word_bounds(data, piece_bounds)
+        bounds = _word_bounds(data, piece_bounds, self._marks)
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
         which = self._number_words(words)
         seen = self._seen_tokens
@@ -141,15 +144,35 @@ class ChunkEncoder:
         return Tokens(np.fromiter(chain.from_iterable(lists), _ID), bounds_of(list(map(len, lists))))
 
 
-def _word_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+def _marks_that_end_words(tokenizer: Tokenizer) -> bytes:
+    """The punctuation that the tokenizer parts from any ASCII letter before it, and that is in no added token."""
+    if tokenizer.pre_tokenizer is None:
+        return b""
+
+    def pieces(text: str) -> list[str]:
+        text = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def ends_words(mark: str) -> bool:
+        return all(pieces(letter + mark) == pieces(letter) + pieces(mark) for letter in ascii_letters)
+
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return "".join(mark for mark in _MARKS if mark not in added and ends_words(mark)).encode()
+
+
+def _word_bounds(data: bytes, text_bounds: np.ndarray, marks: bytes = b"") -> np.ndarray:
     """Where tokenizing starts afresh: between texts, and at a space or line break that follows no other white space.
 
-    Every white-space character beyond ASCII begins with the byte C2, or with one from E1 to E3.
+    Every white-space character beyond ASCII begins with the byte C2, or with one from E1 to E3. Any of ``marks``
+    also starts afresh after an ASCII letter, so that a word is not encoded anew for each mark that can follow it.
     """
     padded = np.frombuffer(bytes(3) + data + bytes(1), np.uint8)
     at = np.flatnonzero(((padded[3:] == 0x20) | (padded[3:] == 0x0A)) & (padded[2:-1] > 0x20))
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[at[(padded[at + 1] != 0xC2) & (padded[at] - np.uint8(0xE1) > 2)]] = True
+    is_mark = np.frombuffer(data.translate(bytes(byte in marks for byte in range(256))), bool)
+    at = np.flatnonzero(is_mark)
+    is_bound[at[(padded[at + 2] | 0x20) - np.uint8(ord("a")) < 26]] = True
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
 

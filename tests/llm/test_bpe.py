@@ -110,3 +110,27 @@ def test_the_report_on_sample_documents(spark, small_dir):
         assert found[document["doc_id"]][1:] == (
             len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in spelled)
         )
+
+
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_a_word_is_encoded_once_whatever_mark_follows_it(name):
+    encoder, text = bpe_chunks.ChunkEncoder(tokenizer(name), {}), " lantern lantern, lantern. lantern?"
+    with mock.patch.object(encoder, "_encode_words", wraps=encoder._encode_words) as encode_words:
+        assert encoder.encode_apart([text.encode()]).ids.tolist() == whole_ids(name, text)
+    encode_words.assert_called_once_with([" lantern", ",", ".", "?"])
+
+
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.sampled_from(PIECES) | st.sampled_from("sZ,.;:!?)"), max_size=40).map("".join),
+    st.sampled_from([WORD_TOKENIZER, BYTE_TOKENIZER]),
+)
+def test_parting_marks_from_words_changes_no_token(text, name):
+    assert bpe_chunks.ChunkEncoder(tokenizer(name), {}).encode(pa.array([text])).ids.tolist() == whole_ids(name, text)
+
+
+def test_marks_stay_on_their_words_if_the_tokenizer_keeps_them_there():
+    described = json.loads(tokenizer(WORD_TOKENIZER).to_str()) | {"pre_tokenizer": {"type": "WhitespaceSplit"}}
+    by_spaces, text = Tokenizer.from_str(json.dumps(described)), "one, two. three"
+    encoded = bpe_chunks.ChunkEncoder(by_spaces, {}).encode(pa.array([text]))
+    assert encoded.ids.tolist() == by_spaces.encode(text, add_special_tokens=False).ids
