@@ -8,7 +8,7 @@ from datetime import datetime
 from unittest import mock
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def parquet_writes() -> Iterator[list[tuple[str, DataFrame]]]:
+    """The path and rows of every Parquet write inside the block."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        writes.append((path, writer._df))
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield writes
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows the frame's scans read from files, before any filter."""
     with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):

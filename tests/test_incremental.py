@@ -17,8 +17,9 @@ from dealmart.incremental.merging import Batch
 from dealmart.models.catalog import Catalog
 from dealmart.plans.maintenance import footprint
 from dealmart.sources.tables import Table
+from dealmart.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, run_sql, tuples
-from tests.helpers import Killed, at, killed_before_publishing
+from tests.helpers import Killed, at, killed_before_publishing, parquet_writes
 from tests.made_up import HANDMADE, raw_arrow
 
 
@@ -112,3 +113,15 @@ def test_batches_write_only_what_changed_and_maintenance_leaves_only_the_rows(sp
             run_sql(definition(row.table_name), small_dir)
         )
         assert row.files_after <= row.files_before and row.bytes_after <= row.bytes_before
+
+
+def test_revisited_activities_are_compared_without_storing_them_twice(any_session, handmade_dir):
+    warehouse, crm = Warehouse(any_session), Catalog.open(any_session, handmade_dir)
+    staged = (crm.written("stg_activities"), crm.deal_log, crm.written("stg_users"))
+    refresh_fact_activities(warehouse, *staged, crm, Batch(1))
+    with parquet_writes() as writes:
+        fact = refresh_fact_activities(warehouse, *staged, crm, Batch(2))
+    keyed = [path for path, rows in writes if {"activity_id", "deal_snapshot_sk"} <= set(rows.columns)]
+    assert [path.startswith(fact.path) for path in keyed] == [True]
+    twice = {name: rows * (2 if name == "raw_activity" else 1) for name, rows in HANDMADE.items()}
+    assert tuples(fact.read()) == tuples(catalog(any_session, twice)["fact_activities"])
