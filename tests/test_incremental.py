@@ -125,3 +125,18 @@ def test_revisited_activities_are_compared_without_storing_them_twice(any_sessio
     assert [path.startswith(fact.path) for path in keyed] == [True]
     twice = {name: rows * (2 if name == "raw_activity" else 1) for name, rows in HANDMADE.items()}
     assert tuples(fact.read()) == tuples(catalog(any_session, twice)["fact_activities"])
+
+
+def test_a_busy_deal_enters_the_ledger_lean_and_is_amended_in_one_write(strained):
+    warehouse = Warehouse(strained)
+    moves = [("1", f"2024-01-{day:02}", str(day % 3 + 8)) for day in range(1, 30)] * 2
+    with parquet_writes() as first:
+        upsert_outcomes(warehouse, stage_moves(strained, *moves), Batch(1))
+    assert all(path.startswith(warehouse.root) for path, rows in first if "stage_events" in rows.columns)
+    with parquet_writes() as second:
+        outcomes = upsert_outcomes(warehouse, stage_moves(strained, moves[0]), Batch(2))
+    assert max(strained.read.parquet(path).count() for path, _ in second if not path.startswith(warehouse.root)) == 59
+    assert tuples(outcomes.read().select("status", "closed_at", "stage_events", "first_batch", "last_batch")) == [
+        ("won", at("2024-01-29"), 59, 1, 2)
+    ]
+    assert sorted(row.stage_events for row in warehouse.read("deal_ledger").collect()) == list(range(1, 60))
