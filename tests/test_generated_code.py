@@ -1,4 +1,4 @@
-"""The code that Spark generates for staging stays small enough for the JVM to compile."""
+"""The code that Spark generates for loading and staging stays small enough for the JVM to compile."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import re
 import pytest
 
 from dealmart.models.catalog import Catalog
-from tests.helpers import setting
+from dealmart.sources.exports import read_export
+from tests.helpers import plan_of, setting
+from tests.made_up import HANDMADE, write_exports
 
 
 @pytest.mark.parametrize("model", ["stg_deal_changes", "stg_activities", "stg_users", "dim_deal_history"])
@@ -15,3 +17,11 @@ def test_free_form_times_leave_every_method_compilable(spark, handmade_dir, caps
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         Catalog.open(spark, handmade_dir, free_form_times=True)[model].explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_an_export_is_parsed_by_compilable_code_alone(spark, tmp_path, capsys):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        rows = read_export(spark, write_exports(tmp_path, HANDMADE), "raw_activity")
+        rows.explain("codegen")
+    assert "lambdafunction" not in plan_of(rows)
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
