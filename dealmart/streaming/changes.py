@@ -64,7 +64,7 @@ def maintain_current_state(raw_changes: DataFrame, warehouse: Warehouse, every:
         )
         upsert(table, with_state(deals), "deal_id", batch, combine)
 
-    return start_stream(log.events, warehouse, CURRENT_STATE, merge, every)
+    return start_stream(log.events, warehouse, CURRENT_STATE, merge, every, stage=False)
 
 
 def current_state(warehouse: Warehouse) -> DataFrame:

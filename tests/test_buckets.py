@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dealmart.models.catalog import Catalog
 from dealmart.models.deal_log import DealLog
-from dealmart.models.deal_state import deal_stage_stays, deal_state_history
+from dealmart.models.deal_state import deal_outcomes, deal_stage_stays, deal_state_history
 from dealmart.models.dimensions import bucketed_deal_history, dim_deal_history
 from dealmart.plans.build import BuildOptions, gated_build
 from dealmart.sources.tables import Table
+from dealmart.streaming.changes import CURRENT_STATE, maintain_current_state
+from dealmart.streaming.runner import watch_extracts
 from tests.comparison import assert_same_rows
 from tests.helpers import largest_task_share, parquet_writes, plan_of
 from tests.made_up import raw_arrow
@@ -33,3 +35,18 @@ def test_a_busy_deal_stays_spread_over_the_buckets_until_the_next_write(strained
     assert largest_task_share(deal_state_history(stored)) < 0.5
     table.append(table.read().limit(1))
     assert (table.read_bucketed(), table.read().count()) == (None, 201)
+
+
+def test_reports_and_the_state_stream_make_no_further_copy_of_the_changes(spark, warehouse, handmade_dir):
+    raw = Catalog.open(spark, handmade_dir)
+    gated_build(warehouse, raw, BuildOptions())
+    stored = Catalog.open(spark, warehouse.root).deal_log
+    for report in (deal_outcomes, deal_stage_stays):
+        assert "Exchange" not in plan_of(report(stored))
+        assert_same_rows(report(stored), report(raw.deal_log))
+
+    warehouse.store("raw_deal_changes", raw["raw_deal_changes"])
+    (inbox,) = warehouse.table("raw_deal_changes").folder_paths()
+    with parquet_writes() as writes:
+        maintain_current_state(watch_extracts(spark, inbox, "raw_deal_changes"), warehouse).awaitTermination()
+    assert [path.startswith(warehouse.table(CURRENT_STATE).path) for path, _ in writes] == [True]
