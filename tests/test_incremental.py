@@ -15,11 +15,13 @@ from dealmart.incremental.facts import refresh_fact_activities, refresh_fact_dea
 from dealmart.incremental.histories import merge_deal_history
 from dealmart.incremental.merging import Batch
 from dealmart.models.catalog import Catalog
+from dealmart.operators.joins import narrow_to
 from dealmart.plans.maintenance import footprint
+from dealmart.session import BROADCAST_MAX_BYTES
 from dealmart.sources.tables import Table
 from dealmart.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, run_sql, tuples
-from tests.helpers import Killed, at, killed_before_publishing, parquet_writes
+from tests.helpers import Killed, at, killed_before_publishing, parquet_writes, plan_of
 from tests.made_up import HANDMADE, raw_arrow
 
 
@@ -140,3 +142,28 @@ def test_a_busy_deal_enters_the_ledger_lean_and_is_amended_in_one_write(strained
         ("won", at("2024-01-29"), 59, 1, 2)
     ]
     assert sorted(row.stage_events for row in warehouse.read("deal_ledger").collect()) == list(range(1, 60))
+
+
+def test_a_late_change_sets_a_long_tail_aside_once_and_rewrites_one_version(spark, warehouse):
+    moves = [("1", f"2024-01-{day:02}", str(day)) for day in range(1, 30, 2)] * 2
+    merge_deal_history(warehouse, stage_moves(spark, *moves), Batch(1))
+    with parquet_writes() as writes:
+        table = merge_deal_history(warehouse, stage_moves(spark, ("1", "2024-01-02", "2")), Batch(2))
+    assert [spark.read.parquet(path).count() for path, _ in writes] == [30, 3]
+    assert {(1, "2024-01-01", "2024-01-02"), (2, "2024-01-02", "2024-01-03")} < set(intervals(table))
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_MAX_BYTES, "20000")
+    return session
+
+
+def test_a_batch_too_large_to_broadcast_still_narrows_the_stored_rows(small_broadcasts):
+    batch = small_broadcasts.range(0, 20_000, 20).selectExpr("int(id) AS id")
+    near = narrow_to(small_broadcasts.range(20_000), batch, "id")
+    kept = {row.id for row in near.collect()}
+    assert set(range(0, 20_000, 20)) <= kept and len(kept) < 2_500
+    assert "SortMergeJoin" not in plan_of(near)
