@@ -12,10 +12,10 @@ from dealmart.definitions import definition
 from dealmart.incremental import queries
 from dealmart.incremental.deal_ledger import merge_ledger, upsert_outcomes
 from dealmart.incremental.facts import refresh_fact_activities, refresh_fact_deals
-from dealmart.incremental.histories import merge_deal_history
+from dealmart.incremental.histories import merge_deal_history, with_last_batch
 from dealmart.incremental.merging import Batch
 from dealmart.models.catalog import Catalog
-from dealmart.operators.joins import narrow_to
+from dealmart.operators import joins
 from dealmart.plans.maintenance import footprint
 from dealmart.session import BROADCAST_MAX_BYTES
 from dealmart.sources.tables import Table
@@ -163,7 +163,18 @@ def small_broadcasts(spark):
 
 def test_a_batch_too_large_to_broadcast_still_narrows_the_stored_rows(small_broadcasts):
     batch = small_broadcasts.range(0, 20_000, 20).selectExpr("int(id) AS id")
-    near = narrow_to(small_broadcasts.range(20_000), batch, "id")
+    near = joins.narrow_to(small_broadcasts.range(20_000), batch, "id")
     kept = {row.id for row in near.collect()}
     assert set(range(0, 20_000, 20)) <= kept and len(kept) < 2_500
     assert "SortMergeJoin" not in plan_of(near)
+
+
+@pytest.mark.parametrize("touched", [10, 1_000])
+def test_last_batches_are_found_without_shuffling_untouched_deals(small_broadcasts, touched):
+    versions = small_broadcasts.range(40_000).selectExpr("id % 20000 AS deal_id", f"if(id < {touched}, 3, 1) AS batch")
+    with mock.patch.object(joins, "salted_join", wraps=joins.salted_join) as shuffled_join:
+        shown = with_last_batch(versions, "deal_id")
+    assert Counter(map(tuple, shown.collect())) == {(deal, 3 if deal < touched else 1): 2 for deal in range(20_000)}
+    if "SortMergeJoin" in plan_of(shown):
+        shuffled_join.assert_called_once()
+        assert shuffled_join.call_args.args[0].count() < 5 * touched
